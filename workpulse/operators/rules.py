@@ -364,3 +364,67 @@ def failed_rules(results: DataFrame) -> DataFrame:
 def evaluate_one(df: DataFrame, rule: Rule, suite: str = "adhoc") -> DataFrame:
     """Result row of a single rule."""
     return evaluate_rules(df, suite, [rule])
+
+
+# Builders of DuckDB statements that state the result row of a rule; the
+# statements beside each job use them.
+
+def sql_row(no: int, rule: str, target: str | None, success: str, element: str, unexpected: str,
+            observed: str, suite: str = "adhoc") -> str:
+    """SELECT of one result row from SQL expressions for each value."""
+    target_sql = "NULL" if target is None else f"'{target}'"
+    return (
+        f"SELECT '{suite}' AS suite, CAST({no} AS INTEGER) AS rule_no, '{rule}' AS rule, "
+        f"CAST({target_sql} AS VARCHAR) AS target, CAST({success} AS BOOLEAN) AS success, "
+        f"CAST({element} AS BIGINT) AS element_count, "
+        f"CAST({unexpected} AS BIGINT) AS unexpected_count, CAST({observed} AS VARCHAR) AS observed"
+    )
+
+
+def sql_schema_row(no: int, rule: str, target: str, success: bool, observed: str | None,
+                   suite: str) -> str:
+    """Result row of a schema rule, whose outcome depends only on stored types."""
+    obs = "NULL" if observed is None else f"'{observed}'"
+    return sql_row(no, rule, target, "true" if success else "false", "NULL", "NULL", obs, suite)
+
+
+def sql_unique(no: int, rule: str, columns: list[str], suite: str = "adhoc",
+               table: str = "usage_events", target: str | None = None) -> str:
+    cols = ", ".join(columns)
+    present = " OR ".join(f"{c} IS NOT NULL" for c in columns)
+    groups = f"(SELECT count(*) AS n FROM {table} WHERE {present} GROUP BY {cols})"
+    return (
+        sql_row(no, rule, target or ",".join(columns),
+                "coalesce(sum(n) FILTER (WHERE n > 1), 0) = 0",
+                "coalesce(sum(n), 0)", "coalesce(sum(n) FILTER (WHERE n > 1), 0)", "NULL", suite)
+        + f" FROM {groups}"
+    )
+
+
+def sql_between(no: int, column: str, outside: str, suite: str = "adhoc",
+                table: str = "usage_events", target: str | None = None) -> str:
+    bad = f"count(*) FILTER (WHERE {column} IS NOT NULL AND ({outside}))"
+    return sql_row(no, "between", target or column, f"{bad} = 0", f"count({column})", bad, "NULL",
+                   suite) + f" FROM {table}"
+
+
+def sql_not_null(no: int, column: str, suite: str = "adhoc", table: str = "usage_events",
+                 target: str | None = None) -> str:
+    nulls = f"count(*) FILTER (WHERE {column} IS NULL)"
+    return sql_row(no, "not_null", target or column, f"{nulls} = 0", "count(*)", nulls, "NULL",
+                   suite) + f" FROM {table}"
+
+
+def sql_row_count(no: int, expected: int, suite: str = "adhoc", table: str = "usage_events") -> str:
+    return sql_row(no, "row_count", None, f"count(*) = {expected}", "count(*)", "NULL", "count(*)",
+                   suite) + f" FROM {table}"
+
+
+def sql_decreasing(no: int, column: str, order: str, suite: str = "adhoc",
+                   table: str = "usage_events", target: str | None = None) -> str:
+    rises = f"count(*) FILTER (WHERE {column} > prev)"
+    return (
+        sql_row(no, "decreasing", target or column, f"{rises} = 0", "count(*)", rises, "NULL", suite)
+        + f" FROM (SELECT {column}, lag({column}) OVER (ORDER BY {order}) AS prev"
+        + f" FROM {table} WHERE {column} IS NOT NULL)"
+    )

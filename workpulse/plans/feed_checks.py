@@ -11,6 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from workpulse.operators import rules as R
+from workpulse.operators.rules import (
+    sql_between,
+    sql_decreasing,
+    sql_not_null,
+    sql_row,
+    sql_row_count,
+    sql_unique,
+)
 from workpulse.operators.sketches import distinct_estimates
 from workpulse.plans.jobs import report_failures
 from workpulse.session import table_path
@@ -21,25 +29,14 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, table_path(data_dir, "usage_events"))
 
 
-def _row(no: int, rule: str, target: str | None, success: str, element: str, unexpected: str,
-         observed: str, suite: str = "adhoc") -> str:
-    target_sql = "NULL" if target is None else f"'{target}'"
-    return (
-        f"SELECT '{suite}' AS suite, CAST({no} AS INTEGER) AS rule_no, '{rule}' AS rule, "
-        f"CAST({target_sql} AS VARCHAR) AS target, CAST({success} AS BOOLEAN) AS success, "
-        f"CAST({element} AS BIGINT) AS element_count, CAST({unexpected} AS BIGINT) AS unexpected_count, "
-        f"CAST({observed} AS VARCHAR) AS observed"
-    )
-
-
 def check_column_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = [R.column_exists("LOCATION_ID"), R.column_exists("region")]
     return R.evaluate_rules(_events(spark, data_dir), "adhoc", rules)
 
 
 CHECK_COLUMN_EXISTS_SQL = " UNION ALL ".join([
-    _row(1, "column_exists", "LOCATION_ID", "true", "NULL", "NULL", "'IntegerType'"),
-    _row(2, "column_exists", "region", "false", "NULL", "NULL", "NULL"),
+    sql_row(1, "column_exists", "LOCATION_ID", "true", "NULL", "NULL", "'IntegerType'"),
+    sql_row(2, "column_exists", "region", "false", "NULL", "NULL", "NULL"),
 ])
 
 
@@ -54,10 +51,10 @@ def check_column_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_COLUMN_TYPE_SQL = " UNION ALL ".join([
-    _row(1, "column_type", "company_id", "true", "NULL", "NULL", "'IntegerType'"),
-    _row(2, "column_type", "company_id", "false", "NULL", "NULL", "'IntegerType'"),
-    _row(3, "column_type", "created_at", "true", "NULL", "NULL", "'TimestampType'"),
-    _row(4, "column_type", "region", "false", "NULL", "NULL", "NULL"),
+    sql_row(1, "column_type", "company_id", "true", "NULL", "NULL", "'IntegerType'"),
+    sql_row(2, "column_type", "company_id", "false", "NULL", "NULL", "'IntegerType'"),
+    sql_row(3, "column_type", "created_at", "true", "NULL", "NULL", "'TimestampType'"),
+    sql_row(4, "column_type", "region", "false", "NULL", "NULL", "NULL"),
 ])
 
 
@@ -65,10 +62,7 @@ def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.evaluate_rules(_events(spark, data_dir), "adhoc", [R.row_count(1000)])
 
 
-CHECK_ROW_COUNT_SQL = (
-    _row(1, "row_count", None, "count(*) = 1000", "count(*)", "NULL", "count(*)")
-    + " FROM usage_events"
-)
+CHECK_ROW_COUNT_SQL = sql_row_count(1, 1000)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,22 +70,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.evaluate_rules(_events(spark, data_dir), "adhoc", rules)
 
 
-def _unique_sql(no: int, rule: str, columns: list[str], suite: str = "adhoc",
-                table: str = "usage_events") -> str:
-    cols = ", ".join(columns)
-    present = " OR ".join(f"{c} IS NOT NULL" for c in columns)
-    groups = f"(SELECT count(*) AS n FROM {table} WHERE {present} GROUP BY {cols})"
-    return (
-        _row(no, rule, ",".join(columns),
-             "coalesce(sum(n) FILTER (WHERE n > 1), 0) = 0",
-             "coalesce(sum(n), 0)", "coalesce(sum(n) FILTER (WHERE n > 1), 0)", "NULL", suite)
-        + f" FROM {groups}"
-    )
-
-
 CHECK_UNIQUE_SQL = " UNION ALL ".join([
-    _unique_sql(1, "unique", ["company_id"]),
-    _unique_sql(2, "unique", ["location_id"]),
+    sql_unique(1, "unique", ["company_id"]),
+    sql_unique(2, "unique", ["location_id"]),
 ])
 
 
@@ -101,9 +82,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_NOT_NULL_SQL = " UNION ALL ".join([
-    _row(no, "not_null", c, f"count(*) FILTER (WHERE {c} IS NULL) = 0", "count(*)",
-         f"count(*) FILTER (WHERE {c} IS NULL)", "NULL") + " FROM usage_events"
-    for no, c in ((1, "location_id"), (2, "received_at"))
+    sql_not_null(1, "location_id"),
+    sql_not_null(2, "received_at"),
 ])
 
 
@@ -113,12 +93,7 @@ def check_decreasing(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.evaluate_rules(_events(spark, data_dir), "adhoc", [rule])
 
 
-CHECK_DECREASING_SQL = (
-    _row(1, "decreasing", "created_at", "count(*) FILTER (WHERE created_at > prev) = 0",
-         "count(*)", "count(*) FILTER (WHERE created_at > prev)", "NULL")
-    + " FROM (SELECT created_at, lag(created_at) OVER (ORDER BY received_at DESC, created_at DESC)"
-    + " AS prev FROM usage_events WHERE created_at IS NOT NULL)"
-)
+CHECK_DECREASING_SQL = sql_decreasing(1, "created_at", "received_at DESC, created_at DESC")
 
 
 def check_compound_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +101,7 @@ def check_compound_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.evaluate_rules(_events(spark, data_dir), "adhoc", [rule])
 
 
-CHECK_COMPOUND_UNIQUE_SQL = _unique_sql(
+CHECK_COMPOUND_UNIQUE_SQL = sql_unique(
     1, "compound_unique", ["company_id", "user_id", "created_at", "event_action"]
 )
 
@@ -140,17 +115,10 @@ def check_between(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.evaluate_rules(_events(spark, data_dir), "adhoc", rules)
 
 
-def _between_sql(no: int, column: str, outside: str, suite: str = "adhoc",
-                 table: str = "usage_events") -> str:
-    bad = f"count(*) FILTER (WHERE {column} IS NOT NULL AND ({outside}))"
-    return _row(no, "between", column, f"{bad} = 0", f"count({column})", bad, "NULL",
-                suite) + f" FROM {table}"
-
-
 CHECK_BETWEEN_SQL = " UNION ALL ".join([
-    _between_sql(1, "user_id", "user_id < 1 OR user_id > 2147483647"),
-    _between_sql(2, "location_id", "location_id <= 10000000"),
-    _between_sql(3, "company_id", "company_id < 0"),
+    sql_between(1, "user_id", "user_id < 1 OR user_id > 2147483647"),
+    sql_between(2, "location_id", "location_id <= 10000000"),
+    sql_between(3, "company_id", "company_id < 0"),
 ])
 
 
@@ -175,12 +143,10 @@ def validate_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VALIDATE_SUITE_SQL = " UNION ALL ".join([
-    _row(1, "column_exists", "created_at", "true", "NULL", "NULL", "'TimestampType'", "feed_basic"),
-    _row(2, "column_type", "received_at", "true", "NULL", "NULL", "'TimestampType'", "feed_basic"),
-    _row(3, "not_null", "received_at", "count(*) FILTER (WHERE received_at IS NULL) = 0", "count(*)",
-         "count(*) FILTER (WHERE received_at IS NULL)", "NULL", "feed_basic") + " FROM usage_events",
-    _between_sql(4, "location_id", "location_id < 1", "feed_basic"),
-    _unique_sql(5, "compound_unique", ["location_id", "device_os"], "feed_basic"),
-    _row(6, "row_count", None, "count(*) = 0", "count(*)", "NULL", "count(*)", "feed_basic")
-    + " FROM usage_events",
+    sql_row(1, "column_exists", "created_at", "true", "NULL", "NULL", "'TimestampType'", "feed_basic"),
+    sql_row(2, "column_type", "received_at", "true", "NULL", "NULL", "'TimestampType'", "feed_basic"),
+    sql_not_null(3, "received_at", "feed_basic"),
+    sql_between(4, "location_id", "location_id < 1", "feed_basic"),
+    sql_unique(5, "compound_unique", ["location_id", "device_os"], "feed_basic"),
+    sql_row_count(6, 0, "feed_basic"),
 ])

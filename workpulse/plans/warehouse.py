@@ -18,10 +18,25 @@ from workpulse.functions.values import parse_int_text
 from workpulse.operators import relational as rel
 from workpulse.operators import reports as rep
 from workpulse.operators import rules as R
+from workpulse.operators.reports import (
+    EVENTS_BY_LOCATION_DEVICE_SQL,
+    FIRST_WEEK_ACTIVITY_SQL,
+    TOP_LOCATIONS_SQL,
+)
+from workpulse.operators.rules import (
+    sql_between,
+    sql_decreasing,
+    sql_not_null,
+    sql_row,
+    sql_row_count,
+    sql_schema_row,
+    sql_unique,
+)
 from workpulse.operators.sketches import top_locations_approx as _approx
 from workpulse.plans import jobs
 from workpulse.plans import suites as S
-from workpulse.plans.legacy import conform_legacy, quarantined_legacy
+from workpulse.plans.legacy import LEGACY_CONFORM_SQL, conform_legacy, quarantined_legacy
+from workpulse.schema import INPUT_COLUMN_TYPES
 from workpulse.session import job_folder, table_path
 from workpulse.sources.events import read_events, run_sql
 from workpulse.sources.suite_store import load_stored_suites as _load, stored_rules
@@ -295,3 +310,144 @@ def top_locations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source, sink, checkpoint = _stream_paths(spark, "live_top_locations", data_dir)
     live.live_top_locations(spark, source, sink, checkpoint, TOP_N, file_glob=_FEED_FILE)
     return live.latest_snapshot(spark, sink).select("location_id", "total_count")
+
+
+# DuckDB statements over the stored tables that state what the jobs above return.
+
+_CONFORMED_CTE = f"conformed AS ({LEGACY_CONFORM_SQL})"
+
+HISTORY_EVENTS_BY_LOCATION_DEVICE_SQL = f"""
+WITH {_CONFORMED_CTE},
+both_feeds AS (SELECT location_id, device_os FROM usage_events
+               UNION ALL SELECT location_id, device_os FROM conformed)
+SELECT location_id, device_os, count(*) AS total_events FROM both_feeds
+GROUP BY location_id, device_os
+"""
+
+HISTORY_FIRST_WEEK_ACTIVITY_SQL = f"""
+WITH {_CONFORMED_CTE},
+both_feeds AS (SELECT company_id, product_area, created_at FROM usage_events
+               UNION ALL SELECT company_id, product_area, created_at FROM conformed)
+SELECT company_id,
+       count(*) FILTER (WHERE product_area IN ('Timesheets', 'timesheets')
+                          AND day(created_at AT TIME ZONE 'UTC') <= 7) > 0
+           AS timesheets_active_first_week
+FROM both_feeds GROUP BY company_id
+"""
+
+HISTORY_TOP_LOCATIONS_SQL = r"""
+WITH both_feeds AS (
+  SELECT location_id FROM usage_events
+  UNION ALL
+  SELECT TRY_CAST(nullif(regexp_extract(trim(LOCATION_ID, E' \t\n\r\f'),
+                                        '^([+-]?[0-9]+)(\.0*)?$', 1), '') AS INTEGER)
+  FROM legacy_events)
+SELECT location_id, count(*) AS total_count FROM both_feeds WHERE location_id IS NOT NULL
+GROUP BY location_id ORDER BY total_count DESC, location_id LIMIT 20
+"""
+
+_INPUT_TYPES_OF_FEED = [(name, expected, expected) for name, expected in INPUT_COLUMN_TYPES]
+
+SUITE_INPUT_SQL = " UNION ALL ".join(
+    sql_schema_row(no, "column_type", name, True, found, "input")
+    for no, (name, _, found) in enumerate(_INPUT_TYPES_OF_FEED, start=1)
+)
+
+
+def _top_locations_suite_sql(expected_rows: int, suite: str = "top_locations") -> str:
+    table = f"({TOP_LOCATIONS_SQL})"
+    return " UNION ALL ".join([
+        sql_schema_row(1, "column_exists", "LOCATION_ID", True, "IntegerType", suite),
+        sql_schema_row(2, "column_exists", "TOTAL_COUNT", True, "LongType", suite),
+        sql_schema_row(3, "column_type", "TOTAL_COUNT", True, "LongType", suite),
+        sql_row_count(4, expected_rows, suite, table),
+        sql_unique(5, "unique", ["location_id"], suite, table, "LOCATION_ID"),
+        sql_not_null(6, "location_id", suite, table, "LOCATION_ID"),
+        sql_decreasing(7, "total_count", "total_count DESC, location_id", suite, table, "TOTAL_COUNT"),
+    ])
+
+
+def _first_week_suite_sql(suite: str = "first_week_activity") -> str:
+    table = f"({FIRST_WEEK_ACTIVITY_SQL})"
+    return " UNION ALL ".join([
+        sql_schema_row(1, "column_exists", "COMPANY_ID", True, "IntegerType", suite),
+        sql_schema_row(2, "column_exists", "TIMESHEETS_ACTIVE_FIRST_WEEK", True, "BooleanType",
+                       suite),
+        sql_unique(3, "unique", ["company_id"], suite, table, "COMPANY_ID"),
+        sql_schema_row(4, "column_type", "TIMESHEETS_ACTIVE_FIRST_WEEK", True, "BooleanType", suite),
+    ])
+
+
+def _location_device_suite_sql(outside: str, suite: str = "events_by_location_device") -> str:
+    table = f"({EVENTS_BY_LOCATION_DEVICE_SQL})"
+    return " UNION ALL ".join([
+        sql_schema_row(1, "column_exists", "LOCATION_ID", True, "IntegerType", suite),
+        sql_schema_row(2, "column_exists", "DEVICE_OS", True, "StringType", suite),
+        sql_schema_row(3, "column_exists", "TOTAL_EVENTS", True, "LongType", suite),
+        sql_unique(4, "compound_unique", ["location_id", "device_os"], suite, table,
+                   "LOCATION_ID,DEVICE_OS"),
+        sql_schema_row(5, "column_type", "TOTAL_EVENTS", True, "LongType", suite),
+        sql_between(6, "total_events", outside, suite, table, "TOTAL_EVENTS"),
+    ])
+
+
+SUITE_TOP_LOCATIONS_SQL = _top_locations_suite_sql(TOP_N)
+SUITE_FIRST_WEEK_SQL = _first_week_suite_sql()
+SUITE_LOCATION_DEVICE_SQL = _location_device_suite_sql("total_events <= 0")
+
+VALIDATED_REPORT_JOB_SQL = " UNION ALL ".join(
+    [SUITE_INPUT_SQL, SUITE_TOP_LOCATIONS_SQL, SUITE_FIRST_WEEK_SQL, SUITE_LOCATION_DEVICE_SQL]
+)
+
+VALIDATE_STORED_RESULT_SUITES_SQL = " UNION ALL ".join([
+    # The stored busiest-locations suite expects 25 rows; the stored pair suite
+    # asks for counts of at least 1.
+    _top_locations_suite_sql(25),
+    _location_device_suite_sql("total_events < 1"),
+])
+
+VALIDATE_STORED_SUITE_SQL = " UNION ALL ".join(
+    [sql_schema_row(no, "column_type", name, True, expected, "events_input")
+     for no, (name, expected) in enumerate(INPUT_COLUMN_TYPES, start=1)]
+    + [
+        sql_schema_row(8, "column_exists", "received_at", True, "TimestampType", "events_input"),
+        sql_schema_row(1, "column_exists", "region", False, None, "events_quality"),
+        sql_not_null(2, "company_id", "events_quality"),
+        sql_not_null(3, "location_id", "events_quality"),
+        sql_between(4, "user_id", "user_id < 1 OR user_id > 2147483647", "events_quality"),
+        sql_between(5, "created_at",
+                    "created_at < TIMESTAMPTZ '2024-01-01 00:00:00+00'"
+                    " OR created_at > TIMESTAMPTZ '2024-07-01 00:00:00+00'", "events_quality"),
+        sql_unique(6, "compound_unique", ["company_id", "user_id", "created_at", "event_action"],
+                   "events_quality"),
+        sql_row(7, "expect_column_values_to_match_regex", "device_os", "false", "NULL", "NULL",
+                "'unsupported'", "events_quality"),
+    ]
+)
+
+# Types of the legacy export as stored: 64-bit ids, text location and time.
+_LEGACY_TYPES = ("LongType", "StringType", "LongType", "StringType",
+                 "StringType", "StringType", "StringType")
+
+LEGACY_INPUT_VALIDATION_SQL = " UNION ALL ".join(
+    sql_schema_row(no, "column_type", name, found == expected, found, "legacy_input")
+    for no, ((name, expected), found) in enumerate(zip(INPUT_COLUMN_TYPES, _LEGACY_TYPES), start=1)
+)
+
+REPORT_JOB_SQL = f"""
+SELECT 'top_locations' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({TOP_LOCATIONS_SQL})
+UNION ALL
+SELECT 'first_week_activity', CAST(count(*) AS BIGINT) FROM ({FIRST_WEEK_ACTIVITY_SQL})
+UNION ALL
+SELECT 'events_by_location_device', CAST(count(*) AS BIGINT) FROM ({EVENTS_BY_LOCATION_DEVICE_SQL})
+"""
+
+VALIDATION_GATE_JOB_SQL = """
+SELECT 'usage_events' AS feed, CAST(0 AS BIGINT) AS rules_failed, true AS reports_written
+UNION ALL SELECT 'legacy_events', CAST(4 AS BIGINT), false
+"""
+
+PARTITIONED_EVENT_WRITE_SQL = """
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS event_date, count(*) AS row_count
+FROM usage_events GROUP BY event_date
+"""
