@@ -74,5 +74,7 @@ def test_decreasing_rule_has_no_unpartitioned_window_over_rows(events):
     rule = R.decreasing("created_at", [("received_at", False), ("created_at", False)])
     text = formatted(R.evaluate_rules(events, "s", [rule]))
     assert "rangepartitioning" in text
-    # The only window runs over one summary row per partition, after MapInPandas.
-    assert text.index("MapInPandas") < text.index("Window")
+    # The only window runs over one summary row per partition: in the printed
+    # tree (top-down) it sits above MapInPandas, which sits above the range exchange.
+    tree = text.split("\n\n")[0]
+    assert tree.index("Window") < tree.index("MapInPandas") < tree.index("Exchange (3)")
