@@ -137,9 +137,7 @@ def validate_suite(spark: SparkSession, data_dir: str) -> DataFrame:
         R.compound_unique(["location_id", "device_os"]),
         R.row_count(0),
     ]
-    results = R.evaluate_rules(_events(spark, data_dir), "feed_basic", rules)
-    report_failures(results)
-    return results
+    return report_failures(R.evaluate_rules(_events(spark, data_dir), "feed_basic", rules))
 
 
 VALIDATE_SUITE_SQL = " UNION ALL ".join([

@@ -14,7 +14,7 @@ import logging
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,8 +24,9 @@ from workpulse.operators.reports import (
     first_week_activity,
     top_locations_from_counts,
 )
-from workpulse.operators.rules import evaluate_rules, failed_rules
+from workpulse.operators.rules import evaluate_rules
 from workpulse.plans import suites as S
+from workpulse.schema import RESULT_SCHEMA
 from workpulse.sources.events import read_events, register_view
 from workpulse.sources.suite_store import save_suites
 from workpulse.sources.tables import VersionedTable
@@ -41,6 +42,16 @@ _SUMMARY_SCHEMA = T.StructType(
 )
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` to ``path`` (replacing it) and return the number of rows written.
+
+    The count is observed while the rows are written, so it costs no extra job.
+    """
+    observation = Observation()
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(observation.get["rows"])
+
+
 def write_reports(events: DataFrame, out_dir: str, n: int = 20) -> dict[str, int]:
     """Write the three stock reports of ``events`` under ``out_dir``, replacing earlier ones.
 
@@ -50,13 +61,18 @@ def write_reports(events: DataFrame, out_dir: str, n: int = 20) -> dict[str, int
     """
     out = out_dir.rstrip("/")
     spark = events.sparkSession
-    events_by_location_device(events).write.mode("overwrite").parquet(
-        f"{out}/events_by_location_device"
+    written = {}
+    written["events_by_location_device"] = write_counted(
+        events_by_location_device(events), f"{out}/events_by_location_device"
     )
     counts = spark.read.parquet(f"{out}/events_by_location_device")
-    top_locations_from_counts(counts, n).write.mode("overwrite").parquet(f"{out}/top_locations")
-    first_week_activity(events).write.mode("overwrite").parquet(f"{out}/first_week_activity")
-    return {name: spark.read.parquet(f"{out}/{name}").count() for name in REPORTS}
+    written["top_locations"] = write_counted(
+        top_locations_from_counts(counts, n), f"{out}/top_locations"
+    )
+    written["first_week_activity"] = write_counted(
+        first_week_activity(events), f"{out}/first_week_activity"
+    )
+    return written
 
 
 def report_job(spark: SparkSession, events_path: str, out_dir: str, n: int = 20,
@@ -94,18 +110,21 @@ def validated_report_job(spark: SparkSession, events_path: str, out_dir: str, n:
         "events_by_location_device": spark.read.parquet(f"{out}/events_by_location_device"),
     }
     parts = [evaluate_rules(targets[name], name, rules) for name, rules in suites.items()]
-    results = functools.reduce(lambda a, b: a.unionByName(b), parts)
-    report_failures(results)
-    return results
+    return report_failures(functools.reduce(lambda a, b: a.unionByName(b), parts))
 
 
-def report_failures(results: DataFrame) -> list:
-    """Log the failed rules of a result table; a handful of rows per suite."""
-    failures = failed_rules(results).collect()
-    for row in failures:
-        log.warning("rule failed: suite=%s rule_no=%s rule=%s target=%s observed=%s",
-                    row["suite"], row["rule_no"], row["rule"], row["target"], row["observed"])
-    return failures
+def report_failures(results: DataFrame) -> DataFrame:
+    """Evaluate a result table once, log its failed rules, and return its rows.
+
+    Result tables hold one row per rule, so they are gathered on the driver; the
+    returned DataFrame is built from those rows and is not evaluated again.
+    """
+    rows = results.collect()
+    for row in rows:
+        if not row["success"]:
+            log.warning("rule failed: suite=%s rule_no=%s rule=%s target=%s observed=%s",
+                        row["suite"], row["rule_no"], row["rule"], row["target"], row["observed"])
+    return results.sparkSession.createDataFrame(rows, RESULT_SCHEMA)
 
 
 _GATE_SCHEMA = T.StructType(
@@ -128,7 +147,7 @@ def validation_gate_job(spark: SparkSession, feeds: Mapping[str, str], out_dir:
     for feed, path in feeds.items():
         events = read_events(spark, path)
         results = evaluate_rules(events, "input", S.input_suite())
-        failed = failed_rules(results).count()
+        failed = sum(1 for r in results.collect() if not r["success"])
         if failed == 0:
             write_reports(events, f"{out_dir.rstrip('/')}/{feed}", n)
         else:
