@@ -78,3 +78,12 @@ def test_decreasing_rule_has_no_unpartitioned_window_over_rows(events):
     # tree (top-down) it sits above MapInPandas, which sits above the range exchange.
     tree = text.split("\n\n")[0]
     assert tree.index("Window") < tree.index("MapInPandas") < tree.index("Exchange (3)")
+
+
+def test_uniqueness_rules_share_one_scan_and_one_shuffle(events):
+    rules = [R.unique("company_id"), R.unique("location_id"),
+             R.compound_unique(["company_id", "user_id", "created_at", "event_action"])]
+    text = formatted(R.evaluate_rules(events, "s", rules))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1
+    assert "Expand" in text
+    assert len(re.findall(r"^\(\d+\) Exchange", text, flags=re.M)) == 2  # keys, then one row

@@ -170,3 +170,20 @@ def test_distinct_estimates_spot_a_unique_column(spark):
     rows = {r["column"]: r for r in distinct_estimates(df, ["k", "m"]).collect()}
     assert rows["m"]["likely_unique"] is False
     assert abs(rows["k"]["distinct_estimate"] - 5000) <= 100
+
+
+def test_uniqueness_rules_evaluated_together_agree_with_single_rules(spark, edge):
+    rules = [R.unique("company_id"), R.compound_unique(["location_id", "device_os"]),
+             R.compound_unique(["device_os", "location_id"]), R.unique("LOCATION_ID"),
+             R.compound_unique(["company_id", "user_id", "company_id"])]
+    together = {r["rule_no"]: (r["success"], r["element_count"], r["unexpected_count"])
+                for r in R.evaluate_rules(edge, "s", rules).collect()}
+    alone = {no: result(edge, rule)[:3] for no, rule in enumerate(rules, start=1)}
+    assert together == alone
+    assert together[2] == together[3] == (False, 9, 6)
+
+
+def test_uniqueness_rules_on_an_empty_table(spark):
+    empty = spark.createDataFrame([], "a int, b string")
+    rows = R.evaluate_rules(empty, "s", [R.unique("a"), R.compound_unique(["a", "b"])]).collect()
+    assert [(r["element_count"], r["unexpected_count"], r["success"]) for r in rows] == [(0, 0, True)] * 2

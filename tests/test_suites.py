@@ -23,6 +23,7 @@ SUITE_ORACLES = {
     "validate_stored_result_suites": W.VALIDATE_STORED_RESULT_SUITES_SQL,
     "legacy_input_validation": W.LEGACY_INPUT_VALIDATION_SQL,
     "load_stored_suites": store.LOAD_STORED_SUITES_SQL,
+    "suite_store": store.LOAD_STORED_SUITES_SQL,
 }
 
 

@@ -184,18 +184,42 @@ def _outside(column: Column, data_type: T.DataType, rule: Rule) -> Column:
     return functools.reduce(operator.or_, [F.coalesce(t, F.lit(False)) for t in tests])
 
 
-def _duplicate_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row: rows with at least one non-NULL key value, and rows whose key repeats."""
-    present = functools.reduce(operator.or_, [F.col(c).isNotNull() for c in columns])
-    groups = (
-        df.where(present)
-        .groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    return groups.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("element_count"),
-        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("unexpected_count"),
-    )
+def _duplicate_counts(df: DataFrame, key_sets: list[tuple[str, ...]]) -> DataFrame:
+    """One row with, per key set i, ``ec_i`` (rows whose key has a non-NULL value)
+    and ``uc_i`` (rows whose key occurs more than once).
+
+    A partly NULL key is an ordinary value and NULL equals NULL, as in grouping.
+    Several key sets share one scan and one shuffle through GROUPING SETS; every
+    set is counted map-side first, so a hot key costs one row per task.
+    """
+    columns: list[str] = []
+    for key in key_sets:
+        columns.extend(c for c in key if c not in columns)
+
+    def present(key: tuple[str, ...]) -> Column:
+        return functools.reduce(operator.or_, [F.col(c).isNotNull() for c in key])
+
+    if len(key_sets) == 1:
+        key = key_sets[0]
+        groups = df.where(present(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+        in_set = [F.lit(True)]
+    else:
+        groups = df.groupingSets([list(k) for k in key_sets], *columns).agg(
+            F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid")
+        )
+        width = len(columns)
+        in_set = []
+        for key in key_sets:
+            # grouping_id() sets the bit of every column left out of the set,
+            # first column in the most significant bit.
+            gid = sum(1 << (width - 1 - i) for i, c in enumerate(columns) if c not in key)
+            in_set.append((F.col("_gid") == F.lit(gid)) & present(key))
+    n = F.col("_n")
+    sums = []
+    for i, member in enumerate(in_set):
+        sums.append(F.coalesce(F.sum(F.when(member, n)), F.lit(0)).alias(f"ec_{i}"))
+        sums.append(F.coalesce(F.sum(F.when(member & (n > 1), n)), F.lit(0)).alias(f"uc_{i}"))
+    return groups.agg(*sums)
 
 
 def _sortable(column: Column, data_type: T.DataType) -> tuple[Column, str]:
@@ -293,6 +317,7 @@ def evaluate_rules(df: DataFrame, suite: str, rules: Sequence[Rule],
     fixed: list[tuple] = []
     scalar: list[Column] = []
     grouped: list[DataFrame] = []
+    uniqueness: list[tuple[int, Rule, tuple[str, ...]]] = []
 
     def data_part(no: int, rule: Rule, counts: DataFrame) -> DataFrame:
         return counts.select(
@@ -335,7 +360,8 @@ def evaluate_rules(df: DataFrame, suite: str, rules: Sequence[Rule],
             out = F.count_if(c.isNotNull() & _outside(c, data_type, rule))
             scalar.append(_result_struct(suite, no, rule, F.count(c), out, out == 0))
         elif rule.kind in (UNIQUE, COMPOUND_UNIQUE):
-            grouped.append(data_part(no, rule, _duplicate_counts(df, resolved)))
+            # A key is a set of columns: order and repeats do not change it.
+            uniqueness.append((no, rule, tuple(sorted(set(resolved)))))
         elif rule.kind == DECREASING:
             order = _order_columns(df, rule.order_by or default_order)
             if not order:
@@ -344,6 +370,16 @@ def evaluate_rules(df: DataFrame, suite: str, rules: Sequence[Rule],
                 continue
             grouped.append(data_part(no, rule, decreasing_counts(df, resolved[0], order)))
 
+    if uniqueness:
+        key_sets = list(dict.fromkeys(key for _, _, key in uniqueness))
+        counts = _duplicate_counts(df, key_sets)
+        rows = []
+        for no, rule, key in uniqueness:
+            i = key_sets.index(key)
+            ec, uc = F.col(f"ec_{i}"), F.col(f"uc_{i}")
+            rows.append(_result_struct(suite, no, rule, ec, uc, uc == 0))
+        grouped.append(counts.select(F.inline(F.array(*rows))))
+
     parts: list[DataFrame] = []
     if fixed:
         parts.append(spark.createDataFrame(fixed, RESULT_SCHEMA))

@@ -39,7 +39,8 @@ from workpulse.plans.legacy import LEGACY_CONFORM_SQL, conform_legacy, quarantin
 from workpulse.schema import INPUT_COLUMN_TYPES
 from workpulse.session import job_folder, table_path
 from workpulse.sources.events import read_events, run_sql
-from workpulse.sources.suite_store import load_stored_suites as _load, stored_rules
+from workpulse.sources.suite_store import load_stored_suites as _load
+from workpulse.sources.suite_store import save_suites, stored_rules
 from workpulse.streaming import live_reports as live
 
 TOP_N = 20
@@ -224,6 +225,21 @@ def load_stored_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules
 
 
+def suite_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the current stored suites into this job's suite store, then load them back.
+
+    Each save appends a new version per suite, so the loaded rules are those
+    just saved. Extra arguments of rule types that no check supports are not kept.
+    """
+    suites = _suites(spark, data_dir)
+    rules, _ = _load(suites)
+    names = sorted(r["suite"] for r in rules.select("suite").distinct().collect())
+    path = _folder(spark, "suite_store", data_dir)
+    save_suites(spark, path, stored_rules(suites, names))
+    loaded, _ = _load(spark.read.parquet(path))
+    return loaded
+
+
 def _stored(spark: SparkSession, data_dir: str, df: DataFrame, names: list[str],
             default_order=()) -> DataFrame:
     suites = stored_rules(_suites(spark, data_dir), names)
