@@ -13,6 +13,7 @@ checkpoint, every file is ingested exactly once across stops and restarts.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,13 +57,24 @@ def schema_problems(schema: T.StructType) -> list[str]:
     return problems
 
 
+# Files per micro-batch unless the caller chooses: bounds the file list a batch
+# brings to the driver and the footers it checks.
+DEFAULT_FILES_PER_TRIGGER = 200
+# Footer reads of one batch run side by side; each is a small independent job.
+_FOOTER_READERS = 16
+
+
 def _batch_writer(spark: SparkSession, sink_path: str, rejects_path: str):
+    def footer_problems(path: str) -> list[str]:
+        return schema_problems(spark.read.parquet(path).schema)
+
     def write_batch(files: DataFrame, batch_id: int) -> None:
         # The new file names of one micro-batch, bounded by maxFilesPerTrigger.
         paths = sorted(r["path"] for r in files.select("path").collect())
+        with ThreadPoolExecutor(max_workers=_FOOTER_READERS) as pool:
+            checks = list(pool.map(footer_problems, paths))
         accepted, rejected = [], []
-        for path in paths:
-            problems = schema_problems(spark.read.parquet(path).schema)
+        for path, problems in zip(paths, checks):
             if problems:
                 rejected.append((path, "; ".join(problems), batch_id))
             else:
@@ -105,8 +117,7 @@ def ingest_event_files(spark: SparkSession, landing_path: str, sink_path: str,
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
     files = reader.load(landing_path).select("path")
     writer = (
         files.writeStream.foreachBatch(
