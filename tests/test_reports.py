@@ -116,3 +116,23 @@ def test_reports_do_not_change_after_repartition(spark, mid_dir):
     for report in (rep.events_by_location_device, rep.first_week_activity):
         assert spark_rows(report(events)) == spark_rows(report(shuffled))
     assert spark_rows(rep.top_locations(events)) == spark_rows(rep.top_locations(shuffled))
+
+
+def test_feed_health_reports_match_duckdb(spark, mid_dir, duck_mid):
+    from workpulse.operators import feed_health as health
+
+    assert_same(W.late_arrivals_by_day(spark, mid_dir), duck_mid, health.LATE_ARRIVALS_BY_DAY_SQL)
+    assert_same(W.duplicate_events_by_day(spark, mid_dir), duck_mid, health.DUPLICATE_EVENTS_BY_DAY_SQL)
+
+
+def test_feed_health_on_edge_rows(spark, edge):
+    from workpulse.operators import feed_health as health
+
+    doubled = edge.unionByName(edge.limit(2))
+    totals = health.duplicate_events_by_day(doubled).agg(
+        F.sum("rows"), F.sum("distinct_rows"), F.sum("repeated_rows")).first()
+    assert tuple(totals) == (13, 11, 2)
+    late = health.late_arrivals_by_day(edge, lag_hours=0).agg(
+        F.sum("events"), F.sum("late_events"), F.sum("future_events"), F.sum("untimed_events")).first()
+    # Every timed edge row arrives one minute after it happened.
+    assert tuple(late) == (11, 10, 0, 1)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workpulse.functions.values import parse_int_text
+from workpulse.operators import feed_health as health
 from workpulse.operators import relational as rel
 from workpulse.operators import reports as rep
 from workpulse.operators import rules as R
@@ -162,6 +163,16 @@ def top_locations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _approx(_events(spark, data_dir), TOP_N, 0.001)
 
 
+def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per received day, events that arrived more than an hour late, early or untimed."""
+    return health.late_arrivals_by_day(_events(spark, data_dir), lag_hours=1)
+
+
+def duplicate_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per received day, rows delivered more than once."""
+    return health.duplicate_events_by_day(_events(spark, data_dir))
+
+
 # Legacy export and history
 
 def legacy_conform_job(spark: SparkSession, data_dir: str) -> DataFrame:
