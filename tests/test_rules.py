@@ -187,3 +187,20 @@ def test_uniqueness_rules_on_an_empty_table(spark):
     empty = spark.createDataFrame([], "a int, b string")
     rows = R.evaluate_rules(empty, "s", [R.unique("a"), R.compound_unique(["a", "b"])]).collect()
     assert [(r["element_count"], r["unexpected_count"], r["success"]) for r in rows] == [(0, 0, True)] * 2
+
+
+def test_decreasing_with_one_order_key_holding_most_rows(spark):
+    # A third of the rows (and more) share one order key; their values are equal.
+    n = 30000
+    df = spark.range(n).select(
+        F.when(F.col("id") < 12000, F.lit(0)).otherwise(F.col("id")).alias("pos"),
+        F.when(F.col("id") < 12000, F.lit(5)).otherwise(F.col("id") % 11).alias("v"),
+    )
+    values = [5] * 12000 + [i % 11 for i in range(12000, n)]
+    rises = sum(1 for a, b in zip(values, values[1:]) if b > a)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = result(df, R.decreasing("v", [("pos", True)]))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == (False, n, rises, None)

@@ -26,7 +26,14 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     """Add ``name`` = 1, 2, ... along ``order``; ties keep an arbitrary but fixed order."""
     spark = df.sparkSession
     shared_folder(spark)  # a reliable checkpoint needs the shared checkpoint folder
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    # The input row id breaks ties, so range partitioning can split a value
+    # shared by many rows; tied rows may take any position among themselves.
+    ordered = (
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(*order, F.col("_tie"))
+        .drop("_tie")
+        .checkpoint(eager=True)
+    )
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),

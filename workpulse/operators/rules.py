@@ -274,9 +274,12 @@ def decreasing_counts(df: DataFrame, column: str, order: list[Column]) -> DataFr
     """
     data_type = df.schema[column].dataType
     value, value_type = _sortable(F.col(column), data_type)
+    # Rows tied on the order may come in any order; the row id breaks ties so
+    # that range partitioning can split even a key shared by a third of all rows.
     walk = (
         df.where(F.col(column).isNotNull())
-        .orderBy(*order)
+        .withColumn("_row_id", F.monotonically_increasing_id())
+        .orderBy(*order, F.col("_row_id"))
         .select(value.alias("v"), F.spark_partition_id().alias("_part"))
     )
     summary_schema = (

@@ -166,9 +166,14 @@ def partitioned_event_write(spark: SparkSession, events_path: str, out_path: str
     written partition with its row count, read back from the written table.
     """
     events = read_events(spark, events_path)
-    dated = events.withColumn("event_date", utc_date("created_at"))
+    # The input row id makes every range key distinct, so even one instant
+    # holding a third of all rows is split across tasks.
+    dated = events.withColumn("event_date", utc_date("created_at")).withColumn(
+        "_row_id", F.monotonically_increasing_id()
+    )
     writer = (
-        dated.repartitionByRange("event_date", "received_at")
+        dated.repartitionByRange("event_date", "received_at", "_row_id")
+        .drop("_row_id")
         .write.mode("overwrite")
         .partitionBy("event_date")
     )
