@@ -35,9 +35,14 @@ def job_folder(spark: SparkSession, job: str, *identity: str) -> str:
     """Stable folder for one job's outputs under the shared folder.
 
     The same job over the same inputs maps to the same folder, so a rerun
-    replaces or resumes its earlier output instead of starting a new copy.
+    replaces or resumes its earlier output instead of starting a new copy. The
+    library version is part of the identity, so a stream restarted after an
+    upgrade never resumes from state written in another layout.
     """
-    digest = hashlib.sha1("\x1f".join(identity).encode("utf-8")).hexdigest()[:16]
+    from workpulse import __version__
+
+    key = "\x1f".join((__version__,) + identity)
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{shared_folder(spark)}/workpulse/{job}/{digest}"
 
 
