@@ -136,3 +136,12 @@ def test_feed_health_on_edge_rows(spark, edge):
         F.sum("events"), F.sum("late_events"), F.sum("future_events"), F.sum("untimed_events")).first()
     # Every timed edge row arrives one minute after it happened.
     assert tuple(late) == (11, 10, 0, 1)
+
+
+def test_command_line_lists_every_job():
+    from workpulse.__main__ import jobs
+
+    names = set(jobs())
+    assert {"top_locations", "report_job", "validate_suite", "check_decreasing",
+            "legacy_conform_job", "events_by_location_device_stream"} <= names
+    assert not any(n.startswith("_") for n in names)
