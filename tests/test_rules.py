@@ -204,3 +204,19 @@ def test_decreasing_with_one_order_key_holding_most_rows(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == (False, n, rises, None)
+
+
+def test_unreadable_bound_fails_the_rule(spark):
+    df = spark.createDataFrame([(1, 2.0), (5, None)], "k int, v double")
+    assert result(df, R.between("k", "abc", None))[:3] == (False, 2, 2)
+    assert result(df, R.between("v", None, "n/a"))[:3] == (False, 1, 1)
+    assert result(df, R.between("k", "0", "9"))[:3] == (True, 2, 0)
+
+
+def test_column_names_with_dots_and_blanks(spark):
+    df = spark.createDataFrame([(1, 1), (1, 2), (None, 3)], "`a.b` int, `c d` int")
+    rules = [R.unique("a.b"), R.not_null("A.B"), R.compound_unique(["a.b", "c d"]),
+             R.decreasing("c d", [("a.b", True)]), R.between("c d", 1, 2)]
+    rows = {r["rule_no"]: (r["element_count"], r["unexpected_count"])
+            for r in R.evaluate_rules(df, "s", rules).collect()}
+    assert rows == {1: (2, 2), 2: (3, 1), 3: (3, 0), 4: (3, 1), 5: (3, 1)}

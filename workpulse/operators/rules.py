@@ -111,6 +111,11 @@ def between(column: str, min_value: object = None, max_value: object = None,
                 strict_min=strict_min, strict_max=strict_max)
 
 
+def _c(name: str) -> Column:
+    """A top-level column by its exact name, dots and blanks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def resolve_column(df: DataFrame, name: str) -> str | None:
     """The table's own spelling of ``name``, matched without regard to case."""
     if name in df.columns:
@@ -145,18 +150,19 @@ def _result_struct(suite: str, no: int, rule: Rule, element_count: Column,
 
 
 def _bound(value: object, data_type: T.DataType) -> Column:
-    """A range bound as a literal comparable with a column of ``data_type``."""
+    """A range bound as a literal comparable with a column of ``data_type``;
+    NULL when the bound cannot be read as that type."""
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         if isinstance(value, str):
             return parse_utc_text(F.lit(value))
-        return F.lit(value).cast("timestamp")
+        return F.lit(value).try_cast("timestamp")
     if isinstance(data_type, T.DateType):
-        return F.lit(value).cast("date")
+        return F.lit(str(value)).try_cast("date")
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return F.lit(value).cast("double")
+        return F.lit(str(value)).try_cast("double")
     if isinstance(data_type, T.NumericType):
-        return F.lit(str(value)).cast("decimal(38,6)")
-    return F.lit(value).cast(data_type)
+        return F.lit(str(value)).try_cast("decimal(38,6)")
+    return F.lit(value).try_cast(data_type)
 
 
 def _comparable(column: Column, data_type: T.DataType) -> Column:
@@ -168,15 +174,21 @@ def _comparable(column: Column, data_type: T.DataType) -> Column:
 
 
 def _outside(column: Column, data_type: T.DataType, rule: Rule) -> Column:
-    """TRUE for a non-NULL value outside the rule's bounds; NaN is outside."""
+    """TRUE for a non-NULL value outside the rule's bounds; NaN is outside.
+
+    A bound that cannot be read as the column's type puts every value outside,
+    so a mistyped rule fails instead of passing unnoticed.
+    """
     value = _comparable(column, data_type)
     tests: list[Column] = []
     if rule.min_value is not None:
         low = _bound(rule.min_value, data_type)
-        tests.append(value <= low if rule.strict_min else value < low)
+        below = value <= low if rule.strict_min else value < low
+        tests.append(F.when(low.isNull(), F.lit(True)).otherwise(below))
     if rule.max_value is not None:
         high = _bound(rule.max_value, data_type)
-        tests.append(value >= high if rule.strict_max else value > high)
+        above = value >= high if rule.strict_max else value > high
+        tests.append(F.when(high.isNull(), F.lit(True)).otherwise(above))
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
         tests.append(F.isnan(column))
     if not tests:
@@ -197,14 +209,16 @@ def _duplicate_counts(df: DataFrame, key_sets: list[tuple[str, ...]]) -> DataFra
         columns.extend(c for c in key if c not in columns)
 
     def present(key: tuple[str, ...]) -> Column:
-        return functools.reduce(operator.or_, [F.col(c).isNotNull() for c in key])
+        return functools.reduce(operator.or_, [_c(c).isNotNull() for c in key])
 
     if len(key_sets) == 1:
         key = key_sets[0]
-        groups = df.where(present(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+        groups = df.where(present(key)).groupBy(*[_c(c) for c in key]).agg(
+            F.count(F.lit(1)).alias("_n")
+        )
         in_set = [F.lit(True)]
     else:
-        groups = df.groupingSets([list(k) for k in key_sets], *columns).agg(
+        groups = df.groupingSets([[_c(c) for c in k] for k in key_sets], *[_c(c) for c in columns]).agg(
             F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid")
         )
         width = len(columns)
@@ -273,11 +287,11 @@ def decreasing_counts(df: DataFrame, column: str, order: list[Column]) -> DataFr
     one summary row per partition.
     """
     data_type = df.schema[column].dataType
-    value, value_type = _sortable(F.col(column), data_type)
+    value, value_type = _sortable(_c(column), data_type)
     # Rows tied on the order may come in any order; the row id breaks ties so
     # that range partitioning can split even a key shared by a third of all rows.
     walk = (
-        df.where(F.col(column).isNotNull())
+        df.where(_c(column).isNotNull())
         .withColumn("_row_id", F.monotonically_increasing_id())
         .orderBy(*order, F.col("_row_id"))
         .select(value.alias("v"), F.spark_partition_id().alias("_part"))
@@ -305,7 +319,7 @@ def _order_columns(df: DataFrame, order_by: Sequence[tuple[str, bool]]) -> list[
         resolved = resolve_column(df, name)
         if resolved is None:
             return None
-        order.append(F.col(resolved).asc() if ascending else F.col(resolved).desc())
+        order.append(_c(resolved).asc() if ascending else _c(resolved).desc())
     return order
 
 
@@ -355,11 +369,11 @@ def evaluate_rules(df: DataFrame, suite: str, rules: Sequence[Rule],
             fixed.append(_literal_row(suite, no, rule.kind, rule.target,
                                       found == rule.type_name, observed=found))
         elif rule.kind == NOT_NULL:
-            nulls = F.count_if(F.col(resolved[0]).isNull())
+            nulls = F.count_if(_c(resolved[0]).isNull())
             scalar.append(_result_struct(suite, no, rule, F.count(F.lit(1)), nulls, nulls == 0))
         elif rule.kind == BETWEEN:
             data_type = df.schema[resolved[0]].dataType
-            c = F.col(resolved[0])
+            c = _c(resolved[0])
             out = F.count_if(c.isNotNull() & _outside(c, data_type, rule))
             scalar.append(_result_struct(suite, no, rule, F.count(c), out, out == 0))
         elif rule.kind in (UNIQUE, COMPOUND_UNIQUE):
