@@ -68,3 +68,28 @@ def test_live_reports_survive_a_restart(spark, feed, tmp_path):
     assert spark_rows(pairs) == spark_rows(rep.events_by_location_device(feed))
     assert spark_rows(flags) == spark_rows(rep.first_week_activity(feed))
     assert spark_rows(top) == spark_rows(rep.top_locations(feed))
+
+
+def test_footer_types_match_spark(spark, mid_dir, tmp_path):
+    # Each footer read by the tasks must give the type names Spark itself reports.
+    path = str(tmp_path / "types")
+    spark.sql(
+        "SELECT 1 AS i, CAST(1 AS BIGINT) AS l, 'x' AS s, current_timestamp() AS ts, "
+        "CAST('2024-01-01 00:00:00' AS TIMESTAMP_NTZ) AS ntz, 1.5D AS d, true AS b, "
+        "current_date() AS dt, CAST(1 AS DECIMAL(10,2)) AS dec, array(1) AS arr"
+    ).write.parquet(path)
+    files = spark.read.format("binaryFile").load(f"{path}/*.parquet").select("path")
+    row = files.mapInPandas(ingest._read_footers, "path string, problems string, checked boolean").first()
+    assert row["checked"]
+    spark_view = {f.name: type(f.dataType).__name__ for f in spark.read.parquet(path).schema.fields}
+    footer = ingest._open_parquet(row["path"])
+    physical = {footer.schema.column(i).name: footer.schema.column(i).physical_type
+                for i in range(len(footer.schema))}
+    arrow_view = {f.name: ingest._spark_type_name(f.type, physical.get(f.name)) for f in footer.schema_arrow}
+    assert arrow_view == spark_view
+    legacy = spark.read.format("binaryFile").load(f"{mid_dir}/legacy_events.parquet").select("path")
+    problems = legacy.mapInPandas(ingest._read_footers, "path string, problems string, checked boolean").first()
+    assert problems["problems"] == ("COMPANY_ID is LongType, expected IntegerType; "
+                                    "LOCATION_ID is StringType, expected IntegerType; "
+                                    "USER_ID is LongType, expected IntegerType; "
+                                    "CREATED_AT is StringType, expected TimestampType; received_at missing")

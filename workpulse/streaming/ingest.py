@@ -3,7 +3,8 @@
 The stream lists arriving Parquet files (a ``binaryFile`` source from which only
 the ``path`` column is selected, so file contents are not read by the listing).
 Each micro-batch checks every new file's own footer schema against the seven
-expected input types, appends the rows of accepted files to the sink as they
+expected input types — the footers are read by the executors with pyarrow, in
+one distributed pass — appends the rows of accepted files to the sink as they
 are, and records rejected files with the reason. Both tables are partitioned by
 the micro-batch id and written with dynamic partition overwrite, so a batch
 replayed after a failure replaces its own output: together with the stream's
@@ -13,8 +14,12 @@ checkpoint, every file is ingested exactly once across stops and restarts.
 from __future__ import annotations
 
 import logging
+import sys
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +28,9 @@ from workpulse.schema import EVENT_COLUMNS, INPUT_COLUMN_TYPES, type_name
 
 log = logging.getLogger(__name__)
 
+# The footer reader below runs in executors; ship it with the job.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Columns of Spark's binaryFile source; only ``path`` is read.
 _FILE_LISTING_SCHEMA = T.StructType(
     [
@@ -44,7 +52,12 @@ _REJECT_SCHEMA = T.StructType(
 
 def schema_problems(schema: T.StructType) -> list[str]:
     """Why a file's schema does not fit the event feed; empty when it fits."""
-    found = {f.name.casefold(): type_name(f.dataType) for f in schema.fields}
+    return type_problems({f.name: type_name(f.dataType) for f in schema.fields})
+
+
+def type_problems(column_types: dict[str, str]) -> list[str]:
+    """Why columns with these Spark type names do not fit the event feed."""
+    found = {name.casefold(): kind for name, kind in column_types.items()}
     problems = []
     for column, expected in INPUT_COLUMN_TYPES:
         actual = found.get(column.casefold())
@@ -57,10 +70,68 @@ def schema_problems(schema: T.StructType) -> list[str]:
     return problems
 
 
+def _spark_type_name(arrow_type, physical_type: str | None) -> str:
+    """The Spark type name Spark's Parquet reader gives a top-level column."""
+    import pyarrow as pa
+
+    t = pa.types
+    if t.is_timestamp(arrow_type):
+        utc = arrow_type.tz is not None or physical_type == "INT96"
+        return "TimestampType" if utc else "TimestampNTZType"
+    checks = [
+        (t.is_int8, "ByteType"), (t.is_int16, "ShortType"), (t.is_int32, "IntegerType"),
+        (t.is_int64, "LongType"), (t.is_uint8, "ShortType"), (t.is_uint16, "IntegerType"),
+        (t.is_uint32, "LongType"), (t.is_uint64, "DecimalType"), (t.is_float32, "FloatType"),
+        (t.is_float64, "DoubleType"), (t.is_boolean, "BooleanType"), (t.is_string, "StringType"),
+        (t.is_large_string, "StringType"), (t.is_binary, "BinaryType"),
+        (t.is_large_binary, "BinaryType"), (t.is_date, "DateType"), (t.is_decimal, "DecimalType"),
+        (t.is_list, "ArrayType"), (t.is_large_list, "ArrayType"), (t.is_map, "MapType"),
+        (t.is_struct, "StructType"),
+    ]
+    for test, name in checks:
+        if test(arrow_type):
+            return name
+    return str(arrow_type)
+
+
+def _open_parquet(path: str):
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    if path.startswith("file:"):
+        local = path[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+        return pq.ParquetFile(local, filesystem=pafs.LocalFileSystem())
+    uri = "s3://" + path[len("s3a://"):] if path.startswith("s3a://") else path
+    fs, inner = pafs.FileSystem.from_uri(uri)
+    return pq.ParquetFile(inner, filesystem=fs)
+
+
+def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per file: its problems as text (empty when it fits), or unchecked when
+    the file system cannot be opened from this task."""
+    for batch in batches:
+        problems, checked = [], []
+        for path in batch["path"]:
+            try:
+                footer = _open_parquet(path)
+                physical = {c.name: c.physical_type for c in
+                            (footer.schema.column(i) for i in range(len(footer.schema)))}
+                types = {f.name: _spark_type_name(f.type, physical.get(f.name))
+                         for f in footer.schema_arrow}
+                problems.append("; ".join(type_problems(types)))
+                checked.append(True)
+            except Exception:
+                problems.append(None)
+                checked.append(False)
+        yield pd.DataFrame({"path": batch["path"], "problems": problems, "checked": checked})
+
+
 # Files per micro-batch unless the caller chooses: bounds the file list a batch
 # brings to the driver and the footers it checks.
 DEFAULT_FILES_PER_TRIGGER = 200
-# Footer reads of one batch run side by side; each is a small independent job.
+# Driver-side footer reads (only for unreadable file systems) run side by side.
 _FOOTER_READERS = 16
 
 
@@ -69,12 +140,20 @@ def _batch_writer(spark: SparkSession, sink_path: str, rejects_path: str):
         return schema_problems(spark.read.parquet(path).schema)
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
-        # The new file names of one micro-batch, bounded by maxFilesPerTrigger.
-        paths = sorted(r["path"] for r in files.select("path").collect())
-        with ThreadPoolExecutor(max_workers=_FOOTER_READERS) as pool:
-            checks = list(pool.map(footer_problems, paths))
+        # Footers of the batch's files are read by the executors in one job; the
+        # answers (one row per file, bounded by maxFilesPerTrigger) come back here.
+        read = files.select("path").mapInPandas(
+            _read_footers, "path string, problems string, checked boolean"
+        ).collect()
+        found = {r["path"]: r["problems"].split("; ") if r["problems"] else []
+                 for r in read if r["checked"]}
+        unchecked = sorted(r["path"] for r in read if not r["checked"])
+        if unchecked:
+            # File systems the tasks cannot open are checked through Spark here.
+            with ThreadPoolExecutor(max_workers=_FOOTER_READERS) as pool:
+                found.update(zip(unchecked, pool.map(footer_problems, unchecked)))
         accepted, rejected = [], []
-        for path, problems in zip(paths, checks):
+        for path, problems in sorted(found.items()):
             if problems:
                 rejected.append((path, "; ".join(problems), batch_id))
             else:
