@@ -30,6 +30,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_column_exists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a location column and a region column exist, matched without case."""
     rules = [R.column_exists("LOCATION_ID"), R.column_exists("region")]
     return R.evaluate_rules(_events(spark, data_dir), "adhoc", rules)
 
@@ -41,6 +42,7 @@ CHECK_COLUMN_EXISTS_SQL = " UNION ALL ".join([
 
 
 def check_column_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the company and time columns have the expected Spark types."""
     rules = [
         R.column_type("company_id", "IntegerType"),
         R.column_type("company_id", "LongType"),
@@ -59,6 +61,7 @@ CHECK_COLUMN_TYPE_SQL = " UNION ALL ".join([
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the feed has exactly 1000 rows."""
     return R.evaluate_rules(_events(spark, data_dir), "adhoc", [R.row_count(1000)])
 
 
@@ -66,6 +69,7 @@ CHECK_ROW_COUNT_SQL = sql_row_count(1, 1000)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether company ids and location ids never repeat, counting repeated rows."""
     rules = [R.unique("company_id"), R.unique("location_id")]
     return R.evaluate_rules(_events(spark, data_dir), "adhoc", rules)
 
@@ -77,6 +81,7 @@ CHECK_UNIQUE_SQL = " UNION ALL ".join([
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether locations and arrival times are never NULL."""
     rules = [R.not_null("location_id"), R.not_null("received_at")]
     return R.evaluate_rules(_events(spark, data_dir), "adhoc", rules)
 
@@ -97,6 +102,7 @@ CHECK_DECREASING_SQL = sql_decreasing(1, "created_at", "received_at DESC, create
 
 
 def check_compound_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether (company, user, time, action) never repeats: a proxy for double deliveries."""
     rule = R.compound_unique(["company_id", "user_id", "created_at", "event_action"])
     return R.evaluate_rules(_events(spark, data_dir), "adhoc", [rule])
 
@@ -107,6 +113,7 @@ CHECK_COMPOUND_UNIQUE_SQL = sql_unique(
 
 
 def check_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether user, location and company ids lie in their expected ranges."""
     rules = [
         R.between("user_id", 1, 2147483647),
         R.between("location_id", 10000000, None, strict_min=True),

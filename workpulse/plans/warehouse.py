@@ -78,42 +78,52 @@ def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
 # Relational building blocks
 
 def project_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company and location of every event with its UTC day of month."""
     return rel.project_alias(_events(spark, data_dir))
 
 
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that carry a location."""
     return rel.filter_not_null(_events(spark, data_dir))
 
 
 def match_any_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose product area is exactly one of the two timesheet spellings."""
     return rel.match_any_of(_events(spark, data_dir))
 
 
 def compare_and(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timesheet events in the first seven days of a month; unknown areas or times drop out."""
     return rel.compare_and(_events(spark, data_dir))
 
 
 def having(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location-device pairs with more than 20 events."""
     return rel.having(_events(spark, data_dir), 20)
 
 
 def derived_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-week timesheet events per company, zero for companies with none."""
     return rel.derived_table(_events(spark, data_dir))
 
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per company."""
     return rel.count_by_key(_events(spark, data_dir))
 
 
 def count_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per company and action."""
     return rel.count_by_keys(_events(spark, data_dir))
 
 
 def conditional_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clock-ins per location, zero for locations with none."""
     return rel.conditional_count(_events(spark, data_dir))
 
 
 def sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location-device counts ranked largest first, with their position."""
     return rel.sort_desc(rep.events_by_location_device(_events(spark, data_dir)))
 
 
@@ -123,32 +133,39 @@ def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def if_else(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event labelled phone or not by its exact platform name."""
     return rel.label_phones(_events(spark, data_dir))
 
 
 def format_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event's UTC day of month as text."""
     return rel.format_day(_events(spark, data_dir))
 
 
 def cast_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy location ids as text and as 32-bit integers, NULL where unreadable."""
     return rel.cast_int(_legacy(spark, data_dir))
 
 
 # Stock reports and their variants
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 locations with the most events."""
     return rep.top_locations(_events(spark, data_dir), TOP_N)
 
 
 def first_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company, whether timesheets were used on days 1 to 7 of any month."""
     return rep.first_week_activity(_events(spark, data_dir))
 
 
 def events_by_location_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per location and device platform."""
     return rep.events_by_location_device(_events(spark, data_dir))
 
 
 def first_week_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and calendar month, first-week timesheet use."""
     return rep.first_week_activity_by_month(_events(spark, data_dir))
 
 
@@ -160,6 +177,7 @@ def top_locations_from_device_counts(spark: SparkSession, data_dir: str) -> Data
 
 
 def top_locations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 20 busiest locations, each count within 0.1% of the located rows."""
     return _approx(_events(spark, data_dir), TOP_N, 0.001)
 
 
@@ -190,10 +208,12 @@ def _history(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFram
 
 
 def history_events_by_location_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per location and platform over the feed and the readable legacy rows."""
     return rep.events_by_location_device(_history(spark, data_dir, ["location_id", "device_os"]))
 
 
 def history_first_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-week timesheet use per company over the feed and the readable legacy rows."""
     return rep.first_week_activity(
         _history(spark, data_dir, ["company_id", "product_area", "created_at"])
     )
@@ -209,20 +229,24 @@ def history_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stock suites
 
 def suite_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input suite on the feed: seven column types."""
     return R.evaluate_rules(_events(spark, data_dir), "input", S.input_suite())
 
 
 def suite_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest-locations suite on that report: shape, size, uniqueness, order."""
     report = rep.top_locations(_events(spark, data_dir), TOP_N)
     return R.evaluate_rules(report, "top_locations", S.top_locations_suite(TOP_N))
 
 
 def suite_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first-week suite on that report: columns, unique company, boolean flag."""
     report = rep.first_week_activity(_events(spark, data_dir))
     return R.evaluate_rules(report, "first_week_activity", S.first_week_suite())
 
 
 def suite_location_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location-device suite on that report: columns, unique pair, positive counts."""
     report = rep.events_by_location_device(_events(spark, data_dir))
     return R.evaluate_rules(report, "events_by_location_device", S.location_device_suite())
 
@@ -282,31 +306,37 @@ def validate_stored_result_suites(spark: SparkSession, data_dir: str) -> DataFra
 # Jobs that write tables
 
 def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three stock reports of the feed; one row per written table."""
     return jobs.report_job(spark, table_path(data_dir, "usage_events"),
                            _folder(spark, "reports", data_dir), TOP_N)
 
 
 def validated_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report job, then the input and report suites: 24 result rows."""
     return jobs.validated_report_job(spark, table_path(data_dir, "usage_events"),
                                      _folder(spark, "validated_reports", data_dir), TOP_N)
 
 
 def validation_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each feed's reports only when it passes the input suite."""
     feeds = {name: table_path(data_dir, name) for name in ("usage_events", "legacy_events")}
     return jobs.validation_gate_job(spark, feeds, _folder(spark, "gated_reports", data_dir), TOP_N)
 
 
 def partitioned_event_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feed partitioned by UTC event date; rows per written date."""
     return jobs.partitioned_event_write(spark, table_path(data_dir, "usage_events"),
                                         _folder(spark, "events_by_date", data_dir))
 
 
 def compact_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the feed as fewer, larger Zstandard files in a versioned table."""
     return jobs.compact_events(spark, table_path(data_dir, "usage_events"),
                                _folder(spark, "compacted_events", data_dir))
 
 
 def events_by_location_device_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each received day into stored location-device counts, each day once."""
     return jobs.merge_daily_counts(spark, table_path(data_dir, "usage_events"),
                                    _folder(spark, "daily_merged_counts", data_dir))
 
@@ -322,18 +352,21 @@ def _stream_paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, st
 
 
 def events_by_location_device_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location-device counts kept current from the feed's files as a stream."""
     source, sink, checkpoint = _stream_paths(spark, "live_location_device", data_dir)
     live.live_location_device_counts(spark, source, sink, checkpoint, file_glob=_FEED_FILE)
     return live.latest_by_key(spark, sink, ["location_id", "device_os"], ["total_events"])
 
 
 def first_week_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-week flags kept current from the feed's files as a stream."""
     source, sink, checkpoint = _stream_paths(spark, "live_first_week", data_dir)
     live.live_first_week_activity(spark, source, sink, checkpoint, file_glob=_FEED_FILE)
     return live.latest_by_key(spark, sink, ["company_id"], ["timesheets_active_first_week"])
 
 
 def top_locations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 busiest locations kept current from the feed's files as a stream."""
     source, sink, checkpoint = _stream_paths(spark, "live_top_locations", data_dir)
     live.live_top_locations(spark, source, sink, checkpoint, TOP_N, file_glob=_FEED_FILE)
     return live.latest_snapshot(spark, sink).select("location_id", "total_count")
