@@ -93,3 +93,15 @@ def test_footer_types_match_spark(spark, mid_dir, tmp_path):
                                     "LOCATION_ID is StringType, expected IntegerType; "
                                     "USER_ID is LongType, expected IntegerType; "
                                     "CREATED_AT is StringType, expected TimestampType; received_at missing")
+
+
+def test_update_outputs_take_snapshots(spark, feed, tmp_path):
+    source = str(tmp_path / "arrivals")
+    sink, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _land(feed, source, 7)
+    live.live_location_device_counts(spark, source, sink, ckpt, max_files_per_trigger=1,
+                                     snapshot_every=3)
+    markers = sorted(r[0] for r in spark.read.parquet(f"{sink}/_snapshots").collect())
+    assert markers == [3, 6]
+    current = live.latest_by_key(spark, sink, ["location_id", "device_os"], ["total_events"])
+    assert spark_rows(current) == spark_rows(rep.events_by_location_device(feed))

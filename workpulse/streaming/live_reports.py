@@ -10,7 +10,9 @@ Outputs are written per micro-batch, partitioned by the batch id with dynamic
 partition overwrite, so a replayed batch replaces its own output:
 
 * update-mode reports write the keys that changed in the batch; the current
-  table is, per key, the row of the latest batch;
+  table is, per key, the row of the latest batch. Every ``snapshot_every``
+  batches the batch writes the whole current table instead and records a
+  snapshot marker, so readers only read from the latest snapshot on;
 * the busiest-locations report runs in complete mode, where Spark ranks the
   full state after each batch, and writes that batch's top n.
 """
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +51,54 @@ def read_event_stream(spark: SparkSession, source_path: str,
     return reader.parquet(source_path)
 
 
-def _write_versioned(sink_path: str):
+SNAPSHOT_EVERY = 50
+
+
+def _snapshot_log(sink_path: str) -> str:
+    return f"{sink_path.rstrip('/')}/_snapshots"
+
+
+def _latest_snapshot_batch(spark: SparkSession, sink_path: str) -> int:
+    try:
+        row = spark.read.parquet(_snapshot_log(sink_path)).agg(F.max(BATCH_COLUMN)).first()
+    except AnalysisException:
+        return 0
+    return int(row[0]) if row and row[0] is not None else 0
+
+
+def _read_from_snapshot(spark: SparkSession, sink_path: str, before: int | None = None) -> DataFrame:
+    written = spark.read.parquet(sink_path)
+    written = written.where(F.col(BATCH_COLUMN) >= F.lit(_latest_snapshot_batch(spark, sink_path)))
+    if before is not None:
+        written = written.where(F.col(BATCH_COLUMN) < F.lit(before))
+    return written
+
+
+def _latest(written: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    latest = F.max_by(F.struct(*values), BATCH_COLUMN)
+    return written.groupBy(*keys).agg(latest.alias("_v")).select(
+        *keys, *[F.col(f"_v.{v}").alias(v) for v in values]
+    )
+
+
+def _write_versioned(sink_path: str, keys: Sequence[str] = (), values: Sequence[str] = (),
+                     snapshot_every: int | None = None):
     def write_batch(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        snapshot = bool(snapshot_every) and batch_id > 0 and batch_id % snapshot_every == 0
+        if snapshot:
+            try:
+                earlier = _read_from_snapshot(spark, sink_path, before=batch_id)
+            except AnalysisException:
+                snapshot = False
+            else:
+                # Current rows before this batch, overridden by this batch's rows.
+                rows = _latest(
+                    earlier.unionByName(
+                        rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+                    ),
+                    keys, values,
+                )
         (
             rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
@@ -57,14 +106,19 @@ def _write_versioned(sink_path: str):
             .partitionBy(BATCH_COLUMN)
             .parquet(sink_path)
         )
+        if snapshot:
+            spark.createDataFrame([(batch_id,)], f"{BATCH_COLUMN} bigint").write.mode(
+                "append"
+            ).parquet(_snapshot_log(sink_path))
     return write_batch
 
 
 def _run(frame: DataFrame, mode: str, sink_path: str, checkpoint_path: str,
-         available_now: bool):
+         available_now: bool, keys: Sequence[str] = (), values: Sequence[str] = (),
+         snapshot_every: int | None = None):
     writer = (
         frame.writeStream.outputMode(mode)
-        .foreachBatch(_write_versioned(sink_path))
+        .foreachBatch(_write_versioned(sink_path, keys, values, snapshot_every))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -77,21 +131,23 @@ def _run(frame: DataFrame, mode: str, sink_path: str, checkpoint_path: str,
 def live_location_device_counts(spark: SparkSession, source_path: str, sink_path: str,
                                 checkpoint_path: str, available_now: bool = True,
                                 max_files_per_trigger: int | None = None,
-                                file_glob: str | None = None):
+                                file_glob: str | None = None,
+                                snapshot_every: int = SNAPSHOT_EVERY):
     """Keep per-(location, device) event counts current; NULL is an ordinary key."""
     events = read_event_stream(spark, source_path, max_files_per_trigger, file_glob)
     return _run(events_by_location_device(events), "update", sink_path, checkpoint_path,
-                available_now)
+                available_now, ["location_id", "device_os"], ["total_events"], snapshot_every)
 
 
 def live_first_week_activity(spark: SparkSession, source_path: str, sink_path: str,
                              checkpoint_path: str, available_now: bool = True,
                              max_files_per_trigger: int | None = None,
-                             file_glob: str | None = None):
+                             file_glob: str | None = None,
+                             snapshot_every: int = SNAPSHOT_EVERY):
     """Keep each company's first-week timesheet flag current; it never turns back."""
     events = read_event_stream(spark, source_path, max_files_per_trigger, file_glob)
     return _run(first_week_activity(events), "update", sink_path, checkpoint_path,
-                available_now)
+                available_now, ["company_id"], ["timesheets_active_first_week"], snapshot_every)
 
 
 def live_top_locations(spark: SparkSession, source_path: str, sink_path: str,
@@ -113,12 +169,9 @@ def live_top_locations(spark: SparkSession, source_path: str, sink_path: str,
 
 def latest_by_key(spark: SparkSession, sink_path: str, keys: Sequence[str],
                   values: Sequence[str]) -> DataFrame:
-    """Current rows of an update-mode output: per key, the values of its latest batch."""
-    written = spark.read.parquet(sink_path)
-    latest = F.max_by(F.struct(*values), BATCH_COLUMN)
-    return written.groupBy(*keys).agg(latest.alias("_v")).select(
-        *keys, *[F.col(f"_v.{v}").alias(v) for v in values]
-    )
+    """Current rows of an update-mode output: per key, the values of its latest batch,
+    reading only from the latest snapshot on."""
+    return _latest(_read_from_snapshot(spark, sink_path), keys, values)
 
 
 def latest_snapshot(spark: SparkSession, sink_path: str) -> DataFrame:
