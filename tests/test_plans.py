@@ -77,7 +77,9 @@ def test_decreasing_rule_has_no_unpartitioned_window_over_rows(events):
     # The only window runs over one summary row per partition: in the printed
     # tree (top-down) it sits above MapInPandas, which sits above the range exchange.
     tree = text.split("\n\n")[0]
-    assert tree.index("Window") < tree.index("MapInPandas") < tree.index("Exchange (3)")
+    below = tree[tree.index("MapInPandas"):]
+    assert tree.index("Window") < tree.index("MapInPandas")
+    assert "Exchange" in below and "Sort" in below
 
 
 def test_uniqueness_rules_share_one_scan_and_one_shuffle(events):
