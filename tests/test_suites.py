@@ -45,9 +45,10 @@ def test_stock_suites_fail_on_spoiled_reports(spark, mid_dir):
     spoiled = top.unionByName(top.limit(1)).unionByName(
         top.sparkSession.createDataFrame([(None, 10**9)], "location_id int, total_count bigint")
     )
+    stored = rep.with_rank_position(spoiled.coalesce(1))
     failed = {r["rule_no"] for r in
-              R.failed_rules(R.evaluate_rules(spoiled, "top_locations", S.top_locations_suite(20))).collect()}
-    assert failed == {4, 5, 6}
+              R.failed_rules(R.evaluate_rules(stored, "top_locations", S.top_locations_suite(20))).collect()}
+    assert failed == {4, 5, 6, 7}
     # Counts as int instead of bigint, and a zero count.
     counts = rep.events_by_location_device(events)
     bad = counts.withColumn("total_events", F.when(F.col("location_id") == F.lit(-1), 0)
@@ -97,3 +98,18 @@ def test_saved_suites_round_trip(spark, mid_dir, tmp_path):
         assert [tuple(r) for r in R.evaluate_rules(target, name, stock[name]).orderBy("rule_no").collect()] == \
             [tuple(r) for r in R.evaluate_rules(target, name, loaded[name]).orderBy("rule_no").collect()]
     assert [r.row_count for r in loaded["top_locations"] if r.kind == R.ROW_COUNT] == [25]
+
+
+def test_top_locations_suite_catches_a_report_stored_out_of_order(spark, mid_dir, tmp_path):
+    events = spark.read.parquet(f"{mid_dir}/usage_events.parquet")
+    ranked = rep.top_locations(events, 20)
+    good = R.evaluate_rules(rep.with_rank_position(ranked), "t", S.top_locations_suite(20))
+    assert all(r["success"] for r in good.collect())
+    # The same rows stored smallest first: only the order rule fails.
+    path = str(tmp_path / "reversed")
+    ranked.orderBy(F.col("total_count").asc(), F.col("location_id").desc()).coalesce(1) \
+        .write.parquet(path)
+    stored = rep.with_rank_position(spark.read.parquet(path))
+    failed = [r["rule_no"] for r in
+              R.failed_rules(R.evaluate_rules(stored, "t", S.top_locations_suite(20))).collect()]
+    assert failed == [7]

@@ -47,6 +47,21 @@ def rank_and_cut(counts: DataFrame, key: str, value: str, n: int) -> DataFrame:
     return counts.orderBy(F.col(value).desc(), F.col(key).asc()).limit(n)
 
 
+# Column holding a ranked report's row positions, for order checks.
+RANK_COLUMN = "_rank"
+
+
+def with_rank_position(report: DataFrame) -> DataFrame:
+    """Add each row's position in the report as stored, as ``_rank`` (0, 1, ...).
+
+    Meant for a ranked report that is one partition in rank order: the output
+    of ``rank_and_cut`` or a report written as one file. An order rule along
+    ``_rank`` then checks the order the report actually has, which catches a
+    report written out of order.
+    """
+    return report.withColumn(RANK_COLUMN, F.monotonically_increasing_id())
+
+
 def top_locations(events: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` locations with the most events: ``location_id int, total_count bigint``.
 

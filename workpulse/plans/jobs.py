@@ -23,6 +23,7 @@ from workpulse.operators.reports import (
     events_by_location_device,
     first_week_activity,
     top_locations_from_counts,
+    with_rank_position,
 )
 from workpulse.operators.rules import evaluate_rules
 from workpulse.plans import suites as S
@@ -66,8 +67,9 @@ def write_reports(events: DataFrame, out_dir: str, n: int = 20) -> dict[str, int
         events_by_location_device(events), f"{out}/events_by_location_device"
     )
     counts = spark.read.parquet(f"{out}/events_by_location_device")
+    # n rows in rank order, kept as one file so readers see the rank order.
     written["top_locations"] = write_counted(
-        top_locations_from_counts(counts, n), f"{out}/top_locations"
+        top_locations_from_counts(counts, n).coalesce(1), f"{out}/top_locations"
     )
     written["first_week_activity"] = write_counted(
         first_week_activity(events), f"{out}/first_week_activity"
@@ -105,7 +107,7 @@ def validated_report_job(spark: SparkSession, events_path: str, out_dir: str, n:
         save_suites(spark, suite_store, suites)
     targets = {
         "input": spark.table(view),
-        "top_locations": spark.read.parquet(f"{out}/top_locations"),
+        "top_locations": with_rank_position(spark.read.parquet(f"{out}/top_locations")),
         "first_week_activity": spark.read.parquet(f"{out}/first_week_activity"),
         "events_by_location_device": spark.read.parquet(f"{out}/events_by_location_device"),
     }

@@ -12,6 +12,7 @@ import json
 from collections.abc import Sequence
 
 from workpulse.operators import rules as R
+from workpulse.operators.reports import RANK_COLUMN
 from workpulse.schema import INPUT_COLUMN_TYPES
 
 # Stored expectation types and the rule kind each one means.
@@ -27,8 +28,9 @@ EXPECTATION_KINDS: dict[str, str] = {
 }
 _EXPECTATION_TYPES = {kind: name for name, kind in EXPECTATION_KINDS.items()}
 
-# Rank order of the busiest-locations report: largest count first, then smaller id.
-TOP_LOCATIONS_ORDER: tuple[tuple[str, bool], ...] = (("TOTAL_COUNT", False), ("LOCATION_ID", True))
+# Row order of the busiest-locations report as stored: its rank positions,
+# recorded by ``with_rank_position``.
+TOP_LOCATIONS_ORDER: tuple[tuple[str, bool], ...] = ((RANK_COLUMN, True),)
 
 
 def input_suite() -> list[R.Rule]:
@@ -37,7 +39,11 @@ def input_suite() -> list[R.Rule]:
 
 
 def top_locations_suite(n: int = 20) -> list[R.Rule]:
-    """Shape, size, uniqueness and order of the busiest-locations report."""
+    """Shape, size, uniqueness and order of the busiest-locations report.
+
+    The order rule walks the report's rank positions, so evaluate it on
+    ``with_rank_position(report)``.
+    """
     return [
         R.column_exists("LOCATION_ID"),
         R.column_exists("TOTAL_COUNT"),

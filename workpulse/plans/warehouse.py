@@ -235,7 +235,7 @@ def suite_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suite_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest-locations suite on that report: shape, size, uniqueness, order."""
-    report = rep.top_locations(_events(spark, data_dir), TOP_N)
+    report = rep.with_rank_position(rep.top_locations(_events(spark, data_dir), TOP_N))
     return R.evaluate_rules(report, "top_locations", S.top_locations_suite(TOP_N))
 
 
@@ -296,8 +296,8 @@ def validate_stored_result_suites(spark: SparkSession, data_dir: str) -> DataFra
     """The current stored report suites applied to freshly computed reports."""
     events = _events(spark, data_dir)
     suites = stored_rules(_suites(spark, data_dir), ["top_locations", "events_by_location_device"])
-    top = R.evaluate_rules(rep.top_locations(events, TOP_N), "top_locations",
-                           suites["top_locations"], S.TOP_LOCATIONS_ORDER)
+    top = R.evaluate_rules(rep.with_rank_position(rep.top_locations(events, TOP_N)),
+                           "top_locations", suites["top_locations"], S.TOP_LOCATIONS_ORDER)
     pairs = R.evaluate_rules(rep.events_by_location_device(events), "events_by_location_device",
                              suites["events_by_location_device"])
     return functools.reduce(lambda a, b: a.unionByName(b), [top, pairs])
