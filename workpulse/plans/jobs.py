@@ -158,14 +158,17 @@ def validation_gate_job(spark: SparkSession, feeds: Mapping[str, str], out_dir:
     return spark.createDataFrame(rows, _GATE_SCHEMA)
 
 
-def partitioned_event_write(spark: SparkSession, events_path: str, out_path: str,
+def partitioned_event_write(spark: SparkSession, events_path: str, table_path: str,
                             max_records_per_file: int | None = None) -> DataFrame:
     """Write the feed partitioned by ``event_date`` (UTC date of ``created_at``).
 
-    Rows are range-partitioned by (event_date, received_at) before writing, so
-    each task writes one or two dates and a busy date is split across tasks by
-    sampled bounds; a NULL time lands in the NULL partition. Returns one row per
-    written partition with its row count, read back from the written table.
+    Each run writes the next version of the versioned table at ``table_path``,
+    so readers keep the previous complete copy until the new one is committed
+    and a rerun replaces the table rather than adding to it. Rows are
+    range-partitioned by (event_date, received_at) before writing, so each task
+    writes one or two dates and a busy date is split across tasks by sampled
+    bounds; a NULL time lands in the NULL partition. Returns one row per written
+    partition with its row count, read back from the committed version.
     """
     events = read_events(spark, events_path)
     # The input row id makes every range key distinct, so even one instant
@@ -173,17 +176,10 @@ def partitioned_event_write(spark: SparkSession, events_path: str, out_path: str
     dated = events.withColumn("event_date", utc_date("created_at")).withColumn(
         "_row_id", F.monotonically_increasing_id()
     )
-    writer = (
-        dated.repartitionByRange("event_date", "received_at", "_row_id")
-        .drop("_row_id")
-        .write.mode("overwrite")
-        .partitionBy("event_date")
-    )
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(out_path)
-    written = spark.read.parquet(out_path)
-    return written.groupBy("event_date").agg(F.count(F.lit(1)).alias("row_count"))
+    laid_out = dated.repartitionByRange("event_date", "received_at", "_row_id").drop("_row_id")
+    table = VersionedTable(spark, table_path)
+    table.commit(laid_out, max_records_per_file=max_records_per_file, partition_by=["event_date"])
+    return table.read().groupBy("event_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 # Zstandard Parquet is typically a little smaller than the Snappy input.

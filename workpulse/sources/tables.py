@@ -65,10 +65,13 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(version))
 
     def commit(self, df: DataFrame, batch_dates: list[dt.date] | None = None,
-               compression: str | None = None, max_records_per_file: int | None = None) -> int:
+               compression: str | None = None, max_records_per_file: int | None = None,
+               partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version, then record it in the commit log."""
         version = self.current_version() + 1
         writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         if compression:
             writer = writer.option("compression", compression)
         if max_records_per_file:
