@@ -12,7 +12,6 @@ from __future__ import annotations
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from workpulse.functions.values import parse_int_text
 from workpulse.operators import feed_health as health
