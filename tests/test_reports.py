@@ -145,3 +145,10 @@ def test_command_line_lists_every_job():
     assert {"top_locations", "report_job", "validate_suite", "check_decreasing",
             "legacy_conform_job", "events_by_location_device_stream"} <= names
     assert not any(n.startswith("_") for n in names)
+
+
+def test_feed_health_reports_match_duckdb_on_odd_rows(spark, odd_dir, duck_odd):
+    from workpulse.operators import feed_health as health
+
+    assert_same(W.late_arrivals_by_day(spark, odd_dir), duck_odd, health.LATE_ARRIVALS_BY_DAY_SQL)
+    assert_same(W.duplicate_events_by_day(spark, odd_dir), duck_odd, health.DUPLICATE_EVENTS_BY_DAY_SQL)

@@ -67,6 +67,8 @@ SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS received_date,
        CAST(sum(copies) AS BIGINT) AS rows,
        count(*) AS distinct_rows,
        CAST(sum(copies) AS BIGINT) - count(*) AS repeated_rows
-FROM (SELECT received_at, count(*) AS copies FROM usage_events GROUP BY ALL)
+FROM (SELECT received_at, count(*) AS copies FROM usage_events
+      GROUP BY company_id, location_id, user_id, created_at, product_area, event_action,
+               device_os, received_at)
 GROUP BY received_date
 """
