@@ -152,3 +152,10 @@ def test_feed_health_reports_match_duckdb_on_odd_rows(spark, odd_dir, duck_odd):
 
     assert_same(W.late_arrivals_by_day(spark, odd_dir), duck_odd, health.LATE_ARRIVALS_BY_DAY_SQL)
     assert_same(W.duplicate_events_by_day(spark, odd_dir), duck_odd, health.DUPLICATE_EVENTS_BY_DAY_SQL)
+
+
+def test_large_cut_uses_distributed_positions(spark, mid_dir, monkeypatch):
+    events = spark.read.parquet(f"{mid_dir}/usage_events.parquet")
+    expected = spark_rows(rep.top_locations(events, 300))
+    monkeypatch.setattr(rep, "TOP_N_IN_ONE_TASK", 10)
+    assert spark_rows(rep.top_locations(events, 300)) == expected
