@@ -209,17 +209,25 @@ def compact_events(spark: SparkSession, source_path: str, table_path: str,
 
 def merge_daily_counts(spark: SparkSession, events_path: str, store_path: str,
                        days_per_commit: int | None = None,
-                       max_commits: int | None = None) -> DataFrame:
+                       max_commits: int | None = None,
+                       received_since: dt.date | None = None) -> DataFrame:
     """Merge each UTC day of received events into stored (location, device) counts.
 
     A batch is the rows received on one UTC date. Pending dates are merged in
     date order, ``days_per_commit`` at a time (all pending when None); each
     commit writes the new counts and the dates it covers in one step, so no date
     is ever counted twice and a stopped job resumes with the first unmerged date.
-    ``max_commits`` bounds the work of one run. Returns the stored counts.
+    ``max_commits`` bounds the work of one run. ``received_since`` limits the
+    search for pending days to arrivals from that UTC date on; the bound reaches
+    the Parquet scan, so row groups of older arrivals are skipped. Returns the
+    stored counts.
     """
     table = VersionedTable(spark, store_path)
-    events = read_events(spark, events_path).select(
+    feed = read_events(spark, events_path)
+    if received_since is not None:
+        since = (received_since - _EPOCH_DATE).days * MICROS_PER_DAY
+        feed = feed.where(F.col("received_at") >= F.timestamp_micros(F.lit(since)))
+    events = feed.select(
         "location_id", "device_os", "received_at", utc_date("received_at").alias("batch_date")
     )
     # Calendar days are few (one row per day), so the schedule is planned on the driver.
