@@ -45,7 +45,6 @@ def utc_month_start(ts: Column | str) -> Column:
 # blank, optional fraction, then 'Z', a +HH:MM / -HH:MM offset, or nothing (UTC).
 _ISO_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 _EPOCH_MILLIS_TEXT = r"^\d{1,15}$"
-_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
 def parse_utc_text(text: Column | str) -> Column:
@@ -55,19 +54,18 @@ def parse_utc_text(text: Column | str) -> Column:
     as UTC), a blank instead of 'T', and epoch milliseconds written as digits.
     The zone is always explicit before parsing, so the session time zone plays
     no part. Text such as 'N/A', 'yesterday' or '0000-00-00 00:00:00' gives NULL.
+
+    The ISO pattern runs once: a match is rewritten to ``dateTtime.fraction|zone``
+    (so a rewritten text always differs from the input), and the mark is then
+    turned into an explicit offset. The rewrite sits in the first condition, so
+    Spark evaluates it once per row for both the test and the value.
     """
     t = _col(text)
-    zone = F.regexp_extract(t, _ISO_TEXT, 4)
-    canonical = F.concat(
-        F.regexp_extract(t, _ISO_TEXT, 1),
-        F.lit("T"),
-        F.regexp_extract(t, _ISO_TEXT, 2),
-        F.regexp_extract(t, _ISO_TEXT, 3),
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
-    )
-    from_iso = F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
-    from_millis = F.timestamp_millis(t.try_cast("long"))
+    marked = F.regexp_replace(t, _ISO_TEXT, "$1T$2$3|$4")
+    canonical = F.translate(F.regexp_replace(marked, r"\|Z?$", "+00:00"), "|", "")
+    # Only text the pattern validated reaches the cast, always with an explicit
+    # zone, so Spark's own ISO parser gives the instant; impossible dates are NULL.
     return (
-        F.when(t.rlike(_EPOCH_MILLIS_TEXT), from_millis)
-        .when(t.rlike(_ISO_TEXT), from_iso)
+        F.when(marked != t, canonical.try_cast("timestamp"))
+        .when(t.rlike(_EPOCH_MILLIS_TEXT), F.timestamp_millis(t.try_cast("long")))
     )

@@ -33,5 +33,5 @@ def parse_int_text(text: Column | str) -> Column:
     fractions and numbers outside the int range, gives NULL and never an error.
     """
     trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    digits = F.regexp_extract(trimmed, _WHOLE_NUMBER_TEXT, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    # No match extracts '', which try_cast also turns into NULL.
+    return F.regexp_extract(trimmed, _WHOLE_NUMBER_TEXT, 1).try_cast("int")
