@@ -159,3 +159,25 @@ def test_large_cut_uses_distributed_positions(spark, mid_dir, monkeypatch):
     expected = spark_rows(rep.top_locations(events, 300))
     monkeypatch.setattr(rep, "TOP_N_IN_ONE_TASK", 10)
     assert spark_rows(rep.top_locations(events, 300)) == expected
+
+
+@pytest.mark.parametrize("name", ["first_week_activity", "first_week_activity_by_month", "derived_table",
+                                  "compare_and", "late_arrivals_by_day", "history_first_week_activity"])
+def test_date_dependent_jobs_ignore_the_session_time_zone(spark, mid_dir, duck_mid, name):
+    from workpulse.operators import feed_health as health
+    from workpulse.operators import relational as rel
+
+    sql = {
+        "first_week_activity": rep.FIRST_WEEK_ACTIVITY_SQL,
+        "first_week_activity_by_month": rep.FIRST_WEEK_ACTIVITY_BY_MONTH_SQL,
+        "derived_table": rel.DERIVED_TABLE_SQL,
+        "compare_and": rel.COMPARE_AND_SQL,
+        "late_arrivals_by_day": health.LATE_ARRIVALS_BY_DAY_SQL,
+        "history_first_week_activity": W.HISTORY_FIRST_WEEK_ACTIVITY_SQL,
+    }[name]
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        result = getattr(W, name)(spark, mid_dir)
+        assert_same(result, duck_mid, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
