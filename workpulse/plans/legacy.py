@@ -37,7 +37,7 @@ def _tag(legacy: DataFrame) -> DataFrame:
         .when(F.col("USER_ID").isNotNull() & user.isNull(),
               F.lit("USER_ID outside the int range"))
     )
-    return legacy.select(
+    tagged = legacy.select(
         *[F.col(c) for c in LEGACY_COLUMNS],
         company.alias("_company_id"),
         parse_int_text("LOCATION_ID").alias("_location_id"),
@@ -45,6 +45,10 @@ def _tag(legacy: DataFrame) -> DataFrame:
         created.alias("_created_at"),
         reason.alias("_reason"),
     )
+    # Catalyst would push the filter on _reason below this projection and parse
+    # every time twice (once to filter, once to project). A filter on generated
+    # columns cannot move below a Generate, so the parse runs once per row.
+    return tagged.select(F.inline(F.array(F.struct(*tagged.columns))))
 
 
 def conform_legacy(legacy: DataFrame) -> DataFrame:
