@@ -1,9 +1,11 @@
 """Jobs that read the event feed and write tables.
 
 Every job writes with Spark's commit protocol, so a lost executor only reruns
-its tasks; jobs that replace a table overwrite it, and jobs that must never
-count an input twice (the daily merge, compaction) commit versions through
-``VersionedTable`` so a rerun after a crash continues where the last commit ended.
+its tasks. The small report tables are replaced by overwriting them. Jobs whose
+readers must never see a half-written copy (the date-partitioned write,
+compaction) and the job that must never count an input twice (the daily merge)
+commit versions through ``VersionedTable``, so readers keep the last complete
+version and a rerun after a crash continues where the last commit ended.
 """
 
 from __future__ import annotations
@@ -83,7 +85,7 @@ def report_job(spark: SparkSession, events_path: str, out_dir: str, n: int = 20,
 
     Returns one row per written table: ``report, row_count``.
     """
-    events = register_view(read_events(spark, events_path), view)
+    register_view(read_events(spark, events_path), view)
     written = write_reports(spark.table(view), out_dir, n)
     return spark.createDataFrame([(k, written[k]) for k in REPORTS], _SUMMARY_SCHEMA)
 
