@@ -133,3 +133,13 @@ def test_day_text_in_other_zones(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ["7", "1", "1", None]
+
+
+def test_large_top_k_uses_distributed_positions(spark, mid_dir, monkeypatch):
+    from workpulse.operators import relational as relational_ops
+    from tests.support import spark_rows
+
+    events = spark.read.parquet(f"{mid_dir}/usage_events.parquet")
+    expected = spark_rows(rel.top_k(events, 500))
+    monkeypatch.setattr(relational_ops, "TOP_N_IN_ONE_TASK", 10)
+    assert spark_rows(relational_ops.top_k(events, 500)) == expected

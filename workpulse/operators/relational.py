@@ -18,6 +18,7 @@ from workpulse.functions.values import is_one_of, label_if, parse_int_text
 from workpulse.operators.ranking import with_position
 from workpulse.operators.reports import (
     TIMESHEET_AREAS,
+    TOP_N_IN_ONE_TASK,
     check_row_limit,
     events_by_location_device,
     first_week_timesheet_use,
@@ -94,12 +95,16 @@ def sort_desc(counts: DataFrame, value: str = "total_events",
 
 def top_k(events: DataFrame, k: int = 50, by: str = "received_at") -> DataFrame:
     """The first ``k`` rows by ``by`` descending, ties by the other columns in table
-    order, ascending with NULL last. Planned as a per-partition top-k and one merge."""
+    order, ascending with NULL last. Planned as a per-partition top-k and one merge;
+    a k beyond ``TOP_N_IN_ONE_TASK`` is cut from distributed row positions."""
     check_row_limit(k)
     order: list[Column] = [F.col(by).desc()] + [
         F.col(c).asc_nulls_last() for c in events.columns if c != by
     ]
-    return events.orderBy(*order).limit(k)
+    if k <= TOP_N_IN_ONE_TASK:
+        return events.orderBy(*order).limit(k)
+    ranked = with_position(events, order, "_position")
+    return ranked.where(F.col("_position") <= F.lit(k)).drop("_position")
 
 
 def label_phones(events: DataFrame, column: str = "device_os",
