@@ -105,3 +105,13 @@ def test_update_outputs_take_snapshots(spark, feed, tmp_path):
     assert markers == [3, 6]
     current = live.latest_by_key(spark, sink, ["location_id", "device_os"], ["total_events"])
     assert spark_rows(current) == spark_rows(rep.events_by_location_device(feed))
+
+
+def test_ingest_accepts_upper_case_columns(spark, feed, tmp_path):
+    incoming, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    upper = feed.limit(50).select(*[F.col(c).alias(c.upper()) for c in feed.columns])
+    upper.coalesce(1).write.parquet(f"{incoming}/a")
+    feed.limit(30).coalesce(1).write.parquet(f"{incoming}/b")
+    ingest.ingest_event_files(spark, incoming, sink, ckpt)
+    got = ingest.read_ingested(spark, sink)
+    assert got.columns == feed.columns and got.count() == 80

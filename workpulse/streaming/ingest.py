@@ -159,7 +159,8 @@ def _batch_writer(spark: SparkSession, sink_path: str, rejects_path: str):
             else:
                 accepted.append(path)
         if accepted:
-            rows = spark.read.parquet(*accepted).select(*EVENT_COLUMNS)
+            # Names match without regard to case; the sink always uses the feed's spelling.
+            rows = spark.read.parquet(*accepted).select(*[F.col(c).alias(c) for c in EVENT_COLUMNS])
             (
                 rows.withColumn("ingest_batch", F.lit(batch_id).cast("bigint"))
                 .write.mode("overwrite")
