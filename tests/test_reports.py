@@ -181,3 +181,26 @@ def test_date_dependent_jobs_ignore_the_session_time_zone(spark, mid_dir, duck_m
         assert_same(result, duck_mid, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_product_area_spellings_match_duckdb(spark, mid_dir, duck_mid, odd_dir, duck_odd):
+    from workpulse.operators import feed_health as health
+
+    assert_same(W.product_area_spellings(spark, mid_dir), duck_mid, health.PRODUCT_AREA_SPELLINGS_SQL)
+    assert_same(W.product_area_spellings(spark, odd_dir), duck_odd, health.PRODUCT_AREA_SPELLINGS_SQL)
+
+
+def test_product_area_spellings_group_variants(spark):
+    from workpulse.operators import feed_health as health
+
+    # Made-up spellings: composed and decomposed accents, a no-break space,
+    # case and blank variants, an empty area and a NULL one.
+    areas = ["Planificación", "Planificación", "Planificación", "Time Clock",
+             "Time Clock", "time  clock", " Timesheets", "Timesheets", "Timesheets", "", None]
+    df = spark.createDataFrame([(a,) for a in areas], "product_area string")
+    rows = {r["product_area"]: (r["area"], r["events"], r["area_events"], r["spellings"])
+            for r in health.product_area_spellings(df).collect()}
+    assert rows["Planificación"] == ("Planificación", 1, 3, 2)
+    assert rows["time  clock"] == ("Time Clock", 1, 3, 3)
+    assert rows[" Timesheets"] == ("Timesheets", 1, 3, 2)
+    assert rows[""] == ("", 1, 1, 1) and rows[None] == (None, 1, 1, 1)

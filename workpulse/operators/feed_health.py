@@ -1,14 +1,16 @@
-"""Health of the event feed per day of arrival: late events and double deliveries.
+"""Health of the event feed: late events, double deliveries and area spellings.
 
 Devices send events late (hours to weeks), some report clocks far in the past
-or future, and the collector sometimes stores an event twice. These reports
-size each effect per UTC date of ``received_at``, so a team knows how much a
-day's reports still move after the day closes and how often deliveries repeat.
+or future, and the collector sometimes stores an event twice. Two reports size
+each effect per UTC date of ``received_at``, so a team knows how much a day's
+reports still move after the day closes and how often deliveries repeat. A
+third shows how clients spell each product area, since the timesheet reports
+accept only exact spellings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workpulse.functions.dates import utc_date
@@ -52,6 +54,36 @@ def duplicate_events_by_day(events: DataFrame) -> DataFrame:
     )
 
 
+# Runs of blanks, no-break spaces included, count as one blank in an area name.
+_BLANKS = r"[\s\u00A0]+"
+# Case-insensitive Unicode collation; composed and decomposed accents compare equal.
+AREA_COLLATION = "UNICODE_CI"
+
+
+def product_area_spellings(events: DataFrame) -> DataFrame:
+    """Each raw product-area spelling with its area's most used spelling.
+
+    Spellings belong to one area when they are equal after collapsing blanks
+    and trimming, ignoring case, with composed and decomposed accents alike.
+    Columns: ``area`` (the area's most used spelling, ties to the smaller),
+    ``product_area`` (a raw spelling), ``events``, ``area_events`` (all events
+    of the area) and ``spellings`` (raw spellings of the area). NULL is its own
+    area. The window runs over the per-spelling counts, one row per distinct
+    spelling, never over events.
+    """
+    per_spelling = events.groupBy("product_area").agg(F.count(F.lit(1)).alias("events"))
+    cleaned = F.trim(F.regexp_replace("product_area", _BLANKS, " "))
+    area = Window.partitionBy(F.collate(cleaned, AREA_COLLATION))
+    ranked = area.orderBy(F.col("events").desc(), F.col("product_area").asc())
+    return per_spelling.select(
+        F.first("product_area").over(ranked).alias("area"),
+        "product_area",
+        "events",
+        F.sum("events").over(area).alias("area_events"),
+        F.count(F.lit(1)).over(area).alias("spellings"),
+    )
+
+
 # DuckDB statements over the stored feed that state what each report returns.
 LATE_ARRIVALS_BY_DAY_SQL = """
 SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS received_date,
@@ -72,3 +104,19 @@ FROM (SELECT received_at, count(*) AS copies FROM usage_events
                device_os, received_at)
 GROUP BY received_date
 """
+
+PRODUCT_AREA_SPELLINGS_SQL = r"""
+WITH per_spelling AS (
+  SELECT product_area, count(*) AS events FROM usage_events GROUP BY product_area
+), keyed AS (
+  SELECT *, lower(nfc_normalize(trim(regexp_replace(product_area, '[\s\x{00A0}]+', ' ', 'g'))))
+              AS area_key
+  FROM per_spelling
+)
+SELECT first(product_area ORDER BY events DESC, product_area ASC)
+           OVER (PARTITION BY area_key) AS area,
+       product_area, events,
+       sum(events) OVER (PARTITION BY area_key) AS area_events,
+       count(*) OVER (PARTITION BY area_key) AS spellings
+FROM keyed
+"""

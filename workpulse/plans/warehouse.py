@@ -190,6 +190,11 @@ def duplicate_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.duplicate_events_by_day(_events(spark, data_dir))
 
 
+def product_area_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How clients spell each product area, with events per spelling."""
+    return health.product_area_spellings(_events(spark, data_dir))
+
+
 # Legacy export and history
 
 def legacy_conform_job(spark: SparkSession, data_dir: str) -> DataFrame:
