@@ -204,3 +204,13 @@ def test_product_area_spellings_group_variants(spark):
     assert rows["time  clock"] == ("Time Clock", 1, 3, 3)
     assert rows[" Timesheets"] == ("Timesheets", 1, 3, 2)
     assert rows[""] == ("", 1, 1, 1) and rows[None] == (None, 1, 1, 1)
+
+
+def test_foreign_location_events(spark, mid_dir, duck_mid, edge):
+    from workpulse.operators import feed_health as health
+
+    assert_same(W.foreign_location_events(spark, mid_dir), duck_mid, health.FOREIGN_LOCATION_EVENTS_SQL)
+    # Location 10 holds two events of company 1 and one of company 2; location 30
+    # is tied between companies 4 and 5, so the smaller id owns it.
+    rows = sorted(tuple(r) for r in health.foreign_location_events(edge).collect())
+    assert rows == [(10, 1, 2, 1, 3), (30, 4, 5, 1, 2)]

@@ -54,6 +54,33 @@ def duplicate_events_by_day(events: DataFrame) -> DataFrame:
     )
 
 
+def foreign_location_events(events: DataFrame) -> DataFrame:
+    """Events whose location belongs to another account.
+
+    A location's owner is the account with the most events there (ties to the
+    smaller id); events with a NULL location or account take no part. One row
+    per location and foreign account: ``location_id, owner_company_id,
+    company_id, events, location_events``. Everything comes from the per
+    (location, account) counts, so the rows of a busy location are reduced
+    map-side and never joined back.
+    """
+    pairs = (
+        events.where(F.col("location_id").isNotNull() & F.col("company_id").isNotNull())
+        .groupBy("location_id", "company_id")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    location = Window.partitionBy("location_id")
+    ranked = location.orderBy(F.col("events").desc(), F.col("company_id").asc())
+    owned = pairs.select(
+        "location_id",
+        F.first("company_id").over(ranked).alias("owner_company_id"),
+        "company_id",
+        "events",
+        F.sum("events").over(location).alias("location_events"),
+    )
+    return owned.where(F.col("company_id") != F.col("owner_company_id"))
+
+
 # Runs of blanks, no-break spaces included, count as one blank in an area name.
 _BLANKS = r"[\s\u00A0]+"
 # Case-insensitive Unicode collation; composed and decomposed accents compare equal.
@@ -120,3 +147,18 @@ SELECT first(product_area ORDER BY events DESC, product_area ASC)
        count(*) OVER (PARTITION BY area_key) AS spellings
 FROM keyed
 """
+
+FOREIGN_LOCATION_EVENTS_SQL = """
+WITH pairs AS (
+  SELECT location_id, company_id, count(*) AS events FROM usage_events
+  WHERE location_id IS NOT NULL AND company_id IS NOT NULL GROUP BY location_id, company_id
+), owned AS (
+  SELECT location_id,
+         first(company_id ORDER BY events DESC, company_id ASC)
+             OVER (PARTITION BY location_id) AS owner_company_id,
+         company_id, events,
+         sum(events) OVER (PARTITION BY location_id) AS location_events
+  FROM pairs
+)
+SELECT * FROM owned WHERE company_id <> owner_company_id
+"""

@@ -195,6 +195,11 @@ def product_area_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.product_area_spellings(_events(spark, data_dir))
 
 
+def foreign_location_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events at locations that belong to another account."""
+    return health.foreign_location_events(_events(spark, data_dir))
+
+
 # Legacy export and history
 
 def legacy_conform_job(spark: SparkSession, data_dir: str) -> DataFrame:
