@@ -49,3 +49,11 @@ def job_folder(spark: SparkSession, job: str, *identity: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a table stored as ``<name>.parquet`` in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(file_system.exists(hadoop_path))

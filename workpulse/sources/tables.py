@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from workpulse.session import path_exists
+
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
@@ -47,10 +48,9 @@ class VersionedTable:
 
     def log(self) -> DataFrame:
         """Commit log rows; empty when nothing was committed yet."""
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], _LOG_SCHEMA)
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
 
     def current_version(self) -> int:
         """Highest committed version, 0 when there is none."""

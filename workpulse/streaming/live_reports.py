@@ -21,9 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from workpulse.operators.reports import (
     check_row_limit,
@@ -31,6 +31,7 @@ from workpulse.operators.reports import (
     first_week_activity,
 )
 from workpulse.schema import EVENT_SCHEMA
+from workpulse.session import path_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -59,15 +60,20 @@ def _snapshot_log(sink_path: str) -> str:
 
 
 def _latest_snapshot_batch(spark: SparkSession, sink_path: str) -> int:
-    try:
-        row = spark.read.parquet(_snapshot_log(sink_path)).agg(F.max(BATCH_COLUMN)).first()
-    except AnalysisException:
+    if not path_exists(spark, _snapshot_log(sink_path)):
         return 0
+    row = spark.read.parquet(_snapshot_log(sink_path)).agg(F.max(BATCH_COLUMN)).first()
     return int(row[0]) if row and row[0] is not None else 0
 
 
-def _read_from_snapshot(spark: SparkSession, sink_path: str, before: int | None = None) -> DataFrame:
-    written = spark.read.parquet(sink_path)
+def _read_from_snapshot(spark: SparkSession, sink_path: str, before: int | None = None,
+                        schema: T.StructType | None = None) -> DataFrame:
+    """Output rows from the latest snapshot on (and before batch ``before``).
+
+    With ``schema`` an output folder that holds no data files reads as empty.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    written = reader.parquet(sink_path)
     written = written.where(F.col(BATCH_COLUMN) >= F.lit(_latest_snapshot_batch(spark, sink_path)))
     if before is not None:
         written = written.where(F.col(BATCH_COLUMN) < F.lit(before))
@@ -85,20 +91,18 @@ def _write_versioned(sink_path: str, keys: Sequence[str] = (), values: Sequence[
                      snapshot_every: int | None = None):
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        snapshot = bool(snapshot_every) and batch_id > 0 and batch_id % snapshot_every == 0
+        snapshot = (
+            bool(snapshot_every) and batch_id > 0 and batch_id % snapshot_every == 0
+            and path_exists(spark, sink_path)
+        )
         if snapshot:
-            try:
-                earlier = _read_from_snapshot(spark, sink_path, before=batch_id)
-            except AnalysisException:
-                snapshot = False
-            else:
-                # Current rows before this batch, overridden by this batch's rows.
-                rows = _latest(
-                    earlier.unionByName(
-                        rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-                    ),
-                    keys, values,
-                )
+            stored = T.StructType(rows.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+            earlier = _read_from_snapshot(spark, sink_path, before=batch_id, schema=stored)
+            # Current rows before this batch, overridden by this batch's rows.
+            rows = _latest(
+                earlier.unionByName(rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))),
+                keys, values,
+            )
         (
             rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
