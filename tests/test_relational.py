@@ -143,3 +143,14 @@ def test_large_top_k_uses_distributed_positions(spark, mid_dir, monkeypatch):
     expected = spark_rows(rel.top_k(events, 500))
     monkeypatch.setattr(relational_ops, "TOP_N_IN_ONE_TASK", 10)
     assert spark_rows(relational_ops.top_k(events, 500)) == expected
+
+
+@pytest.mark.parametrize("name", ["sort_desc", "top_k", "count_by_keys"])
+def test_operators_do_not_depend_on_partitioning(spark, mid_dir, duck_mid, name):
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert_same(getattr(W, name)(spark, mid_dir), duck_mid, ORACLES[name])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

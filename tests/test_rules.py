@@ -220,3 +220,15 @@ def test_column_names_with_dots_and_blanks(spark):
     rows = {r["rule_no"]: (r["element_count"], r["unexpected_count"])
             for r in R.evaluate_rules(df, "s", rules).collect()}
     assert rows == {1: (2, 2), 2: (3, 1), 3: (3, 0), 4: (3, 1), 5: (3, 1)}
+
+
+@pytest.mark.parametrize("name", ["check_decreasing", "check_unique", "check_compound_unique",
+                                  "validate_suite"])
+def test_checks_do_not_depend_on_partitioning(spark, mid_dir, duck_mid, name):
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert_same(getattr(chk, name)(spark, mid_dir), duck_mid, CHECKS[name])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
