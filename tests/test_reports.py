@@ -214,3 +214,15 @@ def test_foreign_location_events(spark, mid_dir, duck_mid, edge):
     # is tied between companies 4 and 5, so the smaller id owns it.
     rows = sorted(tuple(r) for r in health.foreign_location_events(edge).collect())
     assert rows == [(10, 1, 2, 1, 3), (30, 4, 5, 1, 2)]
+
+
+def test_active_accounts_by_month(spark, mid_dir, duck_mid, edge):
+    from workpulse.operators import feed_health as health
+
+    assert_same(W.active_accounts_by_month(spark, mid_dir), duck_mid, health.ACTIVE_ACCOUNTS_BY_MONTH_SQL)
+    rows = {(str(r["month"]), r["product_area"]): (r["accounts"], r["users"], r["events"])
+            for r in health.active_accounts_by_month(edge).collect()}
+    # January "Timesheets": companies 1, 2 and 7 with users 100, 200 and 800. The
+    # lower-case spelling has only the NULL company (user 700), not counted as an account.
+    assert rows[("2024-01-01", "Timesheets")] == (3, 3, 3)
+    assert rows[("2024-01-01", "timesheets")] == (0, 1, 1)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workpulse.functions.dates import utc_date
+from workpulse.functions.dates import utc_date, utc_month_start
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -81,6 +81,26 @@ def foreign_location_events(events: DataFrame) -> DataFrame:
     return owned.where(F.col("company_id") != F.col("owner_company_id"))
 
 
+def active_accounts_by_month(events: DataFrame) -> DataFrame:
+    """Per UTC month of ``created_at`` and product area as spelled: accounts and
+    users with any event, and the events. Events without a time are left out;
+    NULL accounts or users are not counted as one.
+
+    The exact distinct counts are planned as an aggregate keyed by (month, area,
+    id) first, so a busy area's many users spread over tasks before the final
+    count per area.
+    """
+    return (
+        events.where(F.col("created_at").isNotNull())
+        .groupBy(utc_month_start("created_at").alias("month"), "product_area")
+        .agg(
+            F.count_distinct("company_id").alias("accounts"),
+            F.count_distinct("user_id").alias("users"),
+            F.count(F.lit(1)).alias("events"),
+        )
+    )
+
+
 # Runs of blanks, no-break spaces included, count as one blank in an area name.
 _BLANKS = r"[\s\u00A0]+"
 # Case-insensitive Unicode collation; composed and decomposed accents compare equal.
@@ -162,3 +182,11 @@ WITH pairs AS (
 )
 SELECT * FROM owned WHERE company_id <> owner_company_id
 """
+
+ACTIVE_ACCOUNTS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS month, product_area,
+       count(DISTINCT company_id) AS accounts, count(DISTINCT user_id) AS users,
+       count(*) AS events
+FROM usage_events WHERE created_at IS NOT NULL
+GROUP BY month, product_area
+"""

@@ -200,6 +200,11 @@ def foreign_location_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.foreign_location_events(_events(spark, data_dir))
 
 
+def active_accounts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts, users and events per UTC month and product area."""
+    return health.active_accounts_by_month(_events(spark, data_dir))
+
+
 # Legacy export and history
 
 def legacy_conform_job(spark: SparkSession, data_dir: str) -> DataFrame:
