@@ -18,6 +18,7 @@ from workpulse.operators import feed_health as health
 from workpulse.operators import relational as rel
 from workpulse.operators import reports as rep
 from workpulse.operators import rules as R
+from workpulse.operators import time_clock
 from workpulse.operators.reports import (
     EVENTS_BY_LOCATION_DEVICE_SQL,
     FIRST_WEEK_ACTIVITY_SQL,
@@ -205,6 +206,11 @@ def active_accounts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.active_accounts_by_month(_events(spark, data_dir))
 
 
+def open_clock_ins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and day, clock-ins with no later clock-out that day."""
+    return time_clock.open_clock_ins(_events(spark, data_dir))
+
+
 # Legacy export and history
 
 def legacy_conform_job(spark: SparkSession, data_dir: str) -> DataFrame:
