@@ -226,3 +226,12 @@ def test_active_accounts_by_month(spark, mid_dir, duck_mid, edge):
     # lower-case spelling has only the NULL company (user 700), not counted as an account.
     assert rows[("2024-01-01", "Timesheets")] == (3, 3, 3)
     assert rows[("2024-01-01", "timesheets")] == (0, 1, 1)
+
+
+def test_command_line_writes_a_result(spark, small_dir, tmp_path):
+    from workpulse.__main__ import main
+
+    out = str(tmp_path / "top")
+    main(["top_locations", small_dir, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["location_id", "total_count"] and written.count() == 20
