@@ -3,7 +3,7 @@
     python -m workpulse top_locations /data/warehouse --show 20
     spark-submit -m workpulse report_job s3a://bucket/warehouse
 
-With ``--out PATH`` the result is written as Parquet instead of shown.
+With ``--out PATH`` the result is written as Parquet to a new path instead of shown.
 """
 
 from __future__ import annotations
@@ -34,12 +34,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("data_dir", help="folder holding the tables as <name>.parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
-    parser.add_argument("--out", help="write the result as Parquet here instead of printing")
+    parser.add_argument("--out", help="write the result as Parquet to this new path instead of printing")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"workpulse {args.job}").getOrCreate()
     result = available[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

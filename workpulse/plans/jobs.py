@@ -1,11 +1,10 @@
 """Jobs that read the event feed and write tables.
 
 Every job writes with Spark's commit protocol, so a lost executor only reruns
-its tasks. The small report tables are replaced by overwriting them. Jobs whose
-readers must never see a half-written copy (the date-partitioned write,
-compaction) and the job that must never count an input twice (the daily merge)
-commit versions through ``VersionedTable``, so readers keep the last complete
-version and a rerun after a crash continues where the last commit ended.
+its tasks. Every table a job writes is a ``VersionedTable``: each run commits a
+new version in a new folder, readers keep the last complete version until the
+commit, nothing is overwritten or deleted, and the job that must never count an
+input twice (the daily merge) resumes where its last commit ended.
 """
 
 from __future__ import annotations
@@ -45,35 +44,45 @@ _SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def write_counted(df: DataFrame, path: str) -> int:
-    """Write ``df`` to ``path`` (replacing it) and return the number of rows written.
+def commit_counted(df: DataFrame, path: str) -> int:
+    """Commit ``df`` as the next version of the table at ``path``; return its row count.
 
     The count is observed while the rows are written, so it costs no extra job.
+    Earlier versions stay on disk and readers move to the new one at commit.
     """
     observation = Observation()
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    VersionedTable(df.sparkSession, path).commit(
+        df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    )
     return int(observation.get["rows"])
 
 
+def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The current version of a report written by ``write_reports``."""
+    return VersionedTable(spark, f"{out_dir.rstrip('/')}/{name}").read()
+
+
 def write_reports(events: DataFrame, out_dir: str, n: int = 20) -> dict[str, int]:
-    """Write the three stock reports of ``events`` under ``out_dir``, replacing earlier ones.
+    """Write the three stock reports of ``events`` under ``out_dir`` as new versions.
 
-    The location-by-device counts are written first and the busiest locations are
-    ranked from that written table, which is far smaller than the feed, so the
-    feed is scanned twice (two and three columns) rather than three times.
+    Each report is a versioned table, so a rerun replaces what readers see
+    without deleting the earlier copy. The location-by-device counts are
+    written first and the busiest locations are ranked from that written table,
+    which is far smaller than the feed, so the feed is scanned twice (two and
+    three columns) rather than three times.
     """
     out = out_dir.rstrip("/")
     spark = events.sparkSession
     written = {}
-    written["events_by_location_device"] = write_counted(
+    written["events_by_location_device"] = commit_counted(
         events_by_location_device(events), f"{out}/events_by_location_device"
     )
-    counts = spark.read.parquet(f"{out}/events_by_location_device")
+    counts = read_report(spark, out, "events_by_location_device")
     # n rows in rank order, kept as one file so readers see the rank order.
-    written["top_locations"] = write_counted(
+    written["top_locations"] = commit_counted(
         top_locations_from_counts(counts, n).coalesce(1), f"{out}/top_locations"
     )
-    written["first_week_activity"] = write_counted(
+    written["first_week_activity"] = commit_counted(
         first_week_activity(events), f"{out}/first_week_activity"
     )
     return written
@@ -109,9 +118,9 @@ def validated_report_job(spark: SparkSession, events_path: str, out_dir: str, n:
         save_suites(spark, suite_store, suites)
     targets = {
         "input": spark.table(view),
-        "top_locations": with_rank_position(spark.read.parquet(f"{out}/top_locations")),
-        "first_week_activity": spark.read.parquet(f"{out}/first_week_activity"),
-        "events_by_location_device": spark.read.parquet(f"{out}/events_by_location_device"),
+        "top_locations": with_rank_position(read_report(spark, out, "top_locations")),
+        "first_week_activity": read_report(spark, out, "first_week_activity"),
+        "events_by_location_device": read_report(spark, out, "events_by_location_device"),
     }
     parts = [evaluate_rules(targets[name], name, rules) for name, rules in suites.items()]
     return report_failures(functools.reduce(lambda a, b: a.unionByName(b), parts))

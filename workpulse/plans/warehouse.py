@@ -42,6 +42,7 @@ from workpulse.session import job_folder, table_path
 from workpulse.sources.events import read_events, run_sql
 from workpulse.sources.suite_store import load_stored_suites as _load
 from workpulse.sources.suite_store import save_suites, stored_rules
+from workpulse.sources.tables import VersionedTable
 from workpulse.streaming import live_reports as live
 
 TOP_N = 20
@@ -171,9 +172,9 @@ def first_week_activity_by_month(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_locations_from_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busiest locations ranked from the written location-by-device count table."""
-    out = _folder(spark, "device_counts", data_dir)
-    rep.events_by_location_device(_events(spark, data_dir)).write.mode("overwrite").parquet(out)
-    return rep.top_locations_from_counts(spark.read.parquet(out), TOP_N)
+    counts = VersionedTable(spark, _folder(spark, "device_counts", data_dir))
+    counts.commit(rep.events_by_location_device(_events(spark, data_dir)))
+    return rep.top_locations_from_counts(counts.read(), TOP_N)
 
 
 def top_locations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,9 +218,10 @@ def legacy_conform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the conformed export and its quarantine; return the conformed rows."""
     out = _folder(spark, "legacy_conform", data_dir)
     legacy = _legacy(spark, data_dir)
-    conform_legacy(legacy).write.mode("overwrite").parquet(f"{out}/conformed")
-    quarantined_legacy(legacy).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/conformed")
+    conformed = VersionedTable(spark, f"{out}/conformed")
+    conformed.commit(conform_legacy(legacy))
+    VersionedTable(spark, f"{out}/quarantine").commit(quarantined_legacy(legacy))
+    return conformed.read()
 
 
 def _history(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
@@ -276,7 +278,7 @@ def suite_location_device(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_stored_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule rows of the current stored suites; unreadable versions are written aside."""
     rules, quarantine = _load(_suites(spark, data_dir))
-    quarantine.write.mode("overwrite").parquet(_folder(spark, "suite_quarantine", data_dir))
+    VersionedTable(spark, _folder(spark, "suite_quarantine", data_dir)).commit(quarantine)
     return rules
 
 

@@ -2,22 +2,25 @@
 
 Layout of a table folder::
 
-    v=00000001/ ...      data of version 1
-    v=00000002/ ...      data of version 2
-    _versions/           commit log, one small Parquet file per committed version
-
-A writer first writes the data of the next version, then appends its row to the
-commit log. Readers take the highest committed version, so a job that dies
-half-way leaves the previous version in place, and a rerun simply writes the
-uncommitted version again. The commit log can carry a list of dates, which the
-incremental jobs use to record which input batches a version contains.
+    v=00000001-<id>/ ...  data of version 1
+    v=00000002-<id>/ ...  data of version 2
+    _versions/            commit log, one small Parquet file per committed version
+
+A writer writes the next version into a new, uniquely named folder, then
+appends its row (with the folder's name) to the commit log. Readers take the
+highest committed version, so a job that dies half-way leaves the previous
+version in place, and a rerun writes a fresh folder instead of touching the
+abandoned one: nothing is ever overwritten or deleted. The commit log can carry
+a list of dates, which the incremental jobs use to record which input batches a
+version contains.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +31,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
         T.StructField("batch_dates", T.ArrayType(T.DateType()), True),
+        T.StructField("folder", T.StringType(), True),
     ]
 )
 
@@ -43,42 +47,51 @@ class VersionedTable:
     def log_path(self) -> str:
         return f"{self.path}/_versions"
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:08d}"
-
     def log(self) -> DataFrame:
         """Commit log rows; empty when nothing was committed yet."""
         if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], _LOG_SCHEMA)
         return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
 
+    def _latest(self) -> Row | None:
+        return self.log().orderBy(F.col("version").desc()).select("version", "folder").first()
+
     def current_version(self) -> int:
         """Highest committed version, 0 when there is none."""
-        row = self.log().agg(F.max("version").alias("v")).first()
-        return int(row["v"]) if row and row["v"] is not None else 0
+        latest = self._latest()
+        return int(latest["version"]) if latest else 0
+
+    def version_path(self, version: int) -> str | None:
+        """Folder of a committed version, or None."""
+        row = self.log().where(F.col("version") == F.lit(version)).select("folder").first()
+        if row is None:
+            return None
+        return f"{self.path}/{row['folder'] or f'v={version:08d}'}"
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
+    def read(self) -> DataFrame | None:
         """The current version, or None when nothing was committed."""
-        version = self.current_version()
-        if version == 0:
+        latest = self._latest()
+        if latest is None:
             return None
-        return self.spark.read.parquet(self.version_path(version))
+        folder = latest["folder"] or f"v={int(latest['version']):08d}"
+        return self.spark.read.parquet(f"{self.path}/{folder}")
 
     def commit(self, df: DataFrame, batch_dates: list[dt.date] | None = None,
                compression: str | None = None, max_records_per_file: int | None = None,
                partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version, then record it in the commit log."""
+        """Write ``df`` as the next version in a new folder, then record it in the log."""
         version = self.current_version() + 1
-        writer = df.write.mode("overwrite")
+        folder = f"v={version:08d}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if compression:
             writer = writer.option("compression", compression)
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        writer.parquet(self.version_path(version))
+        writer.parquet(f"{self.path}/{folder}")
         entry = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc), batch_dates)], _LOG_SCHEMA
+            [(version, dt.datetime.now(dt.timezone.utc), batch_dates, folder)], _LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return version
