@@ -101,8 +101,10 @@ def test_update_outputs_take_snapshots(spark, feed, tmp_path):
     _land(feed, source, 7)
     live.live_location_device_counts(spark, source, sink, ckpt, max_files_per_trigger=1,
                                      snapshot_every=3)
-    markers = sorted(r[0] for r in spark.read.parquet(f"{sink}/_snapshots").collect())
-    assert markers == [3, 6]
+    from workpulse.streaming.batch_sink import BatchSink
+
+    commits = BatchSink(spark, sink).commits()
+    assert sorted(r[0] for r in commits.where("snapshot").select("batch_id").collect()) == [3, 6]
     current = live.latest_by_key(spark, sink, ["location_id", "device_os"], ["total_events"])
     assert spark_rows(current) == spark_rows(rep.events_by_location_device(feed))
 
@@ -115,3 +117,19 @@ def test_ingest_accepts_upper_case_columns(spark, feed, tmp_path):
     ingest.ingest_event_files(spark, incoming, sink, ckpt)
     got = ingest.read_ingested(spark, sink)
     assert got.columns == feed.columns and got.count() == 80
+
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    from workpulse.streaming.batch_sink import BatchSink
+
+    sink = BatchSink(spark, str(tmp_path / "sink"))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    sink.write(rows, 0)
+    sink.write(rows, 1)
+    sink.write(rows.limit(1), 1)  # a replay of batch 1 after a failure
+    # A made-up attempt that died before its commit: on disk, never read.
+    rows.withColumn("batch_id", F.lit(2).cast("bigint")).withColumn("attempt", F.lit("dead")) \
+        .write.mode("append").partitionBy("batch_id", "attempt").parquet(sink.path)
+    got = sorted((r["batch_id"], r["k"]) for r in sink.read().collect())
+    assert got == [(0, 1), (0, 2), (1, 1)]

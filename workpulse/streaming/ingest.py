@@ -5,10 +5,11 @@ the ``path`` column is selected, so file contents are not read by the listing).
 Each micro-batch checks every new file's own footer schema against the seven
 expected input types — the footers are read by the executors with pyarrow, in
 one distributed pass — appends the rows of accepted files to the sink as they
-are, and records rejected files with the reason. Both tables are partitioned by
-the micro-batch id and written with dynamic partition overwrite, so a batch
-replayed after a failure replaces its own output: together with the stream's
-checkpoint, every file is ingested exactly once across stops and restarts.
+are, and records rejected files with the reason. Both tables are ``BatchSink``
+folders: a batch replayed after a failure writes a new attempt and readers take
+one committed attempt per batch, so together with the stream's checkpoint every
+file is ingested exactly once across stops and restarts, and nothing is
+overwritten.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from workpulse.schema import EVENT_COLUMNS, INPUT_COLUMN_TYPES, type_name
+from workpulse.streaming.batch_sink import BatchSink
 
 log = logging.getLogger(__name__)
 
@@ -41,15 +43,6 @@ _FILE_LISTING_SCHEMA = T.StructType(
     ]
 )
 
-_REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("ingest_batch", T.LongType()),
-    ]
-)
-
-
 def schema_problems(schema: T.StructType) -> list[str]:
     """Why a file's schema does not fit the event feed; empty when it fits."""
     return type_problems({f.name: type_name(f.dataType) for f in schema.fields})
@@ -161,23 +154,13 @@ def _batch_writer(spark: SparkSession, sink_path: str, rejects_path: str):
         if accepted:
             # Names match without regard to case; the sink always uses the feed's spelling.
             rows = spark.read.parquet(*accepted).select(*[F.col(c).alias(c) for c in EVENT_COLUMNS])
-            (
-                rows.withColumn("ingest_batch", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("ingest_batch")
-                .parquet(sink_path)
-            )
+            BatchSink(spark, sink_path).write(rows, batch_id)
         if rejected:
             for path, reason, _ in rejected:
                 log.warning("rejected event file %s: %s", path, reason)
-            (
-                spark.createDataFrame(rejected, _REJECT_SCHEMA)
-                .coalesce(1)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("ingest_batch")
-                .parquet(rejects_path)
+            BatchSink(spark, rejects_path).write(
+                spark.createDataFrame([(p, r) for p, r, _ in rejected], "path string, reason string"),
+                batch_id,
             )
     return write_batch
 
@@ -213,10 +196,10 @@ def ingest_event_files(spark: SparkSession, landing_path: str, sink_path: str,
 
 
 def read_ingested(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The ingested rows, without the batch column."""
-    return spark.read.parquet(sink_path).select(*EVENT_COLUMNS)
+    """The ingested rows of committed batches, without the batch column."""
+    return BatchSink(spark, sink_path).read().select(*EVENT_COLUMNS)
 
 
 def read_rejected(spark: SparkSession, rejects_path: str) -> DataFrame:
     """Rejected files with their reason and batch."""
-    return spark.read.parquet(rejects_path)
+    return BatchSink(spark, rejects_path).read().withColumnRenamed("batch_id", "ingest_batch")

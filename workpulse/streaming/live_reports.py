@@ -6,8 +6,9 @@ the checkpoint records progress and state, so a stop and restart neither loses
 nor repeats rows. No watermark is set: late rows count like any other, as the
 reports require, which keeps one state entry per key for the life of the query.
 
-Outputs are written per micro-batch, partitioned by the batch id with dynamic
-partition overwrite, so a replayed batch replaces its own output:
+Outputs are written per micro-batch through ``BatchSink``: every attempt of a
+batch lands in its own folder and readers take one committed attempt per
+batch, so a replayed batch is never counted twice and nothing is overwritten:
 
 * update-mode reports write the keys that changed in the batch; the current
   table is, per key, the row of the latest batch. Every ``snapshot_every``
@@ -23,7 +24,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from workpulse.operators.reports import (
     check_row_limit,
@@ -31,9 +31,7 @@ from workpulse.operators.reports import (
     first_week_activity,
 )
 from workpulse.schema import EVENT_SCHEMA
-from workpulse.session import path_exists
-
-BATCH_COLUMN = "batch_id"
+from workpulse.streaming.batch_sink import BATCH_COLUMN, BatchSink
 
 
 def read_event_stream(spark: SparkSession, source_path: str,
@@ -55,31 +53,6 @@ def read_event_stream(spark: SparkSession, source_path: str,
 SNAPSHOT_EVERY = 50
 
 
-def _snapshot_log(sink_path: str) -> str:
-    return f"{sink_path.rstrip('/')}/_snapshots"
-
-
-def _latest_snapshot_batch(spark: SparkSession, sink_path: str) -> int:
-    if not path_exists(spark, _snapshot_log(sink_path)):
-        return 0
-    row = spark.read.parquet(_snapshot_log(sink_path)).agg(F.max(BATCH_COLUMN)).first()
-    return int(row[0]) if row and row[0] is not None else 0
-
-
-def _read_from_snapshot(spark: SparkSession, sink_path: str, before: int | None = None,
-                        schema: T.StructType | None = None) -> DataFrame:
-    """Output rows from the latest snapshot on (and before batch ``before``).
-
-    With ``schema`` an output folder that holds no data files reads as empty.
-    """
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    written = reader.parquet(sink_path)
-    written = written.where(F.col(BATCH_COLUMN) >= F.lit(_latest_snapshot_batch(spark, sink_path)))
-    if before is not None:
-        written = written.where(F.col(BATCH_COLUMN) < F.lit(before))
-    return written
-
-
 def _latest(written: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     latest = F.max_by(F.struct(*values), BATCH_COLUMN)
     return written.groupBy(*keys).agg(latest.alias("_v")).select(
@@ -90,30 +63,16 @@ def _latest(written: DataFrame, keys: Sequence[str], values: Sequence[str]) -> D
 def _write_versioned(sink_path: str, keys: Sequence[str] = (), values: Sequence[str] = (),
                      snapshot_every: int | None = None):
     def write_batch(rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        snapshot = (
-            bool(snapshot_every) and batch_id > 0 and batch_id % snapshot_every == 0
-            and path_exists(spark, sink_path)
-        )
+        sink = BatchSink(rows.sparkSession, sink_path)
+        snapshot = bool(snapshot_every) and batch_id > 0 and batch_id % snapshot_every == 0
         if snapshot:
-            stored = T.StructType(rows.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-            earlier = _read_from_snapshot(spark, sink_path, before=batch_id, schema=stored)
+            earlier = sink.read(rows.schema, since=sink.last_snapshot(), before=batch_id)
             # Current rows before this batch, overridden by this batch's rows.
             rows = _latest(
                 earlier.unionByName(rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))),
                 keys, values,
             )
-        (
-            rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(sink_path)
-        )
-        if snapshot:
-            spark.createDataFrame([(batch_id,)], f"{BATCH_COLUMN} bigint").write.mode(
-                "append"
-            ).parquet(_snapshot_log(sink_path))
+        sink.write(rows, batch_id, snapshot=snapshot)
     return write_batch
 
 
@@ -175,13 +134,12 @@ def latest_by_key(spark: SparkSession, sink_path: str, keys: Sequence[str],
                   values: Sequence[str]) -> DataFrame:
     """Current rows of an update-mode output: per key, the values of its latest batch,
     reading only from the latest snapshot on."""
-    return _latest(_read_from_snapshot(spark, sink_path), keys, values)
+    sink = BatchSink(spark, sink_path)
+    return _latest(sink.read(since=sink.last_snapshot()), keys, values)
 
 
 def latest_snapshot(spark: SparkSession, sink_path: str) -> DataFrame:
     """Rows of the latest batch of a complete-mode output."""
-    written = spark.read.parquet(sink_path)
-    last = written.agg(F.max(BATCH_COLUMN).alias("_last"))
-    return written.join(F.broadcast(last), F.col(BATCH_COLUMN) == F.col("_last")).drop(
-        "_last", BATCH_COLUMN
-    )
+    sink = BatchSink(spark, sink_path)
+    last = sink.commits().agg(F.max(BATCH_COLUMN)).first()[0]
+    return sink.read(since=last if last is not None else 0).drop(BATCH_COLUMN)
