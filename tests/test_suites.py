@@ -113,3 +113,65 @@ def test_top_locations_suite_catches_a_report_stored_out_of_order(spark, mid_dir
     failed = [r["rule_no"] for r in
               R.failed_rules(R.evaluate_rules(stored, "t", S.top_locations_suite(20))).collect()]
     assert failed == [7]
+
+
+def _python_drift(rows):
+    import json
+
+    def rules(body):
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            return None
+        if not isinstance(doc, dict) or not isinstance(doc.get("expectations"), list):
+            return None
+        out = []
+        for e in doc["expectations"]:
+            k = e.get("kwargs", {})
+            cols = [k["column"]] if k.get("column") is not None else k.get("column_list")
+            text = lambda v: None if v is None else (v if isinstance(v, str) else json.dumps(v))
+            out.append((e.get("expectation_type"), cols, k.get("type_"), k.get("value"),
+                        text(k.get("min_value")), text(k.get("max_value")),
+                        bool(k.get("strict_min", False)), bool(k.get("strict_max", False))))
+        return out
+
+    by_suite = {}
+    for name, saved_at, body in rows:
+        parsed = rules(body)
+        if parsed is not None:
+            by_suite.setdefault(name, []).append((saved_at, parsed))
+    changes = set()
+    for name, versions in by_suite.items():
+        if len(versions) < 2:
+            continue
+        versions.sort(key=lambda v: v[0], reverse=True)
+        current, previous = versions[0][1], versions[1][1]
+        for i in range(max(len(current), len(previous))):
+            a = previous[i] if i < len(previous) else None
+            b = current[i] if i < len(current) else None
+            if a != b:
+                kind = "added" if a is None else "removed" if b is None else "changed"
+                changes.add((name, i + 1, kind))
+    return changes
+
+
+def test_suite_drift_matches_brute_force(spark, mid_dir):
+    suites = spark.read.parquet(f"{mid_dir}/rule_suites.parquet")
+    got = {(r["suite"], r["rule_no"], r["change"]) for r in W.suite_drift(spark, mid_dir).collect()}
+    expected = _python_drift([(r[0], r[1], r[2]) for r in suites.collect()])
+    assert got == expected
+    assert got == {("events_input", 8, "added"), ("top_locations", 4, "changed"),
+                   ("events_by_location_device", 6, "changed")}
+
+
+def test_suite_drift_skips_unreadable_saves(spark, tmp_path):
+    path = str(tmp_path / "suites")
+    first = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    store.save_suites(spark, path, {"s": [R.unique("a"), R.not_null("b")]}, saved_at=first)
+    store.save_suites(spark, path, {"s": [R.unique("a")]}, saved_at=first + dt.timedelta(days=1))
+    # A made-up broken save, newer than both readable ones.
+    spark.createDataFrame([("s", first + dt.timedelta(days=2), "{\"expectations\": [")],
+                          store.STORE_SCHEMA).write.mode("append").parquet(path)
+    rows = [tuple(r) for r in store.suite_drift(spark.read.parquet(path)).collect()]
+    assert [(r[0], r[1], r[2]) for r in rows] == [("s", 2, "removed")]
+    assert rows[0][4] is None and "expect_column_values_to_not_be_null" in rows[0][3]

@@ -41,6 +41,7 @@ from workpulse.schema import INPUT_COLUMN_TYPES
 from workpulse.session import job_folder, table_path
 from workpulse.sources.events import read_events, run_sql
 from workpulse.sources.suite_store import load_stored_suites as _load
+from workpulse.sources.suite_store import suite_drift as _drift
 from workpulse.sources.suite_store import save_suites, stored_rules
 from workpulse.sources.tables import VersionedTable
 from workpulse.streaming import live_reports as live
@@ -297,6 +298,11 @@ def suite_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded
 
 
+def suite_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules added, removed or changed between each stored suite's two latest readable versions."""
+    return _drift(_suites(spark, data_dir))
+
+
 def _stored(spark: SparkSession, data_dir: str, df: DataFrame, names: list[str],
             default_order=()) -> DataFrame:
     suites = stored_rules(_suites(spark, data_dir), names)

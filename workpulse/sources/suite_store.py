@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,32 +52,29 @@ def current_versions(suites: DataFrame) -> DataFrame:
     )
 
 
-def load_stored_suites(suites: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rule rows of every current suite version, and the current versions set aside.
-
-    A current body that is not a complete JSON document with an ``expectations``
-    list is quarantined (name, time and reason) and gives no rules; older
-    versions never apply, even when the current one is broken.
-    """
-    current = current_versions(suites).select(
+def _parse(versions: DataFrame) -> DataFrame:
+    """Versions with a readability flag and the parsed document."""
+    return versions.select(
         "suite_name",
         "saved_at",
         F.try_parse_json("body").isNotNull().alias("_is_json"),
         F.from_json("body", _DOCUMENT_SCHEMA).alias("_doc"),
     )
-    readable = F.col("_is_json") & F.col("_doc.expectations").isNotNull()
-    quarantine = current.where(~readable).select(
-        "suite_name",
-        "saved_at",
-        F.when(~F.col("_is_json"), F.lit("body is not a complete JSON document"))
-        .otherwise(F.lit("body has no expectations list"))
-        .alias("reason"),
-    )
+
+
+def _readable():
+    """A parsed version is readable when it is JSON with an expectations list."""
+    return F.col("_is_json") & F.col("_doc.expectations").isNotNull()
+
+
+def _rule_rows(parsed: DataFrame, *keep: str) -> DataFrame:
+    """One row per rule of each readable parsed version, in document order."""
     kwargs = F.col("_e.kwargs")
-    rules = (
-        current.where(readable)
-        .select("suite_name", F.posexplode("_doc.expectations").alias("_pos", "_e"))
+    return (
+        parsed.where(_readable())
+        .select(*keep, "suite_name", F.posexplode("_doc.expectations").alias("_pos", "_e"))
         .select(
+            *keep,
             F.col("suite_name").alias("suite"),
             (F.col("_pos") + 1).cast("int").alias("rule_no"),
             F.col("_e.expectation_type").alias("expectation_type"),
@@ -92,7 +89,57 @@ def load_stored_suites(suites: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.coalesce(kwargs["strict_max"], F.lit(False)).alias("strict_max"),
         )
     )
-    return rules, quarantine
+
+
+def load_stored_suites(suites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rule rows of every current suite version, and the current versions set aside.
+
+    A current body that is not a complete JSON document with an ``expectations``
+    list is quarantined (name, time and reason) and gives no rules; older
+    versions never apply, even when the current one is broken.
+    """
+    current = _parse(current_versions(suites))
+    quarantine = current.where(~_readable()).select(
+        "suite_name",
+        "saved_at",
+        F.when(~F.col("_is_json"), F.lit("body is not a complete JSON document"))
+        .otherwise(F.lit("body has no expectations list"))
+        .alias("reason"),
+    )
+    return _rule_rows(current), quarantine
+
+
+_RULE_FIELDS = ("expectation_type", "columns", "type_name", "row_count", "min_value",
+                "max_value", "strict_min", "strict_max")
+
+
+def suite_drift(suites: DataFrame) -> DataFrame:
+    """Rules added, removed or changed between each suite's two latest readable versions.
+
+    Versions that cannot be read are skipped, so a broken save never hides an
+    edit. Columns: ``suite, rule_no, change, previous, current``, where
+    ``previous`` and ``current`` are the rule as JSON (NULL when absent) and
+    ``change`` is 'added', 'removed' or 'changed'. Suites with one readable
+    version, and rules that did not change, give no rows.
+    """
+    readable = _parse(suites).where(_readable())
+    newest = Window.partitionBy("suite_name").orderBy(F.col("saved_at").desc())
+    ranked = readable.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= 2)
+    with_two = ranked.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("suite_name")))
+    rules = _rule_rows(with_two.where(F.col("_versions") == 2), "_rank").select(
+        "_rank", "suite", "rule_no", F.to_json(F.struct(*_RULE_FIELDS)).alias("rule")
+    )
+    current = rules.where(F.col("_rank") == 1).select("suite", "rule_no", F.col("rule").alias("current"))
+    previous = rules.where(F.col("_rank") == 2).select("suite", "rule_no", F.col("rule").alias("previous"))
+    both = previous.join(current, ["suite", "rule_no"], "full_outer")
+    change = (
+        F.when(F.col("previous").isNull(), F.lit("added"))
+        .when(F.col("current").isNull(), F.lit("removed"))
+        .otherwise(F.lit("changed"))
+    )
+    return both.where(~F.col("previous").eqNullSafe(F.col("current"))).select(
+        "suite", "rule_no", change.alias("change"), "previous", "current"
+    )
 
 
 def stored_rules(suites: DataFrame, names: Sequence[str]) -> dict[str, list[Rule]]:
