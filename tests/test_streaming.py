@@ -133,3 +133,37 @@ def test_replayed_batch_counts_once(spark, tmp_path):
         .write.mode("append").partitionBy("batch_id", "attempt").parquet(sink.path)
     got = sorted((r["batch_id"], r["k"]) for r in sink.read().collect())
     assert got == [(0, 1), (0, 2), (1, 1)]
+
+
+def test_replayed_snapshot_keeps_keys_that_did_not_change(spark, tmp_path):
+    sink = str(tmp_path / "out")
+    write = live._write_versioned(sink, ["k"], ["n"], snapshot_every=2)
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k int, n int")
+    write(rows((1, 1)), 0)
+    write(rows((2, 1)), 1)
+    for _ in range(2):  # the batch with the snapshot is written again after a stop
+        write(rows((1, 5)), 2)
+    assert spark_rows(live.latest_by_key(spark, sink, ["k"], ["n"])) == [(1, 5), (2, 1)]
+
+
+def test_damaged_files_and_text_arrival_times_are_rejected(spark, feed, tmp_path):
+    incoming, sink, ckpt = tmp_path / "in", str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    feed.limit(20).coalesce(1).write.parquet(str(incoming / "good"))
+    feed.limit(20).withColumn("received_at", F.col("received_at").cast("string")).coalesce(1).write.parquet(str(incoming / "text"))
+    (incoming / "broken.parquet").write_bytes(b"made up for the test: not a Parquet file")
+    ingest.ingest_event_files(spark, str(incoming), sink, ckpt)
+    assert ingest.read_ingested(spark, sink).count() == 20
+    reasons = sorted(r.reason for r in ingest.read_rejected(spark, f"{sink}_rejected").collect())
+    assert reasons[0] == "received_at is StringType, expected TimestampType" and reasons[1].startswith("unreadable")
+
+
+def test_feed_stored_as_folder_and_empty_feed(spark, feed, tmp_path):
+    from workpulse.plans import warehouse as W
+
+    feed.limit(300).repartition(3).write.parquet(str(tmp_path / "a/usage_events.parquet"))
+    feed.limit(0).write.parquet(str(tmp_path / "b/usage_events.parquet"))
+    jobs = [W.events_by_location_device_stream, W.first_week_activity_stream, W.top_locations_stream, W.event_ingest_stream]
+    for job, batch in zip(jobs, [rep.events_by_location_device, rep.first_week_activity, rep.top_locations, lambda e: e]):
+        table = spark.read.parquet(str(tmp_path / "a/usage_events.parquet"))
+        assert spark_rows(job(spark, str(tmp_path / "a"))) == spark_rows(batch(table))
+        assert job(spark, str(tmp_path / "b")).count() == 0

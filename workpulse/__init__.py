@@ -13,4 +13,4 @@ Layout:
     streaming/  ingestion and continuously updated reports
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -43,8 +43,10 @@ def utc_month_start(ts: Column | str) -> Column:
 
 # Accepted text forms of an event time: ISO date and time separated by 'T' or a
 # blank, optional fraction, then 'Z', a +HH:MM / -HH:MM offset, or nothing (UTC).
-_ISO_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_EPOCH_MILLIS_TEXT = r"^\d{1,15}$"
+_ISO_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_EPOCH_MILLIS_TEXT = r"^\d+\z"
+# Largest number of milliseconds that a timestamp can hold.
+_MAX_MILLIS = 9_223_372_036_854_775
 
 
 def parse_utc_text(text: Column | str) -> Column:
@@ -65,7 +67,8 @@ def parse_utc_text(text: Column | str) -> Column:
     canonical = F.translate(F.regexp_replace(marked, r"\|Z?$", "+00:00"), "|", "")
     # Only text the pattern validated reaches the cast, always with an explicit
     # zone, so Spark's own ISO parser gives the instant; impossible dates are NULL.
+    millis = F.when(t.rlike(_EPOCH_MILLIS_TEXT), t.try_cast("long"))
     return (
         F.when(marked != t, canonical.try_cast("timestamp"))
-        .when(t.rlike(_EPOCH_MILLIS_TEXT), F.timestamp_millis(t.try_cast("long")))
+        .when(millis <= F.lit(_MAX_MILLIS), F.timestamp_millis(millis))
     )

@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign and digits, optionally followed by '.' and zeros only.
-_WHOLE_NUMBER_TEXT = r"^([+-]?\d+)(\.0*)?$"
+_WHOLE_NUMBER_TEXT = r"^([+-]?\d+)(\.0*)?\z"
+_UNSIGNED_NUMBER_TEXT = r"^(\d+)(\.0*)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,13 +26,14 @@ def label_if(condition: Column, when_true: object = True, when_false: object = F
     return F.when(condition, F.lit(when_true)).otherwise(F.lit(when_false))
 
 
-def parse_int_text(text: Column | str) -> Column:
+def parse_int_text(text: Column | str, signed: bool = True) -> Column:
     """32-bit integer from text, or NULL when the text is not a whole number that fits.
 
     Leading and trailing blanks are ignored, and a trailing '.' with zeros is
     allowed ('12.0'). Anything else, including empty text, 'N/A', other
     fractions and numbers outside the int range, gives NULL and never an error.
+    Without ``signed``, so does a number with a sign.
     """
     trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     # No match extracts '', which try_cast also turns into NULL.
-    return F.regexp_extract(trimmed, _WHOLE_NUMBER_TEXT, 1).try_cast("int")
+    return F.regexp_extract(trimmed, _WHOLE_NUMBER_TEXT if signed else _UNSIGNED_NUMBER_TEXT, 1).try_cast("int")

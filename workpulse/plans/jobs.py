@@ -190,7 +190,7 @@ def partitioned_event_write(spark: SparkSession, events_path: str, table_path: s
     laid_out = dated.repartitionByRange("event_date", "received_at", "_row_id").drop("_row_id")
     table = VersionedTable(spark, table_path)
     table.commit(laid_out, max_records_per_file=max_records_per_file, partition_by=["event_date"])
-    return table.read().groupBy("event_date").agg(F.count(F.lit(1)).alias("row_count"))
+    return table.read(laid_out.schema).groupBy("event_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 # Zstandard Parquet is typically a little smaller than the Snappy input.
@@ -203,19 +203,36 @@ def compact_events(spark: SparkSession, source_path: str, table_path: str,
 
     The copy is the next version of the versioned table at ``table_path``;
     readers keep seeing the previous version until the copy is complete and
-    committed. The number of files comes from the input's total size, read
-    from file metadata, and ``coalesce`` merges input splits without a shuffle.
+    committed. File sizes come from a listing, which reads no rows. Tasks merge
+    input splits without a shuffle and begin a new file after the number of rows
+    that fills one, so a target below the size of an input file is kept as well.
     Returns the rows of the new version.
     """
     if target_file_bytes <= 0:
         raise ValueError("target file size must be positive")
     source = spark.read.parquet(source_path)
-    sizes = source.select("_metadata.file_path", "_metadata.file_size").distinct()
-    total = sizes.agg(F.sum("file_size")).first()[0] or 0
-    files = max(1, math.ceil(total * _ZSTD_SIZE_RATIO / target_file_bytes))
+    listing = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .load(source_path).agg(F.sum("length"), F.count("length")).first()
+    )
+    files = max(1, math.ceil((listing[0] or 0) * _ZSTD_SIZE_RATIO / target_file_bytes))
     table = VersionedTable(spark, table_path)
-    table.commit(source.coalesce(files), compression="zstd")
-    return table.read()
+    table.commit(source.coalesce(min(files, max(1, listing[1]))), compression="zstd",
+                 max_records_per_file=max(1, math.ceil(source.count() / files)))
+    return table.read(source.schema)
+
+
+_COUNTS_BY_DAY = "received_date date, location_id int, device_os string, total_events bigint"
+
+
+def merged_counts(spark: SparkSession, store_path: str) -> DataFrame:
+    """Stored (location, device) counts over all merged days."""
+    days = VersionedTable(spark, store_path).read()
+    if days is None:
+        days = spark.createDataFrame([], _COUNTS_BY_DAY)
+    return days.groupBy("location_id", "device_os").agg(
+        F.sum("total_events").cast("bigint").alias("total_events")
+    )
 
 
 def merge_daily_counts(spark: SparkSession, events_path: str, store_path: str,
@@ -224,14 +241,16 @@ def merge_daily_counts(spark: SparkSession, events_path: str, store_path: str,
                        received_since: dt.date | None = None) -> DataFrame:
     """Merge each UTC day of received events into stored (location, device) counts.
 
-    A batch is the rows received on one UTC date. Pending dates are merged in
-    date order, ``days_per_commit`` at a time (all pending when None); each
-    commit writes the new counts and the dates it covers in one step, so no date
-    is ever counted twice and a stopped job resumes with the first unmerged date.
-    ``max_commits`` bounds the work of one run. ``received_since`` limits the
-    search for pending days to arrivals from that UTC date on; the bound reaches
-    the Parquet scan, so row groups of older arrivals are skipped. Returns the
-    stored counts.
+    A batch is the rows received on one UTC date, and the store keeps the counts
+    of each. A date is pending when the feed's number of rows for it differs
+    from the stored one: it is new, or has grown since it was merged, as a day
+    does that was merged before it was over. A pending date's counts are taken
+    anew and replace its stored ones, so no row counts twice and none is missed.
+    Pending dates are merged in date order, ``days_per_commit`` at a time (all
+    when None); a stopped job resumes with the first unmerged date, and of two
+    overlapping runs the later commit is refused. ``max_commits`` bounds the work
+    of one run. ``received_since`` limits the search to arrivals from that UTC
+    date on; the bound reaches the Parquet scan. Returns the stored counts.
     """
     table = VersionedTable(spark, store_path)
     feed = read_events(spark, events_path)
@@ -239,18 +258,21 @@ def merge_daily_counts(spark: SparkSession, events_path: str, store_path: str,
         since = (received_since - _EPOCH_DATE).days * MICROS_PER_DAY
         feed = feed.where(F.col("received_at") >= F.timestamp_micros(F.lit(since)))
     events = feed.select(
-        "location_id", "device_os", "received_at", utc_date("received_at").alias("batch_date")
-    )
+        "location_id", "device_os", "received_at", utc_date("received_at").alias("received_date")
+    ).where(F.col("received_date").isNotNull())
+    version = table.next_version()
+    state = table.read()
     # Calendar days are few (one row per day), so the schedule is planned on the driver.
-    received_days = sorted(r["batch_date"] for r in events.select("batch_date").distinct().collect()
-                           if r["batch_date"] is not None)
-    merged = {r["batch_date"] for r in table.committed_dates().collect()}
-    pending = [d for d in received_days if d not in merged]
+    received = {r[0]: r[1] for r in events.groupBy("received_date").count().collect()}
+    merged = {} if state is None else {
+        r[0]: r[1] for r in state.groupBy("received_date").agg(F.sum("total_events")).collect()
+    }
+    pending = sorted(d for d, rows in received.items() if merged.get(d) != rows)
+    for day in pending:
+        if day in merged:
+            log.info("received day %s has changed from %d to %d rows", day, merged[day], received[day])
     step = days_per_commit or max(1, len(pending))
-    commits = 0
-    for start in range(0, len(pending), step):
-        if max_commits is not None and commits >= max_commits:
-            break
+    for start in range(0, len(pending), step)[:max_commits]:
         dates = pending[start:start + step]
         low = (dates[0] - _EPOCH_DATE).days * MICROS_PER_DAY
         high = ((dates[-1] - _EPOCH_DATE).days + 1) * MICROS_PER_DAY
@@ -259,21 +281,13 @@ def merge_daily_counts(spark: SparkSession, events_path: str, store_path: str,
                 (F.col("received_at") >= F.timestamp_micros(F.lit(low)))
                 & (F.col("received_at") < F.timestamp_micros(F.lit(high)))
             )
-            .where(F.col("batch_date").isin(dates))
+            .where(F.col("received_date").isin(dates))
         )
-        counts = events_by_location_device(batch)
-        state = table.read()
-        if state is not None:
-            counts = (
-                state.unionByName(counts)
-                .groupBy("location_id", "device_os")
-                .agg(F.sum("total_events").cast("bigint").alias("total_events"))
-            )
-        table.commit(counts, batch_dates=dates)
-        commits += 1
-    state = table.read()
-    if state is None:
-        return spark.createDataFrame(
-            [], "location_id int, device_os string, total_events bigint"
+        counts = batch.groupBy("received_date", "location_id", "device_os").agg(
+            F.count(F.lit(1)).alias("total_events")
         )
-    return state
+        if state is not None:
+            counts = state.where(~F.col("received_date").isin(dates)).unionByName(counts)
+        table.commit(counts, batch_dates=dates, version=version)
+        version, state = table.next_version(), table.read()
+    return merged_counts(spark, store_path)

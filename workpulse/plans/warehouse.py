@@ -12,8 +12,11 @@ from __future__ import annotations
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from workpulse.functions.dates import utc_month_start
 from workpulse.functions.values import parse_int_text
+from workpulse.operators import accounts
 from workpulse.operators import feed_health as health
 from workpulse.operators import relational as rel
 from workpulse.operators import reports as rep
@@ -38,13 +41,14 @@ from workpulse.plans import jobs
 from workpulse.plans import suites as S
 from workpulse.plans.legacy import LEGACY_CONFORM_SQL, conform_legacy, quarantined_legacy
 from workpulse.schema import INPUT_COLUMN_TYPES
-from workpulse.session import job_folder, table_path
+from workpulse.session import is_folder, job_folder, table_path
 from workpulse.sources.events import read_events, run_sql
 from workpulse.sources.suite_store import load_stored_suites as _load
 from workpulse.sources.suite_store import suite_drift as _drift
 from workpulse.sources.suite_store import save_suites, stored_rules
 from workpulse.sources.tables import VersionedTable
 from workpulse.streaming import live_reports as live
+from workpulse.streaming.ingest import ingest_event_files, read_ingested
 
 TOP_N = 20
 
@@ -213,6 +217,23 @@ def open_clock_ins(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_clock.open_clock_ins(_events(spark, data_dir))
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of continuous use per user, split at pauses of more than 30 minutes."""
+    return time_clock.user_sessions(_events(spark, data_dir))
+
+
+def dormant_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations silent for the last 30 days of the feed."""
+    return accounts.dormant_locations(_events(spark, data_dir))
+
+
+def account_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts per starting month and month of activity, over the feed and the legacy export."""
+    current = _events(spark, data_dir).select("company_id", utc_month_start("received_at").alias("month"))
+    legacy = conform_legacy(_legacy(spark, data_dir)).select("company_id", utc_month_start("created_at").alias("month"))
+    return accounts.account_retention(current.unionByName(legacy))
+
+
 # Legacy export and history
 
 def legacy_conform_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +266,7 @@ def history_first_week_activity(spark: SparkSession, data_dir: str) -> DataFrame
 def history_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busiest locations over the feed and every legacy row; times play no part."""
     current = _events(spark, data_dir).select("location_id")
-    legacy = _legacy(spark, data_dir).select(parse_int_text("LOCATION_ID").alias("location_id"))
+    legacy = _legacy(spark, data_dir).select(parse_int_text("LOCATION_ID", signed=False).alias("location_id"))
     return rep.top_locations(current.unionByName(legacy), TOP_N)
 
 
@@ -371,33 +392,50 @@ def events_by_location_device_merge(spark: SparkSession, data_dir: str) -> DataF
 
 # Streaming reports over the feed's files
 
-_FEED_FILE = "usage_events.parquet"
+def _feed_files(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folder and file pattern of the feed, which may be stored as one file or as a folder."""
+    path = table_path(data_dir, "usage_events")
+    return (path, "*.parquet") if is_folder(spark, path) else (data_dir, "usage_events.parquet")
 
 
-def _stream_paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str, str]:
+def _stream_output(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
     base = _folder(spark, job, data_dir)
-    return data_dir, f"{base}/output", f"{base}/checkpoint"
+    return f"{base}/output", f"{base}/checkpoint"
 
 
 def events_by_location_device_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location-device counts kept current from the feed's files as a stream."""
-    source, sink, checkpoint = _stream_paths(spark, "live_location_device", data_dir)
-    live.live_location_device_counts(spark, source, sink, checkpoint, file_glob=_FEED_FILE)
-    return live.latest_by_key(spark, sink, ["location_id", "device_os"], ["total_events"])
+    source, files = _feed_files(spark, data_dir)
+    sink, checkpoint = _stream_output(spark, "live_location_device", data_dir)
+    live.live_location_device_counts(spark, source, sink, checkpoint, file_glob=files)
+    schema = T.StructType.fromDDL("location_id int, device_os string, total_events bigint")
+    return live.latest_by_key(spark, sink, ["location_id", "device_os"], ["total_events"], schema)
 
 
 def first_week_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-week flags kept current from the feed's files as a stream."""
-    source, sink, checkpoint = _stream_paths(spark, "live_first_week", data_dir)
-    live.live_first_week_activity(spark, source, sink, checkpoint, file_glob=_FEED_FILE)
-    return live.latest_by_key(spark, sink, ["company_id"], ["timesheets_active_first_week"])
+    source, files = _feed_files(spark, data_dir)
+    sink, checkpoint = _stream_output(spark, "live_first_week", data_dir)
+    live.live_first_week_activity(spark, source, sink, checkpoint, file_glob=files)
+    schema = T.StructType.fromDDL("company_id int, timesheets_active_first_week boolean")
+    return live.latest_by_key(spark, sink, ["company_id"], ["timesheets_active_first_week"], schema)
 
 
 def top_locations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 busiest locations kept current from the feed's files as a stream."""
-    source, sink, checkpoint = _stream_paths(spark, "live_top_locations", data_dir)
-    live.live_top_locations(spark, source, sink, checkpoint, TOP_N, file_glob=_FEED_FILE)
-    return live.latest_snapshot(spark, sink).select("location_id", "total_count")
+    source, files = _feed_files(spark, data_dir)
+    sink, checkpoint = _stream_output(spark, "live_top_locations", data_dir)
+    live.live_top_locations(spark, source, sink, checkpoint, TOP_N, file_glob=files)
+    schema = T.StructType.fromDDL("location_id int, total_count bigint")
+    return live.latest_snapshot(spark, sink, schema).select("location_id", "total_count")
+
+
+def event_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the feed's files that are new since the last run; return all rows taken in so far."""
+    source, files = _feed_files(spark, data_dir)
+    sink, checkpoint = _stream_output(spark, "ingested_events", data_dir)
+    ingest_event_files(spark, source, sink, checkpoint, file_glob=files)
+    return read_ingested(spark, sink)
 
 
 # DuckDB statements over the stored tables that state what the jobs above return.
@@ -423,12 +461,25 @@ SELECT company_id,
 FROM both_feeds GROUP BY company_id
 """
 
+ACCOUNT_RETENTION_SQL = f"""
+WITH {_CONFORMED_CTE},
+active AS (
+  SELECT company_id, CAST(date_trunc('month', received_at AT TIME ZONE 'UTC') AS DATE) AS month FROM usage_events
+  UNION SELECT company_id, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) FROM conformed),
+started AS (
+  SELECT company_id, min(month) AS first_month FROM active WHERE company_id IS NOT NULL GROUP BY company_id),
+sizes AS (SELECT first_month, count(*) AS starting_accounts FROM started GROUP BY first_month)
+SELECT first_month, month, count(*) AS active_accounts, any_value(starting_accounts) AS starting_accounts
+FROM active JOIN started USING (company_id) JOIN sizes USING (first_month)
+WHERE month IS NOT NULL GROUP BY first_month, month
+"""
+
 HISTORY_TOP_LOCATIONS_SQL = r"""
 WITH both_feeds AS (
   SELECT location_id FROM usage_events
   UNION ALL
   SELECT TRY_CAST(nullif(regexp_extract(trim(LOCATION_ID, E' \t\n\r\f'),
-                                        '^([+-]?[0-9]+)(\.0*)?$', 1), '') AS INTEGER)
+                                        '^([0-9]+)(\.0*)?$', 1), '') AS INTEGER)
   FROM legacy_events)
 SELECT location_id, count(*) AS total_count FROM both_feeds WHERE location_id IS NOT NULL
 GROUP BY location_id ORDER BY total_count DESC, location_id LIMIT 20

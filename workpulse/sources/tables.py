@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from workpulse.session import path_exists
+from workpulse.session import claim_path, path_exists
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -68,19 +68,37 @@ class VersionedTable:
             return None
         return f"{self.path}/{row['folder'] or f'v={version:08d}'}"
 
-    def read(self) -> DataFrame | None:
-        """The current version, or None when nothing was committed."""
+    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
+        """The current version, or None when nothing was committed. ``schema`` keeps
+        the type of a partition column whose only value is NULL."""
         latest = self._latest()
         if latest is None:
             return None
         folder = latest["folder"] or f"v={int(latest['version']):08d}"
-        return self.spark.read.parquet(f"{self.path}/{folder}")
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(f"{self.path}/{folder}")
+
+    def _claim(self, version: int) -> str:
+        return f"{self.path}/_claims/v={version:08d}"
+
+    def next_version(self) -> int:
+        """The version that a commit would get now."""
+        version = self.current_version() + 1
+        # A writer that stopped between its claim and its log row used up a number.
+        while path_exists(self.spark, self._claim(version)):
+            version += 1
+        return version
 
     def commit(self, df: DataFrame, batch_dates: list[dt.date] | None = None,
                compression: str | None = None, max_records_per_file: int | None = None,
-               partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version in a new folder, then record it in the log."""
-        version = self.current_version() + 1
+               partition_by: list[str] | None = None, version: int | None = None) -> int:
+        """Write ``df`` as the next version in a new folder, then record it in the log.
+
+        A writer whose rows build on the current version asks for
+        ``next_version`` before it reads and passes it here. If another writer
+        took that version meanwhile, the commit is refused.
+        """
+        version = version or self.next_version()
         folder = f"v={version:08d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -90,6 +108,8 @@ class VersionedTable:
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.parquet(f"{self.path}/{folder}")
+        if not claim_path(self.spark, self._claim(version)):
+            raise RuntimeError(f"version {version} of {self.path} was committed by another writer")
         entry = self.spark.createDataFrame(
             [(version, dt.datetime.now(dt.timezone.utc), batch_dates, folder)], _LOG_SCHEMA
         )

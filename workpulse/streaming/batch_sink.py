@@ -69,9 +69,16 @@ class BatchSink:
             .drop("_n")
         )
 
-    def last_snapshot(self) -> int:
-        """Batch id of the latest committed snapshot, 0 when there is none."""
-        row = self.commits().where(F.col("snapshot")).agg(F.max(BATCH_COLUMN)).first()
+    def last_snapshot(self, before: int | None = None) -> int:
+        """Batch id of the latest committed snapshot, 0 when there is none.
+
+        A batch that is replayed passes its own id as ``before``, so that it
+        builds on the snapshot it was first built on and not on itself.
+        """
+        snapshots = self.commits().where(F.col("snapshot"))
+        if before is not None:
+            snapshots = snapshots.where(F.col(BATCH_COLUMN) < F.lit(before))
+        row = snapshots.agg(F.max(BATCH_COLUMN)).first()
         return int(row[0]) if row and row[0] is not None else 0
 
     def read(self, schema: T.StructType | None = None, since: int = 0,
@@ -90,6 +97,8 @@ class BatchSink:
                 schema.fields
                 + [T.StructField(BATCH_COLUMN, T.LongType()), T.StructField(ATTEMPT_COLUMN, T.StringType())]
             )
+            if not path_exists(self.spark, self.path):
+                return self.spark.createDataFrame([], stored).drop(ATTEMPT_COLUMN)
             written = self.spark.read.schema(stored).parquet(self.path)
         else:
             written = self.spark.read.parquet(self.path)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from workpulse.schema import EVENT_COLUMNS, INPUT_COLUMN_TYPES, type_name
+from workpulse.schema import EVENT_COLUMNS, EVENT_SCHEMA, INPUT_COLUMN_TYPES, type_name
 from workpulse.streaming.batch_sink import BatchSink
 
 log = logging.getLogger(__name__)
@@ -58,8 +58,11 @@ def type_problems(column_types: dict[str, str]) -> list[str]:
             problems.append(f"{column} missing")
         elif actual != expected:
             problems.append(f"{column} is {actual}, expected {expected}")
-    if "received_at" not in found:
+    arrival = found.get("received_at")
+    if arrival is None:
         problems.append("received_at missing")
+    elif arrival != "TimestampType":
+        problems.append(f"received_at is {arrival}, expected TimestampType")
     return problems
 
 
@@ -130,7 +133,10 @@ _FOOTER_READERS = 16
 
 def _batch_writer(spark: SparkSession, sink_path: str, rejects_path: str):
     def footer_problems(path: str) -> list[str]:
-        return schema_problems(spark.read.parquet(path).schema)
+        try:
+            return schema_problems(spark.read.parquet(path).schema)
+        except Exception as error:  # whatever a damaged file raises is the reason it is rejected for
+            return [f"unreadable: {type(error).__name__}"]
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
         # Footers of the batch's files are read by the executors in one job; the
@@ -168,7 +174,7 @@ def _batch_writer(spark: SparkSession, sink_path: str, rejects_path: str):
 def ingest_event_files(spark: SparkSession, landing_path: str, sink_path: str,
                        checkpoint_path: str, rejects_path: str | None = None,
                        max_files_per_trigger: int | None = None,
-                       available_now: bool = True):
+                       available_now: bool = True, file_glob: str = "*.parquet"):
     """Start (and, with ``available_now``, run to completion) the ingestion stream.
 
     Returns the StreamingQuery. ``landing_path`` is a folder that receives
@@ -177,7 +183,7 @@ def ingest_event_files(spark: SparkSession, landing_path: str, sink_path: str,
     reader = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_LISTING_SCHEMA)
-        .option("pathGlobFilter", "*.parquet")
+        .option("pathGlobFilter", file_glob)
         .option("recursiveFileLookup", "true")
     )
     reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
@@ -197,7 +203,7 @@ def ingest_event_files(spark: SparkSession, landing_path: str, sink_path: str,
 
 def read_ingested(spark: SparkSession, sink_path: str) -> DataFrame:
     """The ingested rows of committed batches, without the batch column."""
-    return BatchSink(spark, sink_path).read().select(*EVENT_COLUMNS)
+    return BatchSink(spark, sink_path).read(EVENT_SCHEMA).select(*EVENT_COLUMNS)
 
 
 def read_rejected(spark: SparkSession, rejects_path: str) -> DataFrame:

@@ -24,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from workpulse.operators.reports import (
     check_row_limit,
@@ -66,7 +67,7 @@ def _write_versioned(sink_path: str, keys: Sequence[str] = (), values: Sequence[
         sink = BatchSink(rows.sparkSession, sink_path)
         snapshot = bool(snapshot_every) and batch_id > 0 and batch_id % snapshot_every == 0
         if snapshot:
-            earlier = sink.read(rows.schema, since=sink.last_snapshot(), before=batch_id)
+            earlier = sink.read(rows.schema, since=sink.last_snapshot(batch_id), before=batch_id)
             # Current rows before this batch, overridden by this batch's rows.
             rows = _latest(
                 earlier.unionByName(rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))),
@@ -131,15 +132,17 @@ def live_top_locations(spark: SparkSession, source_path: str, sink_path: str,
 
 
 def latest_by_key(spark: SparkSession, sink_path: str, keys: Sequence[str],
-                  values: Sequence[str]) -> DataFrame:
+                  values: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
     """Current rows of an update-mode output: per key, the values of its latest batch,
-    reading only from the latest snapshot on."""
+    reading only from the latest snapshot on. With ``schema``, an output that has
+    received no events reads as empty."""
     sink = BatchSink(spark, sink_path)
-    return _latest(sink.read(since=sink.last_snapshot()), keys, values)
+    return _latest(sink.read(schema, since=sink.last_snapshot()), keys, values)
 
 
-def latest_snapshot(spark: SparkSession, sink_path: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, sink_path: str,
+                    schema: T.StructType | None = None) -> DataFrame:
     """Rows of the latest batch of a complete-mode output."""
     sink = BatchSink(spark, sink_path)
     last = sink.commits().agg(F.max(BATCH_COLUMN)).first()[0]
-    return sink.read(since=last if last is not None else 0).drop(BATCH_COLUMN)
+    return sink.read(schema, since=last if last is not None else 0).drop(BATCH_COLUMN)
