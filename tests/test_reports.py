@@ -154,11 +154,11 @@ def test_feed_health_reports_match_duckdb_on_odd_rows(spark, odd_dir, duck_odd):
     assert_same(W.duplicate_events_by_day(spark, odd_dir), duck_odd, health.DUPLICATE_EVENTS_BY_DAY_SQL)
 
 
-def test_large_cut_uses_distributed_positions(spark, mid_dir, monkeypatch):
-    events = spark.read.parquet(f"{mid_dir}/usage_events.parquet")
-    expected = spark_rows(rep.top_locations(events, 300))
-    monkeypatch.setattr(rep, "TOP_N_IN_ONE_TASK", 10)
-    assert spark_rows(rep.top_locations(events, 300)) == expected
+def test_large_cut_keeps_the_leading_rows(spark, mid_dir):
+    events = spark.read.parquet(f"{mid_dir}/usage_events.parquet").where("location_id IS NOT NULL")
+    counts = [tuple(r) for r in events.groupBy("location_id").count().collect()]
+    got = [tuple(r) for r in rep.top_locations(events, 300).collect()]
+    assert got == sorted(counts, key=lambda r: (-r[1], r[0]))[:300]
 
 
 @pytest.mark.parametrize("name", ["first_week_activity", "first_week_activity_by_month", "derived_table",
@@ -235,3 +235,12 @@ def test_command_line_writes_a_result(spark, small_dir, tmp_path):
     main(["top_locations", small_dir, "--out", out])
     written = spark.read.parquet(out)
     assert written.columns == ["location_id", "total_count"] and written.count() == 20
+
+
+def test_account_and_session_reports_match_duckdb(spark, mid_dir, duck_mid, odd_dir, duck_odd):
+    from workpulse.operators import accounts, time_clock
+
+    for folder, duck in ((mid_dir, duck_mid), (odd_dir, duck_odd)):
+        assert_same(W.dormant_locations(spark, folder), duck, accounts.DORMANT_LOCATIONS_SQL)
+        assert_same(W.account_retention(spark, folder), duck, W.ACCOUNT_RETENTION_SQL)
+        assert_same(W.user_sessions(spark, folder), duck, time_clock.USER_SESSIONS_SQL)

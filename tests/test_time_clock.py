@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, events_frame, spark_rows
@@ -39,8 +38,7 @@ def test_hand_built_sessions(spark):
                    (3, "2024-02-01"): (1, 1), (4, "2024-02-01"): (1, 1)}
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 16])
-def test_hot_user_day_gives_the_same_answer_for_any_salt(spark, buckets):
+def test_hot_user_day_is_counted_whole(spark):
     # One user-day holds most of the rows: alternating clock-ins and clock-outs.
     n = 30000
     hot = spark.range(n).select(
@@ -52,6 +50,6 @@ def test_hot_user_day_gives_the_same_answer_for_any_salt(spark, buckets):
         F.lit("ios").alias("device_os"),
         F.timestamp_micros(F.lit(1706745600000000) + F.col("id") * 1000).alias("received_at"),
     )
-    got = spark_rows(open_clock_ins(hot, salt_buckets=buckets))
+    got = spark_rows(open_clock_ins(hot))
     # The day ends with a clock-out, so no clock-in stays open.
     assert got == [(42, dt.date(2024, 2, 1), n // 2, 0)]

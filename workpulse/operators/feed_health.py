@@ -86,17 +86,18 @@ def active_accounts_by_month(events: DataFrame) -> DataFrame:
     users with any event, and the events. Events without a time are left out;
     NULL accounts or users are not counted as one.
 
-    The exact distinct counts are planned as an aggregate keyed by (month, area,
-    id) first, so a busy area's many users spread over tasks before the final
-    count per area.
+    Events are first reduced to one row per month, area, account and user, so the
+    exact distinct counts expand that much smaller table and not the feed.
     """
     return (
         events.where(F.col("created_at").isNotNull())
-        .groupBy(utc_month_start("created_at").alias("month"), "product_area")
+        .groupBy(utc_month_start("created_at").alias("month"), "product_area", "company_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("events"))
+        .groupBy("month", "product_area")
         .agg(
             F.count_distinct("company_id").alias("accounts"),
             F.count_distinct("user_id").alias("users"),
-            F.count(F.lit(1)).alias("events"),
+            F.sum("events").alias("events"),
         )
     )
 

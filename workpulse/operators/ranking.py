@@ -5,7 +5,7 @@ task. Here the rows are range-partitioned and sorted by ``orderBy``, the result
 checkpointed so the partition boundaries cannot change between the two passes
 below, and each row's position is its partition's offset plus its index inside
 the partition. The offsets come from one count per partition, a table with as
-many rows as there are partitions, which is the only thing broadcast.
+many rows as there are partitions.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from workpulse.session import shared_folder
 # monotonically_increasing_id() keeps the partition index in the upper 31 bits
 # and the row's index within its partition in the lower 33 bits.
 _ROW_INDEX_BITS = 33
-# The offsets table has one row per partition; beyond this it is joined by shuffle.
-_BROADCAST_PARTITION_LIMIT = 200_000
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
@@ -44,10 +42,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     offsets = sizes.select(
         "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
-    if ordered.rdd.getNumPartitions() <= _BROADCAST_PARTITION_LIMIT:
-        offsets = F.broadcast(offsets)
     local_index = F.col("_row_id") - F.shiftleft(F.col("_part").cast("long"), _ROW_INDEX_BITS)
-    position = (F.col("_offset") + local_index + F.lit(1)).cast("int")
+    position = (F.col("_offset") + local_index + F.lit(1)).cast("long")
     return (
         tagged.join(offsets, "_part")
         .select(position.alias(name), *[F.col(c) for c in df.columns])

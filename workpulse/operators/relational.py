@@ -18,7 +18,6 @@ from workpulse.functions.values import is_one_of, label_if, parse_int_text
 from workpulse.operators.ranking import with_position
 from workpulse.operators.reports import (
     TIMESHEET_AREAS,
-    TOP_N_IN_ONE_TASK,
     check_row_limit,
     events_by_location_device,
     first_week_timesheet_use,
@@ -90,21 +89,17 @@ def sort_desc(counts: DataFrame, value: str = "total_events",
     """All rows ordered by ``value`` descending, then ``keys`` ascending (NULL first),
     numbered by a ``position`` column 1, 2, ... in that order."""
     order = [F.col(value).desc()] + [F.col(k).asc_nulls_first() for k in keys]
-    return with_position(counts, order)
+    return with_position(counts, order).withColumn("position", F.col("position").cast("int"))
 
 
 def top_k(events: DataFrame, k: int = 50, by: str = "received_at") -> DataFrame:
     """The first ``k`` rows by ``by`` descending, ties by the other columns in table
-    order, ascending with NULL last. Planned as a per-partition top-k and one merge;
-    a k beyond ``TOP_N_IN_ONE_TASK`` is cut from distributed row positions."""
+    order, ascending with NULL last. Planned as a per-partition top-k and one merge."""
     check_row_limit(k)
     order: list[Column] = [F.col(by).desc()] + [
         F.col(c).asc_nulls_last() for c in events.columns if c != by
     ]
-    if k <= TOP_N_IN_ONE_TASK:
-        return events.orderBy(*order).limit(k)
-    ranked = with_position(events, order, "_position")
-    return ranked.where(F.col("_position") <= F.lit(k)).drop("_position")
+    return events.orderBy(*order).limit(k)
 
 
 def label_phones(events: DataFrame, column: str = "device_os",

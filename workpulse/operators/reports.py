@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from workpulse.functions.dates import utc_day_of_month, utc_month_start
 from workpulse.functions.values import is_one_of
-from workpulse.operators.ranking import with_position
 
 # The two spellings of the timesheets product area that count as timesheet use.
 TIMESHEET_AREAS: tuple[str, ...] = ("Timesheets", "timesheets")
@@ -38,25 +37,16 @@ def first_week_timesheet_use(area: str = "product_area", created: str = "created
     return is_one_of(area, areas) & (utc_day_of_month(created) <= F.lit(last_day))
 
 
-# Largest cut kept as a heap in each task and merged in one task; beyond it the
-# cut is taken from distributed row positions instead.
-TOP_N_IN_ONE_TASK = 100_000
-
-
 def rank_and_cut(counts: DataFrame, key: str, value: str, n: int) -> DataFrame:
     """The ``n`` rows with the largest ``value``, ties settled by the smaller ``key``.
 
     ``orderBy`` next to ``limit`` becomes a per-partition top-n followed by one
-    merge of at most n rows per partition (TakeOrderedAndProject). A cut larger
-    than ``TOP_N_IN_ONE_TASK`` would not fit one task, so it keeps the rows whose
-    distributed position is at most n.
+    merge of at most n rows per partition (TakeOrderedAndProject). For a large n
+    Spark sorts by range instead and takes the leading partitions.
     """
     check_row_limit(n)
     order = [F.col(value).desc(), F.col(key).asc()]
-    if n <= TOP_N_IN_ONE_TASK:
-        return counts.orderBy(*order).limit(n)
-    ranked = with_position(counts, order, "_position")
-    return ranked.where(F.col("_position") <= F.lit(n)).drop("_position")
+    return counts.orderBy(*order).limit(n)
 
 
 # Column holding a ranked report's row positions, for order checks.

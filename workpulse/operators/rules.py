@@ -18,8 +18,10 @@ on a missing column gives a failed row, never an error.
 
 from __future__ import annotations
 
+import decimal
 import functools
 import operator
+import re
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -154,7 +156,9 @@ def _bound(value: object, data_type: T.DataType) -> Column:
     NULL when the bound cannot be read as that type."""
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         if isinstance(value, str):
-            return parse_utc_text(F.lit(value))
+            # A bound may be a plain date, or a time without seconds.
+            text = re.sub(r"^(\d{4}-\d\d-\d\d)\Z", r"\1T00:00:00Z", value)
+            return parse_utc_text(F.lit(re.sub(r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(?!:)", r"\1:00", text)))
         return F.lit(value).try_cast("timestamp")
     if isinstance(data_type, T.DateType):
         return F.lit(str(value)).try_cast("date")
@@ -173,12 +177,39 @@ def _comparable(column: Column, data_type: T.DataType) -> Column:
     return column
 
 
+def _outside_decimals(column: Column, data_type: T.DecimalType, rule: Rule) -> Column:
+    """``_outside`` for decimals, exactly: bounds are rounded to the column's own scale
+    towards the side that leaves every comparison unchanged."""
+    tests: list[Column] = []
+    for value, strict, sign in ((rule.min_value, rule.strict_min, 1), (rule.max_value, rule.strict_max, -1)):
+        if value is None:
+            continue
+        try:
+            bound = decimal.Decimal(str(value))
+            up = strict == (sign < 0)
+            rounding = decimal.ROUND_CEILING if up else decimal.ROUND_FLOOR
+            with decimal.localcontext(prec=200):
+                bound = bound.quantize(decimal.Decimal(1).scaleb(-data_type.scale), rounding)
+        except decimal.InvalidOperation:
+            return F.lit(True)
+        if abs(bound) >= decimal.Decimal(10) ** (data_type.precision - data_type.scale):
+            # No value of the column reaches this bound.
+            tests.append(F.lit((bound > 0) == (sign > 0)))
+            continue
+        limit = F.lit(str(bound)).cast(data_type)
+        beyond = column < limit if sign > 0 else column > limit
+        tests.append(beyond | (column == limit) if strict else beyond)
+    return functools.reduce(operator.or_, tests, F.lit(False))
+
+
 def _outside(column: Column, data_type: T.DataType, rule: Rule) -> Column:
     """TRUE for a non-NULL value outside the rule's bounds; NaN is outside.
 
     A bound that cannot be read as the column's type puts every value outside,
     so a mistyped rule fails instead of passing unnoticed.
     """
+    if isinstance(data_type, T.DecimalType):
+        return _outside_decimals(column, data_type, rule)
     value = _comparable(column, data_type)
     tests: list[Column] = []
     if rule.min_value is not None:
@@ -244,6 +275,9 @@ def _sortable(column: Column, data_type: T.DataType) -> tuple[Column, str]:
         return column.cast("string"), "string"
     if isinstance(data_type, T.DateType):
         return F.unix_date(column).cast("bigint"), "bigint"
+    if isinstance(data_type, T.DecimalType) and data_type.precision <= 18:
+        # The digits as a whole number, which is exact.
+        return (column * F.lit(10 ** data_type.scale)).cast("bigint"), "bigint"
     if isinstance(data_type, (T.FloatType, T.DoubleType, T.DecimalType)):
         return column.cast("double"), "double"
     if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):

@@ -1,32 +1,28 @@
-"""Time-clock sessions left open: clock-ins with no clock-out after them.
+"""Sessions of users: clock-ins with no clock-out after them, and spans of continuous use.
 
 A clock-in is open when the same user has no clock-out at or after it on the
 same UTC day. The last clock-out per (user, day) is an ordinary partial
-aggregate. Joining it back to the clock-ins is salted: each clock-in gets one
-of ``salt_buckets`` buckets and the one-row-per-key side is repeated once per
-bucket, so a (user, day) that holds a large share of all rows is split over
-that many tasks instead of landing in one.
+aggregate, joined back to the clock-ins. A (user, day) that holds a large share
+of the clock-ins is split by Spark's adaptive skew join, as it has one row on the
+other side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workpulse.functions.dates import utc_date
 
 CLOCK_IN = "clock_in"
 CLOCK_OUT = "clock_out"
-SALT_BUCKETS = 16
 
 
-def open_clock_ins(events: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def open_clock_ins(events: DataFrame) -> DataFrame:
     """Per user and UTC day with a clock-in: ``clock_ins`` and ``open_clock_ins``.
 
     Events without a user or a time take no part.
     """
-    if salt_buckets < 1:
-        raise ValueError("salt_buckets must be at least 1")
     timed = events.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull()).select(
         "user_id", utc_date("created_at").alias("day"), "created_at", "event_action"
     )
@@ -34,15 +30,11 @@ def open_clock_ins(events: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataF
         timed.where(F.col("event_action") == F.lit(CLOCK_OUT))
         .groupBy("user_id", "day")
         .agg(F.max("created_at").alias("last_out"))
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     )
-    # The row id makes the bucket differ even between clock-ins at one instant.
     clock_ins = timed.where(F.col("event_action") == F.lit(CLOCK_IN)).select(
-        "user_id", "day", "created_at",
-        F.pmod(F.xxhash64("created_at", F.monotonically_increasing_id()), F.lit(salt_buckets))
-        .cast("int").alias("_salt"),
+        "user_id", "day", "created_at"
     )
-    paired = clock_ins.join(last_out, ["user_id", "day", "_salt"], "left")
+    paired = clock_ins.join(last_out, ["user_id", "day"], "left")
     still_open = F.col("last_out").isNull() | (F.col("created_at") > F.col("last_out"))
     return paired.groupBy("user_id", "day").agg(
         F.count(F.lit(1)).alias("clock_ins"),
@@ -50,7 +42,43 @@ def open_clock_ins(events: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataF
     )
 
 
-# DuckDB statement over the stored feed that states what the report returns.
+def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's events in sessions: a longer pause than ``gap_minutes`` starts the next.
+
+    Returns ``user_id, session_start, session_end, event_count``. Events without a
+    user or a time are left out. Events are reduced to one row per user and
+    instant before they are put in order, so repeated deliveries stay cheap.
+    """
+    instants = (
+        events.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy("user_id", "created_at")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    in_order = Window.partitionBy("user_id").orderBy("created_at")
+    micros = F.unix_micros("created_at")
+    pause = micros - F.lag(micros).over(in_order)
+    starts = F.coalesce(pause > F.lit(gap_minutes * 60_000_000), F.lit(True)).cast("int")
+    numbered = instants.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(in_order))
+    return numbered.groupBy("user_id", "_session").agg(
+        F.min("created_at").alias("session_start"),
+        F.max("created_at").alias("session_end"),
+        F.sum("n").alias("event_count"),
+    ).drop("_session")
+
+
+# DuckDB statements over the stored feed that state what the reports return.
+USER_SESSIONS_SQL = """
+WITH timed AS (
+  SELECT user_id, created_at, coalesce(created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE, true) AS starts
+  FROM usage_events WHERE user_id IS NOT NULL AND created_at IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY created_at)
+), numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS session FROM timed
+)
+SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS event_count
+FROM numbered GROUP BY user_id, session
+"""
+
 OPEN_CLOCK_INS_SQL = """
 WITH timed AS (
   SELECT user_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, created_at, event_action
