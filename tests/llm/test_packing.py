@@ -17,7 +17,7 @@ def test_word_by_word_ids_equal_those_of_the_whole_text():
         definition = file.read()
     whole, encoder, draw = Tokenizer.from_str(definition), packing.WordEncoder(definition), random.Random(6)
     parts = ["the", "It's", "l'été", "é", "́", " ", "\n", "\t", " ", " ", "1234", "İ", "ΟΔΟΣ", "<|endoftext|>",
-             "😀", "!!", "한국", "\u0000", "\u0085", "ß", "'", "s", "</w>", "<|", "\r\n", "​", "ﬁ"]
+             "😀", "!!", "한국", "\u0000", "\u0085", "ß", "'", "s", "</w>", "<|", "\r\n", "​", "ﬁ", "J", "̌", ".", ",", "<|ENDOFTEXT|>", "\x01"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(3000)]
     got = [np.frombuffer(b, dtype="<u4").tolist() for b in encoder.encode(texts)]
     assert got == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]

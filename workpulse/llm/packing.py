@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ SEQUENCE = 2048
 STEP = 8
 #: Id that ends each document.
 END = 1
-#: Words whose ids a task keeps at once.
-KEPT_WORDS = 400_000
+#: A control character that is one token of its own.
+SEPARATOR = "\x01"
+#: New words after which a Python worker sorts out what it remembers.
+KEPT_WORDS = 300_000
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -39,7 +42,8 @@ class WordEncoder:
     """Token ids of texts as little-endian 32-bit bytes, remembered word by word.
 
     The vocabulary drops white space and never joins characters across it, so a
-    text's ids are those of its words in a row.
+    text's ids are those of its words in a row. When ``KEPT_WORDS`` new words have
+    come together, those not met since the last time are forgotten.
     """
 
     def __init__(self, definition: str):
@@ -47,24 +51,50 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words} - self.known.keys())
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known = {}
-            new = list({word for words in split for word in words})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        if len(self.known) > KEPT_WORDS:
+            self.known, self.older = {}, self.known
+        missing = set().union(*split).difference(self.known)
+        met = missing & self.older.keys()
+        self.known.update((word, self.older[word]) for word in met)
+        self.learn([word for word in missing - met if SEPARATOR not in word])
+        for word in missing - self.known.keys():
+            self.known[word] = self.ids(word)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+    def ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def learn(self, words: list[str]) -> None:
+        """Encode many words at once, told apart by a separator that none of them holds."""
+        groups = [words[i : i + 500] for i in range(0, len(words), 500)]
+        joined = [f" {SEPARATOR} ".join(group) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, dtype="<u4")
+            ends = np.r_[np.flatnonzero(ids == self.separator), len(ids)] * 4
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(group, ends.tolist()):
+                self.known[word] = raw[start:end]
+                start = end + 4
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(definition)
+
+
 def token_pieces(documents: DataFrame, definition: str) -> DataFrame:
     """``doc_id, start, length, ids_crc32, doc_tokens``: each document cut at multiples of the sequence length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(definition)
+        encoder = word_encoder(definition)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
