@@ -73,7 +73,7 @@ WITH timed AS (
   FROM usage_events WHERE user_id IS NOT NULL AND created_at IS NOT NULL
   WINDOW w AS (PARTITION BY user_id ORDER BY created_at)
 ), numbered AS (
-  SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS session FROM timed
+  SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY created_at) AS session FROM timed
 )
 SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS event_count
 FROM numbered GROUP BY user_id, session
