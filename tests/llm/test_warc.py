@@ -41,3 +41,14 @@ def test_records_are_plain_gzip_members():
     record = warc.warc_record(3, "http://x", b"body", hashlib.sha1(b"body").hexdigest(), None, "2024-01-01T00:00:00Z")
     assert gzip.decompress(record + record).count(b"WARC/1.1\r\n") == 2
     assert warc.capture_key("https://www.Example.org:80/a b?q", 5) == "org,example,www)/a%20b?q 5"
+
+
+def test_pages_that_share_an_id_or_have_none(spark):
+    a, b = "a" * 1000, "b" * 1000
+    rows = [(1, a), (1, b), (1, "c" * 1000), (2, a), (3, b), (None, a), (None, "")]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("page_id", "'u' AS url", "html")
+    got = warc.archive_round_trip(pages, fresh_folder(spark, "archives")).collect()
+    digest = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    want = [(1, a, 2), (1, b, 3), (1, "c" * 1000, None), (2, a, None), (3, b, None), (None, a, None), (None, "", None)]
+    assert {(r.page_id, r.payload_digest, r.refers_to) for r in got} == {(i, digest(t), to) for i, t, to in want}
+    assert len(got) == len(rows)

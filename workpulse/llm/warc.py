@@ -86,7 +86,7 @@ def parse_record(member: bytes) -> dict[str, object]:
     revisit = fields["WARC-Type"] == "revisit"
     if not revisit and (len(payload) != declared or hashlib.sha1(payload).hexdigest() != digest):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    number = lambda name: int(fields[name].rpartition(":")[2].rstrip(">")) if name in fields else None
+    number = lambda name: int(found[1]) if (found := re.search(r":(-?\d+)>$", fields.get(name, ""))) else None
     return {
         "page_id": number("WARC-Record-ID"), "payload_bytes": declared, "payload_digest": digest,
         "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"), "url": fields["WARC-Target-URI"],
@@ -101,11 +101,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     files of its own under new names, and only files of finished tasks are
     listed in the result, so a task that is run again does no harm.
     """
-    body = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    sized = body.select("page_id", F.sha1(F.encode("html", "UTF-8")).alias("digest"), F.octet_length("html").alias("bytes"))
+    html = F.coalesce("html", F.lit(""))
+    body = pages.select(
+        "page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"), F.sha1(F.encode(html, "UTF-8")).alias("digest")
+    )
+    sized = body.select("page_id", "digest", F.octet_length("html").alias("bytes"))
     large = sized.where(F.col("bytes") >= REVISIT_BYTES)
     repeated = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = large.join(repeated, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    revisits = large.join(repeated, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,9 +123,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                         out.close()
                     name, at = f"{root}/{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(name, compression=None)
-                payload = row["html"].encode()
                 member = warc_record(
-                    row["page_id"], row["url"], payload, hashlib.sha1(payload).hexdigest(), row["refers_to"], date
+                    row["page_id"], row["url"], row["html"].encode(), row["digest"], row["refers_to"], date
                 )
                 out.write(member)
                 places.append((capture_key(row["url"], row["page_id"]), row["page_id"], name, at, len(member)))
@@ -132,7 +134,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         if out is not None:
             out.close()
 
-    return stored(body.join(revisits, "page_id", "left").mapInArrow(run, CAPTURE), "captures")
+    return stored(body.join(revisits, ["page_id", "digest"], "left").mapInArrow(run, CAPTURE), "captures")
 
 
 def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -227,8 +229,9 @@ def archive_round_trip(pages: DataFrame, folder: str) -> DataFrame:
     """Write, index, look up and read back every page.
 
     Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to,
-    url``. NULL html is an empty payload and a NULL url an empty one; repeated
-    rows are stored each; an empty table gives no rows.
+    url``. NULL html is an empty payload and a NULL url an empty one; a page
+    without id is stored in full; repeated rows and rows that share an id are
+    stored each; an empty table gives no rows.
     """
     captures = write_archives(pages, folder)
     return read_records(look_up(index_captures(captures), captures.select("key")), folder)
