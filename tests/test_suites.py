@@ -145,13 +145,18 @@ def _python_drift(rows):
         if len(versions) < 2:
             continue
         versions.sort(key=lambda v: v[0], reverse=True)
-        current, previous = versions[0][1], versions[1][1]
-        for i in range(max(len(current), len(previous))):
-            a = previous[i] if i < len(previous) else None
-            b = current[i] if i < len(current) else None
-            if a != b:
-                kind = "added" if a is None else "removed" if b is None else "changed"
-                changes.add((name, i + 1, kind))
+        current, previous = (list(enumerate(v[1], 1)) for v in versions[:2])
+        for no, rule in list(current):
+            twin = next((p for p in previous if p[1] == rule), None)
+            if twin:
+                current.remove((no, rule))
+                previous.remove(twin)
+        for no, rule in current:
+            edited = next((p for p in previous if p[1][:2] == rule[:2]), None)
+            if edited:
+                previous.remove(edited)
+            changes.add((name, no, "changed" if edited else "added"))
+        changes |= {(name, no, "removed") for no, _ in previous}
     return changes
 
 

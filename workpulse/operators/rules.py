@@ -61,7 +61,8 @@ class Rule:
     ``columns`` holds one name, or several for a compound rule. ``order_by`` is
     the row order a decreasing rule walks: pairs of (column, ascending). Bounds
     of a range rule may be numbers or text; text on a timestamp column is an
-    ISO 8601 instant.
+    ISO 8601 instant. ``other_arguments`` are pairs of name and JSON text that a
+    stored rule carries and no check reads; ``meta`` is its stored remarks as JSON.
     """
 
     kind: str
@@ -73,6 +74,8 @@ class Rule:
     strict_min: bool = False
     strict_max: bool = False
     order_by: tuple[tuple[str, bool], ...] = field(default=())
+    other_arguments: tuple[tuple[str, str], ...] = ()
+    meta: str = "{}"
 
     @property
     def target(self) -> str | None:

@@ -8,11 +8,11 @@ one row per saved version: ``suite_name, saved_at, body``.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from workpulse.operators import rules as R
 from workpulse.operators.reports import RANK_COLUMN
+from workpulse.plans.documents import KNOWN_ARGUMENTS, from_json, rule_fields, to_json
 from workpulse.schema import INPUT_COLUMN_TYPES
 
 # Stored expectation types and the rule kind each one means.
@@ -88,27 +88,22 @@ def stock_suites(n: int = 20) -> dict[str, list[R.Rule]]:
 
 
 def rule_to_expectation(rule: R.Rule) -> dict:
-    """The stored form of a rule."""
-    kwargs: dict[str, object] = {}
-    if rule.kind == R.COMPOUND_UNIQUE:
-        kwargs["column_list"] = list(rule.columns)
+    """The stored form of a rule, with everything that ``rule_from_expectation`` reads."""
+    arguments: dict[str, object] = {}
+    if rule.kind == R.COMPOUND_UNIQUE or len(rule.columns) > 1:
+        arguments["column_list"] = list(rule.columns)
     elif rule.columns:
-        kwargs["column"] = rule.columns[0]
-    if rule.kind == R.COLUMN_TYPE:
-        kwargs["type_"] = rule.type_name
-    if rule.kind == R.ROW_COUNT:
-        kwargs["value"] = rule.row_count
-    if rule.kind == R.BETWEEN:
-        kwargs["min_value"] = rule.min_value
-        kwargs["max_value"] = rule.max_value
-        if rule.strict_min:
-            kwargs["strict_min"] = True
-        if rule.strict_max:
-            kwargs["strict_max"] = True
+        arguments["column"] = rule.columns[0]
+    given = {"type_": rule.type_name, "value": rule.row_count, "min_value": rule.min_value, "max_value": rule.max_value}
+    arguments |= {name: value for name, value in given.items() if value is not None}
+    arguments |= {name: True for name in ("strict_min", "strict_max") if getattr(rule, name)}
+    if rule.order_by:
+        arguments["order_by"] = [list(pair) for pair in rule.order_by]
+    arguments |= {name: from_json(text) for name, text in rule.other_arguments}
     return {
         "expectation_type": _EXPECTATION_TYPES.get(rule.kind, rule.kind),
-        "meta": {},
-        "kwargs": kwargs,
+        "meta": from_json(rule.meta),
+        "kwargs": arguments,
     }
 
 
@@ -116,7 +111,7 @@ def suite_document(name: str, rules: Sequence[R.Rule]) -> str:
     """A suite as one JSON document in the stored format."""
     from workpulse import __version__
 
-    return json.dumps(
+    return to_json(
         {
             "expectation_suite_name": name,
             "meta": {"library_version": f"workpulse {__version__}"},
@@ -127,16 +122,24 @@ def suite_document(name: str, rules: Sequence[R.Rule]) -> str:
     )
 
 
-def rule_from_row(row) -> R.Rule:
-    """A rule from one row of ``load_stored_suites``."""
-    kind = EXPECTATION_KINDS.get(row["expectation_type"], row["expectation_type"])
+def rule_from_expectation(text: str) -> R.Rule:
+    """A rule from its stored JSON; number bounds keep their written digits."""
+    expectation = from_json(text)
+    fields, arguments = rule_fields(expectation), expectation["kwargs"]
+    kind = fields["expectation_type"]
+    # An argument that its field cannot hold, such as a value that is no row count, is carried along.
+    held = {"value": fields["row_count"] is not None}
+    other = {k: v for k, v in arguments.items() if k not in KNOWN_ARGUMENTS or not held.get(k, True)}
     return R.Rule(
-        kind=kind,
-        columns=tuple(row["columns"] or ()),
-        type_name=row["type_name"],
-        row_count=row["row_count"],
-        min_value=row["min_value"],
-        max_value=row["max_value"],
-        strict_min=bool(row["strict_min"]),
-        strict_max=bool(row["strict_max"]),
+        kind=EXPECTATION_KINDS.get(kind, kind),
+        columns=tuple(fields["columns"] or ()),
+        type_name=fields["type_name"],
+        row_count=fields["row_count"],
+        min_value=arguments.get("min_value"),
+        max_value=arguments.get("max_value"),
+        strict_min=fields["strict_min"],
+        strict_max=fields["strict_max"],
+        order_by=tuple((column, ascending) for column, ascending in arguments.get("order_by", ())),
+        other_arguments=tuple((name, to_json(value)) for name, value in other.items()),
+        meta=to_json(expectation.get("meta", {})),
     )

@@ -155,9 +155,9 @@ def cast_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Stock reports and their variants
 
-def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 locations with the most events."""
-    return rep.top_locations(_events(spark, data_dir), TOP_N)
+def top_locations(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` locations with the most events."""
+    return rep.top_locations(_events(spark, data_dir), n)
 
 
 def first_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,16 +354,19 @@ def validate_stored_result_suites(spark: SparkSession, data_dir: str) -> DataFra
 
 # Jobs that write tables
 
-def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_job(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Write the three stock reports of the feed; one row per written table."""
-    return jobs.report_job(spark, table_path(data_dir, "usage_events"),
-                           _folder(spark, "reports", data_dir), TOP_N)
+    return jobs.report_job(spark, table_path(data_dir, "usage_events"), _folder(spark, "reports", data_dir), n)
 
 
-def validated_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report job, then the input and report suites: 24 result rows."""
-    return jobs.validated_report_job(spark, table_path(data_dir, "usage_events"),
-                                     _folder(spark, "validated_reports", data_dir), TOP_N)
+def validated_report_job(spark: SparkSession, data_dir: str, n: int = TOP_N, save_suites: bool = False) -> DataFrame:
+    """The report job, then the input and report suites: 24 result rows.
+
+    With ``save_suites`` the suites are first saved to this job's suite store.
+    """
+    out = _folder(spark, "validated_reports", data_dir)
+    return jobs.validated_report_job(spark, table_path(data_dir, "usage_events"), out, n,
+                                     suite_store=f"{out}/suites", save_suites_first=save_suites)
 
 
 def validation_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,21 @@ same name for every reader while the history stays in the table.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from workpulse.operators.rules import Rule
-from workpulse.plans.suites import rule_from_row, suite_document
+from workpulse.plans.documents import parse_suite
+from workpulse.plans.suites import rule_from_expectation, suite_document
+
+# The parsing step runs in tasks and is shipped with the job.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STORE_SCHEMA = T.StructType(
     [
@@ -25,12 +32,14 @@ STORE_SCHEMA = T.StructType(
     ]
 )
 
-# The parts of a stored document the loader reads. Bounds are read as text, so
-# numbers keep their written digits and ISO times stay text.
-_DOCUMENT_SCHEMA = (
-    "struct<expectations: array<struct<expectation_type: string, kwargs: struct<"
-    "column: string, column_list: array<string>, type_: string, value: bigint, "
-    "min_value: string, max_value: string, strict_min: boolean, strict_max: boolean>>>>"
+_RULE_COLUMNS = (
+    "expectation_type string, columns array<string>, type_name string, row_count bigint, "
+    "min_value string, max_value string, strict_min boolean, strict_max boolean"
+)
+_RULE_NAMES = [field.split()[0] for field in _RULE_COLUMNS.split(", ")]
+_PARSED_SCHEMA = (
+    "suite_name string, saved_at timestamp, reason string, "
+    f"rules array<struct<{_RULE_COLUMNS}, definition string>>"
 )
 
 
@@ -53,41 +62,35 @@ def current_versions(suites: DataFrame) -> DataFrame:
 
 
 def _parse(versions: DataFrame) -> DataFrame:
-    """Versions with a readability flag and the parsed document."""
-    return versions.select(
-        "suite_name",
-        "saved_at",
-        F.try_parse_json("body").isNotNull().alias("_is_json"),
-        F.from_json("body", _DOCUMENT_SCHEMA).alias("_doc"),
-    )
+    """``suite_name, saved_at, reason, rules``: each document parsed once.
 
+    ``reason`` tells why a version cannot be read and is NULL for the others.
+    """
+    kind = pa.list_(pa.struct([
+        ("expectation_type", pa.string()), ("columns", pa.list_(pa.string())), ("type_name", pa.string()),
+        ("row_count", pa.int64()), ("min_value", pa.string()), ("max_value", pa.string()),
+        ("strict_min", pa.bool_()), ("strict_max", pa.bool_()), ("definition", pa.string()),
+    ]))
 
-def _readable():
-    """A parsed version is readable when it is JSON with an expectations list."""
-    return F.col("_is_json") & F.col("_doc.expectations").isNotNull()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [parse_suite(body) for body in batch.column("body").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("suite_name"), batch.column("saved_at"),
+                 pa.array([reason for reason, _ in found], pa.string()),
+                 pa.array([rules for _, rules in found], kind)],
+                ["suite_name", "saved_at", "reason", "rules"],
+            )
+
+    return versions.select("suite_name", "saved_at", "body").mapInArrow(run, _PARSED_SCHEMA)
 
 
 def _rule_rows(parsed: DataFrame, *keep: str) -> DataFrame:
     """One row per rule of each readable parsed version, in document order."""
-    kwargs = F.col("_e.kwargs")
     return (
-        parsed.where(_readable())
-        .select(*keep, "suite_name", F.posexplode("_doc.expectations").alias("_pos", "_e"))
-        .select(
-            *keep,
-            F.col("suite_name").alias("suite"),
-            (F.col("_pos") + 1).cast("int").alias("rule_no"),
-            F.col("_e.expectation_type").alias("expectation_type"),
-            F.when(kwargs["column"].isNotNull(), F.array(kwargs["column"]))
-            .otherwise(kwargs["column_list"])
-            .alias("columns"),
-            kwargs["type_"].alias("type_name"),
-            kwargs["value"].alias("row_count"),
-            kwargs["min_value"].alias("min_value"),
-            kwargs["max_value"].alias("max_value"),
-            F.coalesce(kwargs["strict_min"], F.lit(False)).alias("strict_min"),
-            F.coalesce(kwargs["strict_max"], F.lit(False)).alias("strict_max"),
-        )
+        parsed.where(F.col("reason").isNull())
+        .select(*keep, F.col("suite_name").alias("suite"), F.posexplode("rules").alias("_pos", "_rule"))
+        .select(*keep, "suite", (F.col("_pos") + 1).cast("int").alias("rule_no"), "_rule.*")
     )
 
 
@@ -99,62 +102,62 @@ def load_stored_suites(suites: DataFrame) -> tuple[DataFrame, DataFrame]:
     versions never apply, even when the current one is broken.
     """
     current = _parse(current_versions(suites))
-    quarantine = current.where(~_readable()).select(
-        "suite_name",
-        "saved_at",
-        F.when(~F.col("_is_json"), F.lit("body is not a complete JSON document"))
-        .otherwise(F.lit("body has no expectations list"))
-        .alias("reason"),
-    )
-    return _rule_rows(current), quarantine
-
-
-_RULE_FIELDS = ("expectation_type", "columns", "type_name", "row_count", "min_value",
-                "max_value", "strict_min", "strict_max")
+    quarantine = current.where(F.col("reason").isNotNull()).select("suite_name", "saved_at", "reason")
+    return _rule_rows(current).select("suite", "rule_no", *_RULE_NAMES), quarantine
 
 
 def suite_drift(suites: DataFrame) -> DataFrame:
     """Rules added, removed or changed between each suite's two latest readable versions.
 
-    Versions that cannot be read are skipped, so a broken save never hides an
-    edit. Columns: ``suite, rule_no, change, previous, current``, where
-    ``previous`` and ``current`` are the rule as JSON (NULL when absent) and
-    ``change`` is 'added', 'removed' or 'changed'. Suites with one readable
-    version, and rules that did not change, give no rows.
+    Rules found in both versions are set aside wherever they stand. The others
+    are matched by type and columns, in document order. Versions that cannot be
+    read are skipped, so a broken save never hides an edit. Columns: ``suite,
+    rule_no, change, previous, current``, where ``previous`` and ``current`` are
+    the rule as JSON (NULL when absent), ``change`` is 'added', 'removed' or
+    'changed', and ``rule_no`` is the position in the current version, or in the
+    previous one for a removed rule.
     """
-    readable = _parse(suites).where(_readable())
+    readable = _parse(suites).where(F.col("reason").isNull())
     newest = Window.partitionBy("suite_name").orderBy(F.col("saved_at").desc())
     ranked = readable.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= 2)
     with_two = ranked.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("suite_name")))
     rules = _rule_rows(with_two.where(F.col("_versions") == 2), "_rank").select(
-        "_rank", "suite", "rule_no", F.to_json(F.struct(*_RULE_FIELDS)).alias("rule")
+        "_rank", "suite", "rule_no", "definition",
+        F.to_json(F.struct("expectation_type", "columns")).alias("_key"),
+    )
+    repeat = F.row_number().over(Window.partitionBy("suite", "_rank", "definition").orderBy("rule_no"))
+    in_both = F.count(F.lit(1)).over(Window.partitionBy("suite", "definition", "_repeat"))
+    edited = rules.withColumn("_repeat", repeat).withColumn("_found", in_both).where(F.col("_found") == 1)
+    turn = F.row_number().over(Window.partitionBy("suite", "_rank", "_key").orderBy("rule_no"))
+    side = lambda rank: F.max(F.when(F.col("_rank") == rank, F.struct("rule_no", "definition")))
+    matched = edited.withColumn("_turn", turn).groupBy("suite", "_key", "_turn").agg(
+        side(1).alias("_current"), side(2).alias("_previous")
     )
-    current = rules.where(F.col("_rank") == 1).select("suite", "rule_no", F.col("rule").alias("current"))
-    previous = rules.where(F.col("_rank") == 2).select("suite", "rule_no", F.col("rule").alias("previous"))
-    both = previous.join(current, ["suite", "rule_no"], "full_outer")
     change = (
-        F.when(F.col("previous").isNull(), F.lit("added"))
-        .when(F.col("current").isNull(), F.lit("removed"))
+        F.when(F.col("_previous").isNull(), F.lit("added"))
+        .when(F.col("_current").isNull(), F.lit("removed"))
         .otherwise(F.lit("changed"))
     )
-    return both.where(~F.col("previous").eqNullSafe(F.col("current"))).select(
-        "suite", "rule_no", change.alias("change"), "previous", "current"
+    return matched.select(
+        "suite", F.coalesce("_current.rule_no", "_previous.rule_no").alias("rule_no"), change.alias("change"),
+        F.col("_previous.definition").alias("previous"), F.col("_current.definition").alias("current"),
     )
 
 
-def stored_rules(suites: DataFrame, names: Sequence[str]) -> dict[str, list[Rule]]:
-    """The current rules of the named suites, in document order.
+def readable_suites(suites: DataFrame, names: Sequence[str]) -> dict[str, list[Rule]]:
+    """The current rules of those of the named suites that exist and can be read, in document order.
 
     Rule definitions are a few rows per suite; they are brought to the driver
     because they decide the plan that evaluates them.
     """
-    rules, _ = load_stored_suites(suites)
-    rows = rules.where(F.col("suite").isin(list(names))).collect()
-    by_suite: dict[str, list[tuple[int, Rule]]] = {name: [] for name in names}
-    for row in rows:
-        by_suite[row["suite"]].append((row["rule_no"], rule_from_row(row)))
-    return {name: [rule for _, rule in sorted(items, key=lambda i: i[0])]
-            for name, items in by_suite.items()}
+    current = _parse(current_versions(suites.where(F.col("suite_name").isin(list(names)))))
+    rows = current.where(F.col("reason").isNull()).select("suite_name", "rules.definition").collect()
+    return {row["suite_name"]: [rule_from_expectation(text) for text in row["definition"]] for row in rows}
+
+
+def stored_rules(suites: DataFrame, names: Sequence[str]) -> dict[str, list[Rule]]:
+    """Like ``readable_suites``, with no rules for a suite that is missing or cannot be read."""
+    return {name: [] for name in names} | readable_suites(suites, names)
 
 
 # DuckDB statement over the stored suites that states what the loader returns.
