@@ -194,18 +194,20 @@ def repeated_paragraphs(documents: DataFrame) -> DataFrame:
         found.groupBy("digest").agg(F.min(node).alias("node"), F.count("*").alias("copies"), F.first("bands").alias("bands")),
         "different-paragraphs",
     )
+    # Most buckets hold one paragraph. They are counted by key alone, so that only the others carry more.
     banded = different.select("node", F.posexplode("bands").alias("band", "key")).select(
-        "node", F.xxhash64("band", "key").alias("bucket")
+        F.xxhash64("band", "key").alias("bucket"), "node.doc_id", "node.start"
     )
+    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    candidates = stored(banded.join(shared, "bucket").select("bucket", node.alias("node")), "candidates")
     # Near copies meet in many bands with the same partners; one such bucket is enough.
     buckets = (
-        banded.groupBy("bucket")
+        candidates.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.min("node").alias("hub"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
-        .where("size > 1")
         .groupBy("size", "hub", "who")
         .agg(F.min("bucket").alias("bucket"))
     )
-    members = stored(banded.join(buckets.select("bucket", "size", "hub"), "bucket"), "buckets")
+    members = stored(candidates.join(buckets.select("bucket", "size", "hub"), "bucket"), "buckets")
     sets = stored(shingle_sets(documents, members.select("node").distinct()), "shingles")
     # First every member against the first of its bucket, which settles groups of near copies of any size.
     stars = members.where("node != hub").select("node", "hub").distinct()
