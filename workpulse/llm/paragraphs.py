@@ -96,7 +96,10 @@ def paragraph_signatures(documents: DataFrame) -> DataFrame:
 
 def shingle_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """``node, shingles`` of the paragraphs in ``wanted(node: struct<doc_id, start>)``."""
-    starts = wanted.groupBy(F.col("node.doc_id").alias("wanted_id")).agg(F.collect_set("node.start").alias("starts"))
+    # Written first, so that Spark knows its size and shuffles the texts only if it is large.
+    starts = stored(
+        wanted.groupBy(F.col("node.doc_id").alias("wanted_id")).agg(F.collect_set("node.start").alias("starts")), "wanted"
+    )
     rows = texts(documents).join(starts, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "starts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +201,7 @@ def repeated_paragraphs(documents: DataFrame) -> DataFrame:
     banded = different.select("node", F.posexplode("bands").alias("band", "key")).select(
         F.xxhash64("band", "key").alias("bucket"), "node.doc_id", "node.start"
     )
-    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = stored(banded.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
     candidates = stored(banded.join(shared, "bucket").select("bucket", node.alias("node")), "candidates")
     # Near copies meet in many bands with the same partners; one such bucket is enough.
     buckets = (
