@@ -49,5 +49,24 @@ def test_whole_table(spark):
     assert secrets.find_secrets(frame.limit(0)).count() == 0
 
 
+def test_many_secrets_without_a_form_are_found_by_models_of_the_same_texts(spark):
+    draw = random.Random(5)
+    words = [a + b for a in ("read", "file", "count", "user", "sess", "table", "load") for b in ("er", "ing", "ion", "s", "able", "ment")]
+    rows, planted = [], {}
+    for i in range(300):
+        planted[i] = "".join(draw.choices(string.ascii_letters + string.digits, k=32))
+        name = "_".join(draw.choices(words, k=4))
+        rows.append((i, f"{' '.join(draw.choices(words, k=40))} {name} /{name.replace('_', '/')} {'=' * 20} {draw.randrange(10**15, 10**16)} {planted[i]} end"))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = dict(rows)
+    right = 0
+    for r in secrets.find_secrets(frame).collect():
+        start = texts[r.doc_id].index(planted[r.doc_id])
+        right += r.spans == f"random:{start}:{start + 32}"
+    assert right >= 0.98 * len(rows)
+    left = {r.doc_id: r.text for r in secrets.redact_secrets(frame).collect()}
+    assert sum(planted[i] in left[i] for i in left) <= 0.02 * len(rows)
+
+
 def test_redaction_covers_overlapping_spans():
     assert secrets.redact("a bcdefg h", [(2, 0, 6), (4, 2, 8)]) == "a [secret] h"

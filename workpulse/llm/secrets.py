@@ -3,13 +3,18 @@
 The patterns find assigned passwords and tokens, access keys and long hex
 strings. Other secrets have no telling form but are random. Two character
 Markov models, one of random strings and one of ordinary identifiers, tell
-them apart: a string is a finding if the first explains it much better.
+them apart: a string is a finding if the first explains it much better. What is
+ordinary is learned from words that recur in several documents, never from
+strings that could be secrets themselves.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workpulse.llm.shared import read_table, texts
+from workpulse.llm.shared import read_table, stored, texts
 
 KINDS = ("assign", "access", "hex", "random")
 #: re.ASCII keeps the ignored case to the letters A to Z.
@@ -31,6 +36,21 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 IDENTIFIER = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
 #: Documents that the models are trained on at most.
 TRAINING_DOCUMENTS = 20_000
+#: Words of running text, and the number of training documents from which one counts as ordinary.
+WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{3,15}(?![A-Za-z0-9+/_=-])")
+RECURRING = 3
+#: Words inside an identifier, and the share of its letters that known words must make up.
+PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+KNOWN_SHARE = 0.8
+#: Share of ordinary strings that the threshold must leave alone.
+LEFT_ALONE = 0.999
+#: Characters that credentials are drawn from: hex, Base32, letters and digits, and both forms of Base64.
+ALPHABETS = tuple(
+    string.digits + more
+    for more in ("abcdef", string.ascii_uppercase, string.ascii_lowercase, *(string.ascii_letters + s for s in ("", "+/", "-_")))
+)
+#: Random examples drawn besides those found.
+DRAWN = 6000
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -49,9 +69,9 @@ class CharacterModels:
     ratios: np.ndarray
     threshold: float
 
-    def score(self, string: str) -> float:
+    def score(self, value: str) -> float:
         """Mean log-likelihood ratio per character; the string must be ASCII."""
-        codes = np.frombuffer(b"\x00" + string.encode("ascii"), dtype=np.uint8)
+        codes = np.frombuffer(b"\x00" + value.encode("ascii"), dtype=np.uint8)
         return float(self.ratios[codes[:-1], codes[1:]].mean())
 
 
@@ -59,60 +79,94 @@ def train_models(samples: list[tuple[str, bool]]) -> CharacterModels:
     """Fit both models on strings labelled random or not.
 
     Four of five samples give the smoothed pair counts. The threshold is the
-    middle between the classes on the rest, and never below any ordinary string
-    there, so ordinary identifiers are left alone. Without samples of both
-    classes nothing is a finding.
+    middle between the classes on the rest, or higher if ``LEFT_ALONE`` of the
+    ordinary strings there need it, so a few odd samples cannot push it up.
+    Without samples of both classes nothing is a finding.
     """
     counts = {True: np.full((128, 128), 0.05), False: np.full((128, 128), 0.05)}
     held: dict[bool, list[str]] = {True: [], False: []}
-    for i, (string, is_random) in enumerate(samples):
+    for i, (value, is_random) in enumerate(samples):
         if i % 5 == 4:
-            held[is_random].append(string)
+            held[is_random].append(value)
         else:
-            codes = np.frombuffer(b"\x00" + string.encode("ascii"), dtype=np.uint8)
+            codes = np.frombuffer(b"\x00" + value.encode("ascii"), dtype=np.uint8)
             np.add.at(counts[is_random], (codes[:-1], codes[1:]), 1)
     log = {k: np.log(c / c.sum(axis=1, keepdims=True)) for k, c in counts.items()}
     models = CharacterModels(log[True] - log[False], 0.0)
     if not held[True] or not held[False]:
         return CharacterModels(models.ratios, float("inf"))
-    ordinary, random = ([models.score(s) for s in held[k]] for k in (False, True))
-    middle = (float(np.median(ordinary)) + float(np.median(random))) / 2
-    return CharacterModels(models.ratios, max(middle, max(ordinary) + 0.05))
+    ordinary, drawn = ([models.score(s) for s in held[k]] for k in (False, True))
+    middle = (float(np.median(ordinary)) + float(np.median(drawn))) / 2
+    return CharacterModels(models.ratios, max(middle, float(np.quantile(ordinary, LEFT_ALONE))))
+
+
+def is_ordinary(value: str, words: set[str]) -> bool:
+    """Whether a string has no letters, or nearly all of them in known words."""
+    parts = PART.findall(value)
+    return sum(len(p) for p in parts if p.lower() in words) >= KNOWN_SHARE * sum(map(len, parts))
+
+
+def joined_words(words: list[str], draw: random.Random) -> list[str]:
+    """Identifiers made of the given words in the usual styles, one per word."""
+    out = []
+    for word in words:
+        parts = [word]
+        while sum(map(len, parts)) < 16:
+            parts.append(draw.choice(words))
+        style = draw.choice(("", "_", "-", "/", "capitals", "constant"))
+        if style == "capitals":
+            out.append("".join(p.capitalize() for p in parts))
+        elif style == "constant":
+            out.append("_".join(parts).upper())
+        else:
+            out.append("/" * (style == "/") + style.join(parts))
+    return out
 
 
 def labelled_strings(documents: DataFrame) -> list[tuple[str, bool]]:
     """Training strings from at most ``TRAINING_DOCUMENTS`` documents, chosen by a hash of the id.
 
-    The values that the patterns find are the random examples, all other long
-    identifiers of the same texts the ordinary ones.
+    The random examples are the values that the patterns find and strings drawn
+    from the usual alphabets. The ordinary ones are made of words that recur in
+    the texts: joined here, or found as long identifiers. Other identifiers may
+    be secrets and are left out.
     """
     ids = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     chosen = texts(documents).join(F.broadcast(ids.distinct()), "doc_id", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: set[tuple[str, bool]] = set()
+            found: Counter[tuple[str, str]] = Counter()
             for text in batch.column(1).to_pylist():
+                found.update(("word", word) for word in {w.lower() for w in WORD.findall(text)})
                 spans = base_spans(text)
                 for start, kind, end in spans:
                     value = ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]
-                    found.add((value[:64], True))
+                    found["secret", value[:64]] += 1
                 for m in IDENTIFIER.finditer(text):
                     if not any(s < m.end() and m.start() < e for s, _, e in spans):
-                        found.add((m[0][:64], False))
+                        found["identifier", m[0][:64]] += 1
             yield pa.RecordBatch.from_pylist(
-                [{"string": s, "is_random": r} for s, r in found],
-                schema=pa.schema([("string", pa.string()), ("is_random", pa.bool_())]),
+                [{"kind": kind, "value": value, "documents": n} for (kind, value), n in found.items()],
+                schema=pa.schema([("kind", pa.string()), ("value", pa.string()), ("documents", pa.int64())]),
             )
 
-    strings = chosen.mapInArrow(run, "string string, is_random boolean").distinct()
-    # Equal numbers of strings per class at most, so the training set stays bounded.
-    rows = [
-        r
-        for is_random in (True, False)
-        for r in strings.where(F.col("is_random") == is_random).orderBy(F.xxhash64("string")).limit(TRAINING_DOCUMENTS).collect()
-    ]
-    return [(r["string"], r["is_random"]) for r in rows]
+    counted = chosen.mapInArrow(run, "kind string, value string, documents long").groupBy("kind", "value")
+    strings = stored(
+        counted.agg(F.sum("documents").alias("documents")).where(f"kind != 'word' OR documents >= {RECURRING}"), "strings"
+    )
+    # So many strings of each kind at most, so the training set stays bounded.
+    found = {
+        kind: [
+            r["value"]
+            for r in strings.where(F.col("kind") == kind).orderBy(*order, F.xxhash64("value"), "value").limit(TRAINING_DOCUMENTS).collect()
+        ]
+        for kind, order in (("word", [F.desc("documents")]), ("secret", []), ("identifier", []))
+    }
+    words, draw = set(found["word"]), random.Random(7)
+    ordinary = joined_words(found["word"], draw) + [s for s in found["identifier"] if is_ordinary(s, words)]
+    drawn = ["".join(draw.choices(ALPHABETS[i % len(ALPHABETS)], k=32)) for i in range(DRAWN)]
+    return [(s, True) for s in found["secret"] + drawn] + [(s, False) for s in ordinary]
 
 
 def all_spans(text: str, models: CharacterModels) -> list[tuple[int, int, int]]:
