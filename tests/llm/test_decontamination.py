@@ -18,6 +18,16 @@ def test_exact_and_changed_copies_are_found(spark):
     documents = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([(70, QUESTION), (71, "too short"), (72, None), (70, QUESTION)], "item_id long, text string")
     got = sorted((r.doc_id, r.item_id, r.reworded) for r in contaminated_documents(documents, benchmark).collect())
-    assert got == [(1, 70, False), (2, 70, True), (8, 70, True)]
+    assert got == [(1, 70, False), (2, 70, True), (8, 70, True), (9, 70, False)]
     assert contaminated_documents(documents.limit(0), benchmark).count() == 0
     assert contaminated_documents(documents, benchmark.limit(0)).count() == 0
+
+
+def test_unchanged_copies_match_whatever_their_numbers_and_case(spark):
+    items = ["Find the mean of 3 5 7 9 11 13 15 17 19 21", "Ask Bob and Carol and Dave, then Erin, whether Bob met Frank in Paris"]
+    rows = [(1, FILLER + items[0]), (2, FILLER + items[1]), (3, FILLER + items[1].lower()), (4, FILLER + items[1].upper()),
+            (5, FILLER + "Find the mean of 4 6 8"), (6, items[1].replace("whether Bob", "whether BOB"))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.covered, r.reworded) for r in contaminated_documents(documents, benchmark).collect())
+    assert got == [(1, 0, 1.0, False), *((i, 1, 1.0, False) for i in (2, 3, 4, 6))]

@@ -4,7 +4,8 @@ Numbers, names and units become typed placeholders, so a question and its
 re-parameterised copy share one template. Windows of five template words are
 joined by hash. A copy must then be consistent: along one alignment, each value
 of the item has to stand for the same value of the document everywhere.
-All of it is Spark SQL.
+Windows of the plain words, in lower case, are joined as well, so an unchanged
+copy is found whatever its numbers and letter case. All of it is Spark SQL.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from workpulse.llm.shared import read_table, stored, texts
 
 #: Words in a template window. Items of fewer words cannot be told from chance and match nothing.
 WINDOW = 5
-#: Literal words that a window must hold besides placeholders.
+#: Literal words that a window with placeholders must hold besides them.
 LITERALS = 2
 #: Share of an item's words that matching windows must cover.
 MIN_COVERED = 0.8
@@ -29,7 +30,11 @@ UNITS = "km|m|cm|mm|kg|g|mg|l|ml|s|ms|min|h|hours?|minutes?|seconds?|days?|weeks
 
 
 def template_windows(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_words, at, window, slots``: hash and placeholder values of each window of a text."""
+    """``doc_id, n_words, at, window, slots``: hash and placeholder values of each window of a text.
+
+    Each place has a window of its plain words, without values, and one of its
+    template if that holds placeholders and enough literal words.
+    """
     # A capital after a lower-case word or a comma starts a name; at the start of a sentence it does not.
     marked = F.regexp_replace("text", r"([\p{Ll},;] )(\p{Lu})", f"$1{NAME}$2")
     plain = F.regexp_replace(marked, r"\p{Punct}+", "")
@@ -38,25 +43,27 @@ def template_windows(documents: DataFrame) -> DataFrame:
     template = F.lower(F.regexp_replace(counted, f"(?i){NUMBER} (?:{UNITS})(?=[\\x20\\x09-\\x0D]|$)", f"{NUMBER} {UNIT}"))
     rows = texts(documents).select("doc_id", plain.alias("plain")).select("doc_id", "plain", template.alias("template"))
     words = rows.select(
-        "doc_id", _words("plain").alias("words"), _words("template").alias("template"),
+        "doc_id", _words(F.lower(F.translate("plain", NAME, ""))).alias("words"), _words(F.col("template")).alias("template"),
         F.col("template").rlike(f"[{NAME}{NUMBER}{UNIT}]").alias("has_slots"),
     )
     at = [f"get(template, i + {k})" for k in range(WINDOW)]
     hashed = f"xxhash64({', '.join(at)})"
+    plain_hash = f"xxhash64({', '.join(f'get(words, i + {k})' for k in range(WINDOW))})"
     values = ", ".join(f"if({t} < '{WORDS_FROM}', get(words, i + {k}), null)" for k, t in enumerate(at))
     literals = " + ".join(f"int({t} >= '{WORDS_FROM}')" for t in at)
     starts = f"slice(template, 1, greatest(size(template) - {WINDOW - 1}, 0))"
+    unchanged = f"transform({starts}, (t, i) -> struct(i as at, {plain_hash} as window, '' as slots))"
     windows = F.expr(
-        f"if(has_slots, transform({starts}, (t, i) -> struct(i as at, if({literals} >= {LITERALS}, {hashed}, null) as window,"
-        f" concat_ws(' ', {values}) as slots)),"
-        f" transform({starts}, (t, i) -> struct(i as at, {hashed} as window, '' as slots)))"
+        f"if(has_slots, concat({unchanged}, filter(transform({starts}, (t, i) -> struct(i as at,"
+        f" if({literals} between {LITERALS} and {WINDOW - 1}, {hashed}, null) as window, concat_ws(' ', {values}) as slots)),"
+        f" w -> w.window is not null)), {unchanged})"
     )
     exploded = words.select("doc_id", F.size("template").alias("n_words"), F.explode(windows).alias("w"))
     return exploded.select("doc_id", "n_words", "w.at", "w.window", "w.slots")
 
 
-def _words(column: str) -> Column:
-    return F.array_remove(F.split(F.col(column), r"[\x20\x09-\x0D]+"), "")
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -66,7 +73,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     words found, and whether any number, name or unit differs. Clean documents
     have no row. NULL and empty texts match nothing; repeated rows count once.
     """
-    items = template_windows(benchmark.select(F.col("item_id").alias("doc_id"), "text")).where(F.col("window").isNotNull())
+    items = template_windows(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     items = stored(
         items.select(
             F.col("doc_id").alias("item_id"), F.col("n_words").alias("item_words"), F.col("at").alias("item_at"),
