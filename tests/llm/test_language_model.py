@@ -43,6 +43,18 @@ def test_counts_and_held_out_gain(spark, monkeypatch):
     assert lm.score_documents(frame.limit(0)).count() == 0
 
 
+def test_held_out_texts_do_not_shape_the_model(spark):
+    draw = random.Random(4)
+    held = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
+    own = [(i, " ".join(f"w{draw.randrange(40)}" for _ in range(60))) for i in range(80)]
+    other = [(i, "w1 w2 unseen " * 30 if held(i) else text) for i, text in own]
+    one, two = (
+        {r.doc_id: r.score for r in lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        for rows in (own, other)
+    )
+    assert all(one[i] == pytest.approx(two[i], rel=1e-12) for i in one if not held(i))
+
+
 def test_weights_follow_the_better_estimate():
     cells = np.array([[3, 0.5, 0.001, 90], [3, 0.0, 0.01, 10], [0, 0.0, 0.01, 50]])
     weights = lm.learn_weights(cells, 1e-5)

@@ -3,8 +3,9 @@
 The probability of a word mixes three estimates: its share after the word
 before, its share of all words, and a uniform floor. How far to trust each
 depends on how often the context was seen, so the mixture weights are learned
-per bucket of context frequency, by expectation-maximisation on documents kept
-out of the counts.
+per bucket of context frequency, by expectation-maximisation on the counted
+documents, with each token's own occurrence deleted from the counts that judge
+it. Held-out documents have no part in the model.
 
 Counting and looking up are one exchange. Texts are handled in parts of
 documents; each part sends its distinct words and word pairs, with its counts,
@@ -138,7 +139,7 @@ def learn_weights(cells: np.ndarray, uniform: float, steps: int = 100) -> np.nda
     """Mixture weights (pair, word, uniform) per frequency bucket, by expectation-maximisation.
 
     ``cells`` has rows of bucket, pair estimate, word estimate and number of
-    held-out tokens. Buckets without tokens keep equal weights.
+    tokens. Buckets without tokens keep equal weights.
     """
     weights = np.full((FREQUENCY_BUCKETS, 3), 1 / 3)
     for bucket in np.unique(cells[:, 0]).astype(int) if len(cells) else []:
@@ -211,12 +212,13 @@ def score_documents(documents: DataFrame) -> DataFrame:
     vocabulary = totals.agg(F.sum("distinct_words")).first()[0] or 0
     uniform = 1 / (vocabulary + 1)
 
-    def estimates(kept_rows: pa.Table, answers: pa.Table):
+    def estimates(kept_rows: pa.Table, answers: pa.Table, deleted: int = 0):
         own, context, pair, starts = token_counts(kept_rows.to_pylist()[0], answers.to_pylist(), train_documents)
-        return own, context, pair / np.maximum(context, 1), own / max(train_tokens, 1), starts
+        own, context, pair = own - deleted, context - deleted, pair - deleted
+        return own, context, pair / np.maximum(context, 1), own / max(train_tokens - deleted, 1), starts
 
     def cells(kept_rows: pa.Table, answers: pa.Table) -> pa.Table:
-        _, context, pair, word, _ = estimates(kept_rows, answers)
+        _, context, pair, word, _ = estimates(kept_rows, answers, deleted=1)
         level = lambda p: np.where(p > 0, np.round(4 * np.log2(np.where(p > 0, p, 1))), NEVER)
         found, count = np.unique(np.c_[frequency_bucket(context), level(pair), level(word)], axis=0, return_counts=True)
         return pa.table([*found.T.astype(np.int64), count], names=["bucket", "pair", "word", "n"])
@@ -234,11 +236,11 @@ def score_documents(documents: DataFrame) -> DataFrame:
             "score": np.add.reduceat(score, starts),
         })
 
-    def looked_up(function, schema: str, only_held_out: bool) -> DataFrame:
+    def looked_up(function, schema: str, only_counted: bool) -> DataFrame:
         left = kept.select("part", "held_out", "lengths", "tokens", "pairs_of_word", "doc_ids")
         right = totals.select("part", "held_out", "bucket", "word_counts", "pair_counts")
-        if only_held_out:
-            left, right = left.where("held_out"), right.where("held_out")
+        if only_counted:
+            left, right = left.where("NOT held_out"), right.where("NOT held_out")
         return left.groupBy("part").cogroup(right.drop("held_out").groupBy("part")).applyInArrow(function, schema)
 
     levels = looked_up(cells, "bucket long, pair long, word long, n long", True)
