@@ -1,9 +1,14 @@
-"""Paragraphs that repeat across documents, exactly or nearly, found by MinHash banding.
+"""Paragraphs and passages that repeat across documents, exactly or nearly.
 
 Equal paragraphs are grouped by digest first. The different ones get a MinHash
 signature in bands tuned for high recall; paragraphs that share a band are
 candidates, and the exact Jaccard similarity of their five-word shingles
 decides. Verified links form groups, of which one paragraph stays.
+
+Passages may lie inside longer paragraphs or run over several lines, so they are
+looked for in the whole word sequence, in windows of 24 words. A near copy of 50
+words or more always has such a window unchanged. Only windows whose smallest
+hash of eight words occurs again are compared; neighbouring matches are joined.
 """
 
 from __future__ import annotations
@@ -13,9 +18,9 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from workpulse.llm.components import components
 from workpulse.llm.shared import read_table, stored, texts
@@ -29,6 +34,10 @@ MIN_WORDS = 20
 BAND_ROWS, RECALL = 4, 0.999
 #: Members of a bucket compared with each other in one task; larger buckets are compared block by block.
 BLOCK = 1000
+#: Words in a window of a passage, and in the strings of which the one with the smallest hash files it.
+PASSAGE, SEED = 24, 8
+#: Changed words between two matching windows that still leave a near copy.
+CHANGED = 1
 
 
 def band_count(similarity: float = SIMILARITY, rows: int = BAND_ROWS, recall: float = RECALL) -> int:
@@ -236,6 +245,108 @@ def repeated_paragraphs(documents: DataFrame) -> DataFrame:
     )
 
 
+def passage_windows(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each window of a text, and the smallest hash of eight words in it."""
+    words = raw.lower().split()
+    if len(words) < PASSAGE:
+        return (np.zeros(0, np.uint64),) * 2
+    seeds = np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+    for width, factor in ((1, 0xBF58476D1CE4E5B9), (2, 0x94D049BB133111EB), (4, 0xD6E8FEB86659FD93)):
+        seeds = seeds[:-width] * np.uint64(factor) + (seeds[width:] ^ seeds[width:] >> np.uint64(29))
+    seeds ^= seeds >> np.uint64(32)
+    seeds *= np.uint64(0x9E3779B97F4A7C15)
+    windows = (seeds[: -2 * SEED] * np.uint64(0xA0761D6478BD642F) + seeds[SEED:-SEED]) * np.uint64(0xE7037ED1A0B428DB)
+    smallest = np.lib.stride_tricks.sliding_window_view(seeds, PASSAGE - SEED + 1).min(axis=1)
+    return windows + seeds[2 * SEED :], smallest
+
+
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word in code points."""
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    inside = np.r_[False, (codes != 32) & ((codes < 9) | (codes > 13)), False]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
+def shared_seeds(documents: DataFrame) -> DataFrame:
+    """``wanted_id, seeds``: per document, the smallest hashes that also file a window elsewhere."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [], []
+            for row, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
+                smallest = passage_windows(text)[1]
+                first = np.flatnonzero(np.r_[True, smallest[1:] != smallest[:-1]]) if len(smallest) else np.zeros(0, np.int64)
+                # One string files its neighbouring windows only, so a longer run holds it twice.
+                times = 1 + (np.diff(np.r_[first, len(smallest)]) > PASSAGE - SEED + 1)
+                found.append(np.repeat(smallest[first], times))
+                rows.append(np.full(len(found[-1]), row))
+            if rows:
+                seeds = pa.array(np.concatenate(found).view(np.int64))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(rows))), seeds], ["wanted_id", "seed"])
+
+    rows = texts(documents)
+    seeds = stored(rows.mapInArrow(run, f"wanted_id {rows.schema['doc_id'].dataType.simpleString()}, seed long"), "seeds")
+    shared = stored(seeds.groupBy("seed").count().where("count > 1").select("seed"), "shared-seeds")
+    return seeds.join(shared, "seed").groupBy("wanted_id").agg(F.collect_set("seed").alias("seeds"))
+
+
+def repeated_passages(documents: DataFrame, paragraphs: DataFrame) -> DataFrame:
+    """Passages of 24 words or more that stand elsewhere, besides the ``paragraphs`` that are removed.
+
+    Takes and returns rows like those of ``repeated_paragraphs``. The kept copy
+    is the first that no removed paragraph touches, so the words always stay
+    somewhere. Every passage of 50 words or more is found, also if a near copy.
+    """
+    gone = paragraphs.where("removed").groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
+    wanted = shared_seeds(documents).join(gone, F.col("wanted_id") == F.col("gone_id"), "left").select("wanted_id", "seeds", "gone")
+    wanted = stored(wanted, "wanted-seeds")
+    rows = texts(documents).join(wanted, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "seeds", "gone")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                text = batch.column(1)[row].as_py()
+                windows, smallest = passage_windows(text.encode())
+                start, end = word_places(text)
+                removed = np.zeros(len(start) + 1, dtype=np.int64)
+                for span in batch.column(3)[row].as_py() or []:
+                    removed[1 + np.searchsorted(start, span["start"]) : 1 + np.searchsorted(start, span["end"])] = 1
+                removed = np.cumsum(removed)
+                removed = removed[PASSAGE:] - removed[:-PASSAGE]
+                at = np.flatnonzero(np.isin(smallest, batch.column(2)[row].values.to_numpy().view(np.uint64)) & (removed < PASSAGE))
+                columns = [windows[at].view(np.int64), at, start[at], end[at + PASSAGE - 1], removed[at] == 0]
+                ids = batch.column(0).take(pa.array(np.full(len(at), row)))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["doc_id", "window", "at", "start", "end", "stays"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    found = stored(rows.mapInArrow(run, f"doc_id {kind}, window long, at long, start long, end long, stays boolean"), "windows")
+    place = F.struct("doc_id", "at", "start")
+    apart = lambda other: (F.col(f"{other}.doc_id") != F.col("kept.doc_id")) | (F.col(f"{other}.at") >= F.col("kept.at") + PASSAGE)
+    copies = found.groupBy("window").agg(F.min(F.when(F.col("stays"), place)).alias("kept"), F.max(place).alias("last"))
+    copies = copies.where((F.col("last") > F.col("kept")) & apart("last")).select("window", "kept")
+    matched = found.withColumn("own", place).join(copies, "window").withColumn("removed", F.col("own") != F.col("kept"))
+    matched = matched.where(~F.col("removed") | (F.col("own") > F.col("kept")) & apart("own"))
+    order = Window.partitionBy("doc_id", "removed").orderBy("at")
+    before = lambda column: F.lag(column).over(order)
+    shift = F.col("at") - F.col("kept.at")
+    joined = (
+        (before("kept.doc_id") == F.col("kept.doc_id"))
+        & (F.col("at") - before("at") <= PASSAGE + CHANGED)
+        & (F.abs(shift - before(shift)) <= CHANGED)
+    )
+    spans = matched.withColumn("new", F.when(joined, 0).otherwise(1)).withColumn("span", F.sum("new").over(order))
+    return spans.groupBy("doc_id", "removed", "span").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kept", "at").alias("kept")
+    ).select("doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.start").alias("kept_start"), "removed")
+
+
+def repeated_text(documents: DataFrame) -> DataFrame:
+    """Repeated paragraphs, and the repeated passages that they leave."""
+    paragraphs = stored(repeated_paragraphs(documents), "repeated-paragraphs")
+    return paragraphs.union(repeated_passages(documents, paragraphs))
+
+
 def paragraph_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated paragraphs of all documents."""
-    return repeated_paragraphs(read_table(spark, data_dir, "documents"))
+    """Repeated paragraphs and passages of all documents."""
+    return repeated_text(read_table(spark, data_dir, "documents"))
