@@ -47,14 +47,24 @@ def test_matches_direct_search(spark, seed):
 
 def test_small_shards_and_chunks_change_nothing(monkeypatch):
     rows = [(i, (text or "").encode()) for i, text in made_up(4)]
+    sizes = []
+    whole = suffixes.repeated_windows
+    monkeypatch.setattr(suffixes, "repeated_windows", lambda pieces: sizes.append(sum(map(len, pieces))) or whole(pieces))
 
     def spans() -> set[int]:
         document, start, windows, anchor, _ = suffixes.document_regions([raw for _, raw in rows])
+        order = np.lexsort((start, document, anchor))
+        document, start, windows, anchor = (c[order] for c in (document, start, windows, anchor))
+        part, parts = suffixes.parts_of_anchors(anchor, windows)
         cut = [
-            (int(a), int(d), int(s), rows[d][1][s : s + n + 99]) for d, s, n, a in zip(document, start, windows, anchor)
+            (int(a), int(p), int(n), int(d), int(s), rows[d][1][s : s + w + 99])
+            for a, p, n, d, s, w in zip(anchor, part, parts, document, start, windows)
         ]
-        found = suffixes.compare_regions(iter(sorted(cut)))
-        return {(d, s + k) for d, s, n in found for k in range(n)}
+        found = list(suffixes.compare_regions(iter(cut)))
+        kept = sorted((a, r, p, h, at) for *_, a, p, r, h, at in found if a is not None)
+        merged = list(suffixes.merge_parts(iter(kept)))
+        removed = [f[:3] for f in found if f[3] is None] + merged
+        return {(d, s + k) for d, s, n in removed for k in range(n)}, len(merged)
 
     seen, want = set(), set()
     for d, (_, raw) in enumerate(rows):
@@ -62,11 +72,22 @@ def test_small_shards_and_chunks_change_nothing(monkeypatch):
             if raw[s : s + 100] in seen:
                 want.add((d, s))
             seen.add(raw[s : s + 100])
-    assert spans() == want
-    monkeypatch.setattr(suffixes, "SHARD", 400)
-    assert spans() == want
+    assert spans() == (want, 0)
+    # An array that is full takes no further anchor, and an anchor with more text is spread over several arrays.
+    sizes.clear()
+    monkeypatch.setattr(suffixes, "SHARD", 900)
+    got, merged = spans()
+    # A region has at most 77 windows.
+    assert got == want and merged > 0 and max(sizes) <= 2 * (900 + 176)
     monkeypatch.setattr(suffixes, "CHUNK", 300)
-    assert spans() == want
+    assert spans()[0] == want
+
+
+def test_anchors_in_several_parts_in_spark(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "SHARD", 500)
+    rows = made_up(6)
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert {tuple(r) for r in suffixes.remove_repeats(frame).collect()} == direct(rows)
 
 
 def test_suffix_array_and_prefixes():

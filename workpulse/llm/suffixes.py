@@ -6,27 +6,30 @@ smallest hash. Equal windows have equal anchors, so a shard that owns an anchor
 sees all copies of its windows, and neighbouring windows with one anchor travel
 as one region. Regions that repeat whole are settled by digest. The others are
 compared in suffix arrays: sorted by Larsson-Sadakane refinement, with Kasai's
-common prefixes marking equal windows. An anchor with more text than one array
-should hold is cut into several, merged by binary search.
+common prefixes marking equal windows. An anchor with more text than one array should
+hold is dealt to several tasks. What each of them keeps is then merged by binary
+search, in ranges of window hashes.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from workpulse.llm.shared import gathered, read_table, stored, texts
 
 #: Bytes in a window, and in an anchor.
 WINDOW, ANCHOR = 100, 24
-#: Bytes hashed at once, and sorted in one suffix array.
-CHUNK, SHARD = 1 << 20, 1 << 21
+#: Bytes hashed at once, and bytes of one anchor from which on a suffix array is full.
+CHUNK, SHARD = 1 << 20, 1 << 19
 
 
 def regions(text: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,28 +174,24 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, first: np.ndarray, wind
     return shared[order]
 
 
-class Shard:
-    """Distinct windows of a suffix array, in order, for later arrays to be merged with."""
-
-    def __init__(self, text: np.ndarray, starts: np.ndarray):
-        self.windows = window_strings(text, starts)
-
-    def holds(self, windows: np.ndarray) -> np.ndarray:
-        if not len(self.windows):
-            return np.zeros(len(windows), dtype=bool)
-        at = np.minimum(np.searchsorted(self.windows, windows), len(self.windows) - 1)
-        return self.windows[at] == windows
-
-
-def window_strings(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(text[starts[:, None] + np.arange(WINDOW)]).view(f"S{WINDOW}").ravel()
+def window_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """64-bit hash of the window at each start."""
+    hashes, width, by_width = (text.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93), 1, {}
+    while width < 64:
+        hashes = (hashes[:-width] * np.uint64(0x9E3779B97F4A7C15) ^ hashes[width:] >> np.uint64(31)) + hashes[width:]
+        hashes *= np.uint64(0xBF58476D1CE4E5B9)
+        width *= 2
+        by_width[width] = hashes
+    # 64, 32 and 4 bytes make a window.
+    mixed = (by_width[64][starts] * np.uint64(0x94D049BB133111EB) + by_width[32][starts + 64]) * np.uint64(0xE7037ED1A0B428DB)
+    mixed = (mixed ^ mixed >> np.uint64(32)) + by_width[4][starts + 96]
+    mixed *= np.uint64(0xA0761D6478BD642F)
+    return mixed ^ mixed >> np.uint64(32)
 
 
-def repeated_windows(
-    pieces: list[bytes], earlier: list[Shard]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``piece, offset`` of each window that an earlier piece or shard holds; the joined text, and where each
-    different window first starts in it, in the order of the windows."""
+def repeated_windows(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``piece, offset`` of each window that an earlier piece, or an earlier part of its own, holds;
+    the joined text, and where each different window first starts in it."""
     text = np.frombuffer(b"".join(pieces), dtype=np.uint8)
     sizes = np.array([len(p) for p in pieces])
     first, windows = np.cumsum(sizes) - sizes, sizes - WINDOW + 1
@@ -207,9 +206,6 @@ def repeated_windows(
     np.minimum.at(earliest, group, order)
     again = np.zeros(len(text), dtype=bool)
     again[order] = order != earliest[group]
-    for shard in earlier:
-        left = np.flatnonzero(valid & ~again)
-        again[left[shard.holds(window_strings(text, left))]] = True
     at = np.flatnonzero(again)
     piece = np.searchsorted(first, at, side="right") - 1
     return piece, at - first[piece], text, earliest
@@ -222,36 +218,74 @@ def runs(piece: np.ndarray, offset: np.ndarray) -> Iterator[tuple[int, int, int]
         yield int(piece[a]), int(offset[a]), int(b - a)
 
 
-def compare_regions(rows: Iterator[tuple[int, int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
-    """``doc_id, start, windows`` to remove, from ``anchor, doc_id, start, text`` sorted in that order.
+def parts_of_anchors(anchor: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``part, parts`` of each region, from rows sorted by anchor: so many arrays an anchor needs, and the one it is in."""
+    if not len(anchor):
+        return (np.zeros(0, np.int64),) * 2
+    end = np.cumsum(windows + WINDOW - 1)
+    new = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+    count = np.diff(np.r_[new, len(anchor)])
+    before = np.repeat(np.r_[0, end][new], count)
+    part = (end - before - 1) // SHARD
+    return part, np.repeat(part[np.r_[new[1:], len(anchor)] - 1] + 1, count)
 
-    At most about SHARD bytes are sorted at once. An anchor with more than that
-    spans several arrays; what an array keeps is searched by those after it.
+
+def compare_regions(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Repeats within each array, from ``anchor, part, parts, doc_id, start, text`` sorted in that order.
+
+    Yields ``doc_id, start, windows`` to remove and five times None. For an
+    anchor of several parts it also yields, with None in their place, the windows
+    that its part keeps: ``anchor, part, range, hashes, places``, sorted by hash.
     """
-    held: list[tuple[int, int, int, bytes]] = []
-    earlier: list[Shard] = []
-    size = 0
+    held: list[tuple] = []
 
-    def settle(open_anchor: int | None) -> Iterator[tuple[int, int, int]]:
-        piece, offset, text, earliest = repeated_windows([r[3] for r in held], earlier)
+    def settle() -> Iterator[tuple]:
+        piece, offset, text, earliest = repeated_windows([r[5] for r in held])
         for p, at, n in runs(piece, offset):
-            yield held[p][1], held[p][2] + at, n
-        if held[0][0] != open_anchor:
-            earlier.clear()
-        # Of the anchor that goes on, later arrays have to know the windows.
-        if held[-1][0] == open_anchor:
-            begins = sum(len(r[3]) for r in held if r[0] != open_anchor)
-            earlier.append(Shard(text, earliest[earliest >= begins]))
-        held.clear()
-
-    for row in rows:
-        if size >= SHARD:
-            yield from settle(row[0])
-            size = 0
-        held.append(row)
-        size += len(row[3])
+            yield held[p][3], held[p][4] + at, n, *(None,) * 5
+        anchor, part, parts = held[-1][:3]
+        if parts > 1:
+            # Such a part has an array of its own.
+            hashes = window_hashes(text, earliest)
+            order = np.argsort(hashes)
+            hashes, earliest = hashes[order], earliest[order]
+            first = np.cumsum([0, *(len(r[5]) for r in held[:-1])])
+            piece = np.searchsorted(first, earliest, side="right") - 1
+            places = np.c_[np.array([r[3] for r in held])[piece], np.array([r[4] for r in held])[piece] + earliest - first[piece]]
+            range_ = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            cuts = np.searchsorted(range_, np.arange(parts + 1))
+            for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                if a < b:
+                    yield None, None, None, anchor, part, k, hashes[a:b].tobytes(), places[a:b].astype(np.int64).tobytes()
+
+    size = 0
+    for key, group in groupby(rows, key=lambda row: row[:3]):
+        if held and (size >= SHARD or key[2] > 1):
+            yield from settle()
+            held, size = [], 0
+        for row in group:
+            held.append(row)
+            size += len(row[5])
+        if key[2] > 1:
+            yield from settle()
+            held, size = [], 0
     if held:
-        yield from settle(None)
+        yield from settle()
+
+
+def merge_parts(rows: Iterator[tuple]) -> Iterator[tuple[int, int, int]]:
+    """``doc_id, start, windows`` that an earlier part of the anchor keeps, from sorted ``anchor, range, part, hashes, places``."""
+    for _, group in groupby(rows, key=lambda row: row[:2]):
+        known = np.zeros(0, np.uint64)
+        for *_, hashes, places in group:
+            hashes, places = np.frombuffer(hashes, np.uint64), np.frombuffer(places, np.int64).reshape(-1, 2)
+            at = np.searchsorted(known, hashes)
+            again = np.r_[known, np.uint64(0)][at] == hashes
+            again &= at < len(known)
+            found = places[again]
+            found = found[np.lexsort((found[:, 1], found[:, 0]))]
+            yield from runs(found[:, 0], found[:, 1])
+            known = np.insert(known, at[~again], hashes[~again])
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -277,12 +311,17 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             columns = [pa.array(ids[document[head]]), pa.array(start[head]), pa.array(total)]
             yield pa.RecordBatch.from_arrays([*columns, *(pa.nulls(len(head), pa.int64()),) * 2], schema=found)
 
+    sorted_out_columns = pa.schema([(name, pa.int64()) for name in ("doc_id", "start", "windows", "anchor", "part", "parts")])
+
+    def without_anchor(*columns: pa.Array) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([*columns, *(pa.nulls(len(columns[0]), pa.int64()),) * 3], schema=sorted_out_columns)
+
     def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = gathered(batches)
         if table is None:
             return
         settled = table.filter(table["anchor"].is_null())
-        yield from settled.to_batches()
+        yield from without_anchor(*(settled[name].combine_chunks() for name in ("doc_id", "start", "windows")))
         rest = table.filter(table["anchor"].is_valid())
         ids, start, windows, anchor, digest = (column.to_numpy() for column in rest.columns)
         order = np.lexsort((start, ids, digest, anchor))
@@ -290,35 +329,50 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         if not len(ids):
             return
         copy = np.r_[False, (anchor[1:] == anchor[:-1]) & (digest[1:] == digest[:-1])]
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c[copy]) for c in (ids, start, windows)), *(pa.nulls(int(copy.sum()), pa.int64()),) * 2], schema=found
-        )
+        yield from without_anchor(*(pa.array(c[copy]) for c in (ids, start, windows)))
         ids, start, windows, anchor, digest = (c[~copy] for c in (ids, start, windows, anchor, digest))
         near = np.r_[False, anchor[1:] == anchor[:-1]]
         near |= np.r_[near[1:], False]
-        yield pa.RecordBatch.from_arrays([pa.array(c[near]) for c in (ids, start, windows, anchor, digest)], schema=found)
+        ids, start, windows, anchor = (c[near] for c in (ids, start, windows, anchor))
+        order = np.lexsort((start, ids, anchor))
+        ids, start, windows, anchor = (c[order] for c in (ids, start, windows, anchor))
+        columns = [ids, start, windows, anchor, *parts_of_anchors(anchor, windows)]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), schema=sorted_out_columns)
 
     owner = F.coalesce("anchor", F.xxhash64("doc_id", "start"))
     regions_ = rows.mapInArrow(file_regions, first_schema).repartition(owner)
-    sorted_out = stored(regions_.mapInArrow(sort_out, first_schema), "regions")
+    sorted_out = stored(regions_.mapInArrow(sort_out, from_arrow_schema(sorted_out_columns)), "regions")
 
     wanted = sorted_out.where("anchor IS NOT NULL").groupBy(F.col("doc_id").alias("wanted_id")).agg(
-        F.collect_list(F.struct("start", "windows", "anchor")).alias("places")
+        F.collect_list(F.struct("anchor", "part", "parts", "start", "windows")).alias("places")
     )
     bytes_of = F.expr(f"substring(text, int(p.start) + 1, int(p.windows) + {WINDOW - 1})")
     cut = rows.join(wanted, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", F.explode("places").alias("p"))
-    cut = cut.select(F.col("p.anchor").alias("anchor"), "doc_id", F.col("p.start").alias("start"), bytes_of.alias("text"))
+    cut = cut.select("p.anchor", "p.part", "p.parts", "doc_id", "p.start", bytes_of.alias("text"))
+    compared_columns = pa.schema([
+        *((name, pa.int64()) for name in ("doc_id", "start", "windows", "anchor", "part", "range")),
+        ("hashes", pa.binary()), ("places", pa.binary()),
+    ])
+    dealt = cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc_id", "start")
+    compared = stored(dealt.mapInArrow(_in_rows(compare_regions, compared_columns), from_arrow_schema(compared_columns)), "compared")
+    spans = pa.schema([(name, pa.int64()) for name in ("doc_id", "start", "windows")])
+    kept = compared.where("anchor IS NOT NULL").select("anchor", "range", "part", "hashes", "places")
+    merged = kept.repartition("anchor", "range").sortWithinPartitions("anchor", "range", "part").mapInArrow(
+        _in_rows(merge_parts, spans), from_arrow_schema(spans)
+    )
+    settled = [frame.where("anchor IS NULL").select("doc_id", "start", "windows") for frame in (sorted_out, compared)]
+    return settled[0].union(settled[1]).union(merged)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        out = list(compare_regions(pieces))
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["doc_id", "start", "windows"])
 
-    compared = cut.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(
-        compare, "doc_id long, start long, windows long"
-    )
-    return sorted_out.where("anchor IS NULL").select("doc_id", "start", "windows").union(compared)
+def _in_rows(function: Callable[[Iterator[tuple]], Iterator[tuple]], columns: pa.Schema) -> Callable:
+    """``function`` from rows to rows as one from batches to batches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for part in batched(function(rows), 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), columns)], schema=columns)
+
+    return run
 
 
 def without_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
