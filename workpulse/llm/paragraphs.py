@@ -268,15 +268,32 @@ def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def shared_seeds(documents: DataFrame) -> DataFrame:
-    """``wanted_id, seeds``: per document, the smallest hashes that also file a window elsewhere."""
+def removed_words(start: np.ndarray, spans: list[dict] | None) -> np.ndarray:
+    """Per window, how many of its words lie in the given spans of characters."""
+    removed = np.zeros(len(start) + 1, dtype=np.int64)
+    for span in spans or []:
+        removed[1 + np.searchsorted(start, span["start"]) : 1 + np.searchsorted(start, span["end"])] = 1
+    removed = np.cumsum(removed)
+    return removed[PASSAGE:] - removed[:-PASSAGE]
+
+
+def shared_seeds(documents: DataFrame, gone: DataFrame) -> DataFrame:
+    """``wanted_id, seeds``: per document, the smallest hashes that also file a window elsewhere.
+
+    Windows that lie wholly in the removed spans ``gone(gone_id, gone)`` do not
+    count. So what only removed text repeats is left out before any window is written.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
-            for row, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
-                smallest = passage_windows(text)[1]
-                first = np.flatnonzero(np.r_[True, smallest[1:] != smallest[:-1]]) if len(smallest) else np.zeros(0, np.int64)
+            for row, (text, spans) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+                smallest = passage_windows(text.encode())[1]
+                at = np.arange(len(smallest))
+                if spans and len(smallest):
+                    at = np.flatnonzero(removed_words(word_places(text)[0], spans) < PASSAGE)
+                    smallest = smallest[at]
+                first = np.flatnonzero(np.r_[True, (smallest[1:] != smallest[:-1]) | (np.diff(at) != 1)]) if len(at) else at
                 # One string files its neighbouring windows only, so a longer run holds it twice.
                 times = 1 + (np.diff(np.r_[first, len(smallest)]) > PASSAGE - SEED + 1)
                 found.append(np.repeat(smallest[first], times))
@@ -285,7 +302,7 @@ def shared_seeds(documents: DataFrame) -> DataFrame:
                 seeds = pa.array(np.concatenate(found).view(np.int64))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(rows))), seeds], ["wanted_id", "seed"])
 
-    rows = texts(documents)
+    rows = texts(documents).join(gone, F.col("doc_id") == F.col("gone_id"), "left").select("doc_id", "text", "gone")
     seeds = stored(rows.mapInArrow(run, f"wanted_id {rows.schema['doc_id'].dataType.simpleString()}, seed long"), "seeds")
     shared = stored(seeds.groupBy("seed").count().where("count > 1").select("seed"), "shared-seeds")
     return seeds.join(shared, "seed").groupBy("wanted_id").agg(F.collect_set("seed").alias("seeds"))
@@ -299,7 +316,9 @@ def repeated_passages(documents: DataFrame, paragraphs: DataFrame) -> DataFrame:
     somewhere. Every passage of 50 words or more is found, also if a near copy.
     """
     gone = paragraphs.where("removed").groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
-    wanted = shared_seeds(documents).join(gone, F.col("wanted_id") == F.col("gone_id"), "left").select("wanted_id", "seeds", "gone")
+    # Written first, so that Spark knows its size and shuffles the texts only if it is large.
+    gone = stored(gone, "removed-spans")
+    wanted = shared_seeds(documents, gone).join(gone, F.col("wanted_id") == F.col("gone_id"), "left").select("wanted_id", "seeds", "gone")
     wanted = stored(wanted, "wanted-seeds")
     rows = texts(documents).join(wanted, F.col("doc_id") == F.col("wanted_id")).select("doc_id", "text", "seeds", "gone")
 
@@ -309,11 +328,7 @@ def repeated_passages(documents: DataFrame, paragraphs: DataFrame) -> DataFrame:
                 text = batch.column(1)[row].as_py()
                 windows, smallest = passage_windows(text.encode())
                 start, end = word_places(text)
-                removed = np.zeros(len(start) + 1, dtype=np.int64)
-                for span in batch.column(3)[row].as_py() or []:
-                    removed[1 + np.searchsorted(start, span["start"]) : 1 + np.searchsorted(start, span["end"])] = 1
-                removed = np.cumsum(removed)
-                removed = removed[PASSAGE:] - removed[:-PASSAGE]
+                removed = removed_words(start, batch.column(3)[row].as_py())
                 at = np.flatnonzero(np.isin(smallest, batch.column(2)[row].values.to_numpy().view(np.uint64)) & (removed < PASSAGE))
                 columns = [windows[at].view(np.int64), at, start[at], end[at + PASSAGE - 1], removed[at] == 0]
                 ids = batch.column(0).take(pa.array(np.full(len(at), row)))
