@@ -43,6 +43,26 @@ def test_counts_and_held_out_gain(spark, monkeypatch):
     assert lm.score_documents(frame.limit(0)).count() == 0
 
 
+def test_scores_match_direct_calculation(spark, monkeypatch):
+    learned, learn = [], lm.learn_weights
+    monkeypatch.setattr(lm, "learn_weights", lambda *cells: learned.append(learn(*cells)) or learned[-1])
+    monkeypatch.setattr(lm, "PART_DOCUMENTS", 11)
+    draw = random.Random(12)
+    rows = [(i, " ".join(f"w{int(draw.expovariate(0.1))}" for _ in range(draw.randint(0, 50)))) for i in range(90)]
+    trained = [text.split() + ["<end>"] for i, text in rows if zlib.crc32(str(i).encode()) % 7 != 2]
+    words = Counter(w for text in trained for w in text)
+    pairs = Counter(pair for text in trained for pair in zip(["<start>", *text], text))
+    seen = words | {"<start>": len(trained)}
+    got = {r.doc_id: r.score for r in lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        tokens, want = text.split() + ["<end>"], 0.0
+        for before, word in zip(["<start>", *tokens], tokens):
+            mix = learned[0][seen[before].bit_length()]
+            estimates = (pairs[before, word] / max(seen[before], 1), words[word] / words.total(), 1 / (len(words) + 1))
+            want += math.log10(sum(m * e for m, e in zip(mix, estimates)))
+        assert got[i] == pytest.approx(want)
+
+
 def test_held_out_texts_do_not_shape_the_model(spark):
     draw = random.Random(4)
     held = lambda i: zlib.crc32(str(i).encode()) % 7 == 2

@@ -16,14 +16,15 @@ totals. No count table is ever held or sent as a whole.
 from __future__ import annotations
 
 import math
-import uuid
-from collections.abc import Iterator
-from itertools import groupby, repeat
+from collections.abc import Callable, Iterator
+from itertools import count, groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
@@ -32,7 +33,7 @@ from xxhash import xxh64_intdigest
 from workpulse.llm.shared import read_table, stored, texts
 
 #: Documents in a part, and per bucket of words.
-PART_DOCUMENTS, BUCKET_DOCUMENTS = 1000, 4000
+PART_DOCUMENTS, BUCKET_DOCUMENTS = 2500, 4000
 #: Every HELD_OUT_PARTS-th document by checksum of its id is kept out of the counts.
 HELD_OUT_PARTS, HELD_OUT = 7, 2
 #: Buckets of context frequency: 0, 1, 2 to 3, 4 to 7 and so on.
@@ -60,10 +61,20 @@ def is_held_out(column: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % HELD_OUT_PARTS == HELD_OUT, F.lit(False))
 
 
+def distinct_pairs(word: np.ndarray, context: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Word and context of each different pair, in that order; each given pair's place among them, and summed counts."""
+    order = np.lexsort((context, word))
+    word, context = word[order], context[order]
+    new = np.r_[True, (word[1:] != word[:-1]) | (context[1:] != context[:-1])] if len(word) else np.zeros(0, bool)
+    place = np.empty(len(word), dtype=np.int64)
+    place[order] = np.cumsum(new) - 1
+    return word[new], context[new], place, np.bincount(place, counts, int(new.sum())).astype(np.int64)
+
+
 def count_part(texts_: list[bytes], counted: bool, buckets: int) -> tuple[list[dict], dict]:
     """Distinct words and pairs of a part for each bucket, and each token's pair in that order.
 
-    Pairs are told apart by the word's 64-bit hash and 32 bits of its context's hash.
+    Pairs are told apart by the 64-bit hashes of the word and of its context.
     """
     hashes, lengths = [], []
     for text in texts_:
@@ -75,10 +86,8 @@ def count_part(texts_: list[bytes], counted: bool, buckets: int) -> tuple[list[d
     before = np.r_[np.uint64(START), tokens[:-1]]
     before[np.cumsum(lengths)[:-1]] = START
     words, word = np.unique(tokens, return_inverse=True)
-    pairs, pair, pair_counts = np.unique(
-        word.astype(np.uint64) << np.uint64(32) | before & np.uint64(0xFFFFFFFF), return_inverse=True, return_counts=True
-    )
-    pairs_of_word = np.bincount((pairs >> np.uint64(32)).astype(np.int64), minlength=len(words))
+    owner, contexts, pair, pair_counts = distinct_pairs(word, before, np.ones(len(word), np.int64))
+    pairs_of_word = np.bincount(owner, minlength=len(words))
     word_counts = np.bincount(word, minlength=len(words))
     if not counted:
         word_counts, pair_counts = np.zeros_like(word_counts), np.zeros_like(pair_counts)
@@ -91,7 +100,7 @@ def count_part(texts_: list[bytes], counted: bool, buckets: int) -> tuple[list[d
         w, p = slice(ends[k], ends[k + 1]), slice(pair_ends[ends[k]], pair_ends[ends[k + 1]])
         asked.append({
             "bucket": int(b), "words": pack(words[w], "<u8"), "word_counts": pack(word_counts[w]),
-            "pairs_of_word": pack(pairs_of_word[w]), "contexts": pack(pairs[p]),
+            "pairs_of_word": pack(pairs_of_word[w]), "contexts": pack(contexts[p], "<u8"),
             "pair_counts": pack(pair_counts[p]),
         })
     kept = {
@@ -105,26 +114,23 @@ def total_counts(rows: list[dict]) -> tuple[list[dict], int]:
     """Corpus totals of one bucket's words and pairs, for each part that asked; and its words with a count."""
     column = lambda name, kind="<u4": unpack([row[name] for row in rows], kind)
     asked, sizes = column("words", "<u8")
-    contexts, pair_sizes = column("contexts")
+    contexts, pair_sizes = column("contexts", "<u8")
     words, word = np.unique(asked, return_inverse=True)
     totals = np.bincount(word, column("word_counts")[0], len(words))
-    owner = np.repeat(word, column("pairs_of_word")[0].astype(np.int64)).astype(np.uint64)
-    pairs, pair = np.unique(owner << np.uint64(32) | contexts, return_inverse=True)
-    pair_totals = np.bincount(pair, column("pair_counts")[0], len(pairs))
+    owner = np.repeat(word, column("pairs_of_word")[0].astype(np.int64))
+    _, _, pair, pair_totals = distinct_pairs(owner, contexts, column("pair_counts")[0])
     word_parts = np.split(totals[word], np.cumsum(sizes)[:-1])
     pair_parts = np.split(pair_totals[pair], np.cumsum(pair_sizes)[:-1])
     answers = [{"word_counts": pack(w, "<u8"), "pair_counts": pack(p, "<u8")} for w, p in zip(word_parts, pair_parts)]
     return answers, int((totals > 0).sum())
 
 
-def token_counts(kept: dict, answers: list[dict], contexts_at_start: int) -> tuple[np.ndarray, ...]:
+def token_counts(part: dict, contexts_at_start: int) -> tuple[np.ndarray, ...]:
     """Per token: its count, its context's count, the pair's count; and the first token of each document."""
-    answers = sorted(answers, key=lambda a: a["bucket"])
-    words = unpack([a["word_counts"] for a in answers], "<u8")[0].astype(np.float64)
-    pairs = unpack([a["pair_counts"] for a in answers], "<u8")[0].astype(np.float64)
-    tokens = unpack([kept["tokens"]])[0].astype(np.int64)
-    own = np.repeat(words, unpack([kept["pairs_of_word"]])[0].astype(np.int64))[tokens]
-    lengths = unpack([kept["lengths"]])[0].astype(np.int64)
+    words, pairs = (unpack([part[name]], "<u8")[0].astype(np.float64) for name in ("word_counts", "pair_counts"))
+    tokens = unpack([part["tokens"]])[0].astype(np.int64)
+    own = np.repeat(words, unpack([part["pairs_of_word"]])[0].astype(np.int64))[tokens]
+    lengths = unpack([part["lengths"]])[0].astype(np.int64)
     starts = np.cumsum(lengths) - lengths
     context = np.r_[0.0, own[:-1]]
     context[starts] = contexts_at_start
@@ -168,12 +174,14 @@ def score_documents(documents: DataFrame) -> DataFrame:
     id_type = rows.schema["doc_id"].dataType
     arrow_id = to_arrow_type(id_type)
     columns = pa.schema([
-        ("part", pa.string()), ("held_out", pa.bool_()), ("bucket", pa.int32()),
+        ("part", pa.int64()), ("held_out", pa.bool_()), ("bucket", pa.int64()),
         *((name, pa.binary()) for name in PACKED), ("n_documents", pa.int64()), ("n_tokens", pa.int64()),
-        ("doc_ids", pa.list_(arrow_id)),
+        ("distinct_words", pa.int64()), ("doc_ids", pa.list_(arrow_id)),
     ])
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task that runs again numbers its parts in the same way.
+        numbers = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for at in range(0, batch.num_rows, PART_DOCUMENTS):
                 whole = batch.slice(at, PART_DOCUMENTS)
@@ -182,76 +190,74 @@ def score_documents(documents: DataFrame) -> DataFrame:
                     if part.num_rows:
                         raw = part.column(1).cast(pa.binary()).to_pylist()
                         asked, kept = count_part(raw, not held_out, buckets)
-                        kept |= {"n_documents": part.num_rows, "doc_ids": part.column(0).to_pylist()}
-                        own = {"part": uuid.uuid4().hex, "held_out": held_out}
+                        own = {"part": next(numbers), "held_out": held_out}
+                        # What a part keeps to itself travels with the rest, in buckets of its own.
+                        kept |= {"bucket": buckets + own["part"], "n_documents": part.num_rows, "doc_ids": part.column(0).to_pylist()}
                         yield pa.RecordBatch.from_pylist([own | row for row in [*asked, kept]], columns)
 
-    parts = stored(rows.mapInArrow(prepare, from_arrow_schema(columns)), "word-counts")
-    asked, kept = parts.where("bucket IS NOT NULL"), parts.where("bucket IS NULL")
-    known = kept.where("NOT held_out").agg(F.sum("n_tokens"), F.sum("n_documents")).first()
-    train_tokens, train_documents = known[0] or 0, known[1] or 0
-
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows_ = (row for batch in batches for row in batch.to_pylist())
-        for _, group in groupby(rows_, key=lambda row: row["bucket"]):
+        for bucket, group in groupby(rows_, key=itemgetter("bucket")):
             held = list(group)
-            answers, distinct = total_counts(held)
-            names = [(row["part"], row["held_out"], row["bucket"]) for row in held]
-            yield pa.RecordBatch.from_pylist([
-                {"part": part, "held_out": out, "bucket": bucket, **found, "distinct_words": 0 if k else distinct}
-                for k, ((part, out, bucket), found) in enumerate(zip(names, answers))
-            ], answer_columns)
-
-    answer_columns = pa.schema([
-        *(columns.field(name) for name in ("part", "held_out", "bucket", "word_counts", "pair_counts")),
-        ("distinct_words", pa.int64()),
-    ])
-    asked = asked.select("part", "held_out", "bucket", "words", "word_counts", "pairs_of_word", "contexts", "pair_counts")
-    totals = asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(answer, from_arrow_schema(answer_columns))
-    totals = stored(totals, "word-totals")
-    vocabulary = totals.agg(F.sum("distinct_words")).first()[0] or 0
+            if bucket < buckets:
+                answers, distinct = total_counts(held)
+                names = ("part", "held_out", "bucket")
+                held = [{name: row[name] for name in names} | found for row, found in zip(held, answers)]
+                held[0]["distinct_words"] = distinct
+            yield pa.RecordBatch.from_pylist(held, columns)
+
+    def put_together(rows_: pa.Table) -> pa.Table:
+        *answers, part = rows_.sort_by("bucket").to_pylist()
+        for name in ("word_counts", "pair_counts"):
+            part[name] = pack(unpack([a[name] for a in answers], "<u8")[0], "<u8")
+        part["distinct_words"] = sum(a["distinct_words"] or 0 for a in answers)
+        return pa.Table.from_pylist([part], columns)
+
+    schema = from_arrow_schema(columns)
+    asked = rows.mapInArrow(prepare, schema).repartition("bucket").sortWithinPartitions("bucket", "part")
+    parts = stored(asked.mapInArrow(answer, schema).groupBy("part").applyInArrow(put_together, schema), "counted-parts")
+    known = parts.agg(
+        F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.sum(F.when(~F.col("held_out"), F.col("n_documents"))), F.sum("distinct_words")
+    ).first()
+    train_tokens, train_documents, vocabulary = (n or 0 for n in known)
     uniform = 1 / (vocabulary + 1)
 
-    def estimates(kept_rows: pa.Table, answers: pa.Table, deleted: int = 0):
-        own, context, pair, starts = token_counts(kept_rows.to_pylist()[0], answers.to_pylist(), train_documents)
+    def estimates(part: dict, deleted: int = 0):
+        own, context, pair, starts = token_counts(part, train_documents)
         own, context, pair = own - deleted, context - deleted, pair - deleted
         return own, context, pair / np.maximum(context, 1), own / max(train_tokens - deleted, 1), starts
 
-    def cells(kept_rows: pa.Table, answers: pa.Table) -> pa.Table:
-        _, context, pair, word, _ = estimates(kept_rows, answers, deleted=1)
+    def cells(part: dict) -> pa.RecordBatch:
+        _, context, pair, word, _ = estimates(part, deleted=1)
         level = lambda p: np.where(p > 0, np.round(4 * np.log2(np.where(p > 0, p, 1))), NEVER)
-        found, count = np.unique(np.c_[frequency_bucket(context), level(pair), level(word)], axis=0, return_counts=True)
-        return pa.table([*found.T.astype(np.int64), count], names=["bucket", "pair", "word", "n"])
+        found, n = np.unique(np.c_[frequency_bucket(context), level(pair), level(word)], axis=0, return_counts=True)
+        return pa.RecordBatch.from_arrays([*map(pa.array, found.T.astype(np.int64)), pa.array(n)], ["bucket", "pair", "word", "n"])
 
-    def scores(kept_rows: pa.Table, answers: pa.Table) -> pa.Table:
-        own, context, pair, word, starts = estimates(kept_rows, answers)
+    def scores(part: dict) -> pa.RecordBatch:
+        own, context, pair, word, starts = estimates(part)
         mix = weights[frequency_bucket(context)]
         score = np.log10(mix[:, 0] * pair + mix[:, 1] * word + mix[:, 2] * uniform)
         base = np.log10((own + 1) / (train_tokens + vocabulary + 1))
-        ids, n = kept_rows["doc_ids"].combine_chunks().flatten(), len(starts)
-        return pa.table({
-            "doc_id": ids, "held_out": pa.array([kept_rows["held_out"][0].as_py()] * n),
-            "n_tokens": np.diff(np.r_[starts, len(own)]), "n_known": np.add.reduceat((own > 0).astype(np.int64), starts),
-            "train_tokens": np.full(n, train_tokens), "base_score": np.add.reduceat(base, starts),
-            "score": np.add.reduceat(score, starts),
-        })
-
-    def looked_up(function, schema: str, only_counted: bool) -> DataFrame:
-        left = kept.select("part", "held_out", "lengths", "tokens", "pairs_of_word", "doc_ids")
-        right = totals.select("part", "held_out", "bucket", "word_counts", "pair_counts")
-        if only_counted:
-            left, right = left.where("NOT held_out"), right.where("NOT held_out")
-        return left.groupBy("part").cogroup(right.drop("held_out").groupBy("part")).applyInArrow(function, schema)
-
-    levels = looked_up(cells, "bucket long, pair long, word long, n long", True)
+        n = len(starts)
+        found = [
+            [part["held_out"]] * n, np.diff(np.r_[starts, len(own)]), np.add.reduceat((own > 0).astype(np.int64), starts),
+            np.full(n, train_tokens), np.add.reduceat(base, starts), np.add.reduceat(score, starts),
+        ]
+        names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+        return pa.RecordBatch.from_arrays([pa.array(part["doc_ids"], arrow_id), *map(pa.array, found)], names)
+
+    def each_part(frame: DataFrame, function: Callable[[dict], pa.RecordBatch], result: str) -> DataFrame:
+        return frame.mapInArrow(lambda batches: (function(part) for batch in batches for k in range(batch.num_rows)
+                                                 for part in batch.slice(k, 1).to_pylist()), result)
+
+    levels = each_part(parts.where("NOT held_out"), cells, "bucket long, pair long, word long, n long")
     found = levels.groupBy("bucket", "pair", "word").agg(F.sum("n")).collect()
     value = lambda level: 0.0 if level == NEVER else 2 ** (level / 4)
     weights = learn_weights(np.array([(b, value(p), value(w), n) for b, p, w, n in found]).reshape(-1, 4), uniform)
-    return looked_up(
-        scores,
+    return each_part(
+        parts, scores,
         f"doc_id {id_type.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long,"
         " base_score double, score double",
-        False,
     )
 
 
