@@ -52,7 +52,7 @@ def test_scores_match_direct_calculation(spark, monkeypatch):
     trained = [text.split() + ["<end>"] for i, text in rows if zlib.crc32(str(i).encode()) % 7 != 2]
     words = Counter(w for text in trained for w in text)
     pairs = Counter(pair for text in trained for pair in zip(["<start>", *text], text))
-    seen = words | {"<start>": len(trained)}
+    seen = Counter({"<start>": len(trained), **words})
     got = {r.doc_id: r.score for r in lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     for i, text in rows:
         tokens, want = text.split() + ["<end>"], 0.0
