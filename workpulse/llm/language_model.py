@@ -40,8 +40,6 @@ HELD_OUT_PARTS, HELD_OUT = 7, 2
 FREQUENCY_BUCKETS = 48
 END = xxh64_intdigest(b"", 1)
 START = 0x5D
-#: Bytes of a context's hash. A word in a million contexts confuses two of them once in 500 such words.
-CONTEXT_BYTES = 6
 
 #: Columns of packed numbers.
 PACKED = ("words", "word_counts", "pairs_of_word", "contexts", "pair_counts", "lengths", "tokens")
@@ -50,31 +48,20 @@ NEVER = -9999
 
 
 def pack(numbers: np.ndarray, width: int = 4) -> bytes:
-    """Whole numbers in so many bytes each, compressed."""
-    raw = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-    return zstandard.compress(np.ascontiguousarray(raw).tobytes(), 1)
+    """Whole numbers in so many bytes each. All first bytes come first, as the last ones are mostly zero."""
+    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
-def unpack(packed: list[bytes], width: int = 4) -> tuple[np.ndarray, list[int]]:
-    """All numbers of the given columns in a row, and how many each column has."""
-    parts = [np.frombuffer(zstandard.decompress(raw), dtype=np.uint8).reshape(-1, width) for raw in packed]
-    raw = np.concatenate(parts) if parts else np.zeros((0, width), np.uint8)
-    numbers = np.zeros((len(raw), 8), np.uint8)
-    numbers[:, :width] = raw
-    return numbers.view("<u8").ravel(), [len(p) for p in parts]
+def unpack(packed: list[bytes], width: int = 4) -> list[np.ndarray]:
+    planes = (np.frombuffer(zstandard.decompress(raw), dtype=np.uint8).reshape(width, -1) for raw in packed)
+    return [np.ascontiguousarray(p.T).view(f"<u{width}").ravel().astype(np.uint64) for p in planes]
 
 
 def is_held_out(column: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % HELD_OUT_PARTS == HELD_OUT, F.lit(False))
 
 
-def contexts_of(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash of the token before each one, or of the start, cut to ``CONTEXT_BYTES``."""
-    before = np.r_[np.uint64(START), tokens[:-1] & np.uint64((1 << 8 * CONTEXT_BYTES) - 1)]
-    before[np.cumsum(lengths)[:-1]] = START
-    return before
-
-
 def distinct_pairs(word: np.ndarray, context: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Word and context of each different pair, in that order; each given pair's place among them, and summed counts."""
     order = np.lexsort((context, word))
@@ -86,9 +73,9 @@ def distinct_pairs(word: np.ndarray, context: np.ndarray, counts: np.ndarray) ->
 
 
 def count_part(texts_: list[bytes], counted: bool, buckets: int) -> tuple[list[dict], dict]:
-    """Distinct words and pairs of a part for each bucket, and what the part keeps: each token's word.
+    """Distinct words and pairs of a part for each bucket, and each token's pair in that order.
 
-    Pairs are told apart by the hashes of the word and of its context.
+    Pairs are told apart by the 64-bit hashes of the word and of its context.
     """
     hashes, lengths = [], []
     for text in texts_:
@@ -96,9 +83,11 @@ def count_part(texts_: list[bytes], counted: bool, buckets: int) -> tuple[list[d
         hashes += map(xxh64_intdigest, words, repeat(1))
         hashes.append(END)
         lengths.append(len(words) + 1)
-    words, word = np.unique(np.array(hashes, dtype=np.uint64), return_inverse=True)
-    before = contexts_of(words[word], np.array(lengths))
-    owner, contexts, _, pair_counts = distinct_pairs(word, before, np.ones(len(word), np.int64))
+    tokens = np.array(hashes, dtype=np.uint64)
+    before = np.r_[np.uint64(START), tokens[:-1]]
+    before[np.cumsum(lengths)[:-1]] = START
+    words, word = np.unique(tokens, return_inverse=True)
+    owner, contexts, pair, pair_counts = distinct_pairs(word, before, np.ones(len(word), np.int64))
     pairs_of_word = np.bincount(owner, minlength=len(words))
     word_counts = np.bincount(word, minlength=len(words))
     if not counted:
@@ -111,25 +100,33 @@ def count_part(texts_: list[bytes], counted: bool, buckets: int) -> tuple[list[d
     for k, b in enumerate(used):
         w, p = slice(ends[k], ends[k + 1]), slice(pair_ends[ends[k]], pair_ends[ends[k + 1]])
         asked.append({
-            "bucket": int(b), "words": pack(words[w], 8), "word_counts": pack(word_counts[w]),
-            "pairs_of_word": pack(pairs_of_word[w]), "contexts": pack(contexts[p], CONTEXT_BYTES),
+            "bucket": int(b), "words": pack(np.diff(words[w], prepend=np.uint64(0)), 8), "word_counts": pack(word_counts[w]),
+            "pairs_of_word": pack(pairs_of_word[w]), "contexts": pack(contexts[p], 8),
             "pair_counts": pack(pair_counts[p]),
         })
-    kept = {"lengths": pack(np.array(lengths)), "tokens": pack(word), "words": pack(words, 8), "n_tokens": len(word)}
+    kept = {
+        "lengths": pack(np.array(lengths)), "tokens": pack(pair), "pairs_of_word": pack(pairs_of_word),
+        "n_tokens": len(tokens),
+    }
     return asked, kept
 
 
 def total_counts(rows: list[dict]) -> tuple[list[dict], int]:
     """Corpus totals of one bucket's words and pairs, for each part that asked; and its words with a count."""
     column = lambda name, width=4: unpack([row[name] for row in rows], width)
-    asked, sizes = column("words", 8)
-    contexts, pair_sizes = column("contexts", CONTEXT_BYTES)
+    # Sorted words are sent as the steps between them.
+    asked = [np.cumsum(steps) for steps in column("words", 8)]
+    contexts = column("contexts", 8)
+    word_ends, pair_ends = (np.cumsum([len(part) for part in parts])[:-1] for parts in (asked, contexts))
+    asked, contexts, word_counts, pairs_of_word, pair_counts = map(
+        np.concatenate, (asked, contexts, column("word_counts"), column("pairs_of_word"), column("pair_counts"))
+    )
     words, word = np.unique(asked, return_inverse=True)
-    totals = np.bincount(word, column("word_counts")[0], len(words))
-    owner = np.repeat(word, column("pairs_of_word")[0].astype(np.int64))
-    _, _, pair, pair_totals = distinct_pairs(owner, contexts, column("pair_counts")[0])
-    word_parts = np.split(totals[word], np.cumsum(sizes)[:-1])
-    pair_parts = np.split(pair_totals[pair], np.cumsum(pair_sizes)[:-1])
+    totals = np.bincount(word, word_counts, len(words))
+    owner = np.repeat(word, pairs_of_word.astype(np.int64))
+    _, _, pair, pair_totals = distinct_pairs(owner, contexts, pair_counts)
+    word_parts = np.split(totals[word], word_ends)
+    pair_parts = np.split(pair_totals[pair], pair_ends)
     answers = [{"word_counts": pack(w, 8), "pair_counts": pack(p, 8)} for w, p in zip(word_parts, pair_parts)]
     return answers, int((totals > 0).sum())
 
@@ -137,15 +134,13 @@ def total_counts(rows: list[dict]) -> tuple[list[dict], int]:
 def token_counts(part: dict, contexts_at_start: int) -> tuple[np.ndarray, ...]:
     """Per token: its count, its context's count, the pair's count; and the first token of each document."""
     words, pairs = (unpack([part[name]], 8)[0].astype(np.float64) for name in ("word_counts", "pair_counts"))
-    tokens, lengths = (unpack([part[name]])[0].astype(np.int64) for name in ("tokens", "lengths"))
-    hashes = unpack([part["words"]], 8)[0]
-    # The pairs were counted in this order.
-    _, _, pair, _ = distinct_pairs(tokens, contexts_of(hashes[tokens], lengths), np.zeros(len(tokens)))
-    own = words[tokens]
+    tokens = unpack([part["tokens"]])[0].astype(np.int64)
+    own = np.repeat(words, unpack([part["pairs_of_word"]])[0].astype(np.int64))[tokens]
+    lengths = unpack([part["lengths"]])[0].astype(np.int64)
     starts = np.cumsum(lengths) - lengths
     context = np.r_[0.0, own[:-1]]
     context[starts] = contexts_at_start
-    return own, context, pairs[pair], starts
+    return own, context, pairs[tokens], starts
 
 
 def frequency_bucket(count: np.ndarray) -> np.ndarray:
@@ -220,7 +215,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     def put_together(rows_: pa.Table) -> pa.Table:
         *answers, part = rows_.sort_by("bucket").to_pylist()
         for name in ("word_counts", "pair_counts"):
-            part[name] = pack(unpack([a[name] for a in answers], 8)[0], 8)
+            part[name] = pack(np.concatenate(unpack([a[name] for a in answers], 8)), 8)
         part["distinct_words"] = sum(a["distinct_words"] or 0 for a in answers)
         return pa.Table.from_pylist([part], columns)
 
