@@ -31,3 +31,17 @@ def test_unchanged_copies_match_whatever_their_numbers_and_case(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = sorted((r.doc_id, r.item_id, r.covered, r.reworded) for r in contaminated_documents(documents, benchmark).collect())
     assert got == [(1, 0, 1.0, False), *((i, 1, 1.0, False) for i in (2, 3, 4, 6))]
+
+
+def test_renamed_questions(spark):
+    tom = "Tom has 5 apples. Tom buys 3 more. Tom eats 2. How many apples does he have now?"
+    long = "A farmer named Alice sells twelve apples at noon and then old Alice counts all her coins on market day"
+    added = long.replace("at noon and", "at noon well well and")
+    rows = [
+        (1, FILLER + tom.replace("Tom", "Sam")), (2, FILLER + tom.replace("Tom", "Sam", 1)), (3, added.replace("Alice", "Bob")),
+        (4, added.replace("Alice", "Bob", 1).replace("Alice", "Carol")), (5, "What now?"), (6, "Well, what now?"), (7, FILLER + "what now"),
+    ]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, tom), (1, long), (2, "what now")], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.reworded) for r in contaminated_documents(documents, benchmark).collect())
+    assert got == [(1, 0, True), (3, 1, True), (5, 2, False)]

@@ -68,5 +68,18 @@ def test_many_secrets_without_a_form_are_found_by_models_of_the_same_texts(spark
     assert sum(planted[i] in left[i] for i in left) <= 0.02 * len(rows)
 
 
+def test_identifiers_apart_from_patterns():
+    draw = random.Random(8)
+    for _ in range(200):
+        pieces = ["0a" * 16, "token=abcdefgh1234", "AKIAABCDEFGH1234", "user_session_update", "x", samples(draw.randrange(99), 1)[1][0]]
+        text = "".join(draw.choice(pieces) + draw.choice((" ", "", "/")) for _ in range(12))
+        spans = secrets.base_spans(text)
+        want = [m.span() for m in secrets.IDENTIFIER.finditer(text) if not any(s < m.end() and m.start() < e for s, _, e in spans)]
+        assert [m.span() for m in secrets.apart_from(spans, text)] == want
+    # Comparing each digest with all others would take hours.
+    models = secrets.train_models(samples(1, 800))
+    assert len(secrets.all_spans(f"{'0a' * 16} " * 300_000, models)) == 300_000
+
+
 def test_redaction_covers_overlapping_spans():
     assert secrets.redact("a bcdefg h", [(2, 0, 6), (4, 2, 8)]) == "a [secret] h"

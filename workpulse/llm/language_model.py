@@ -40,6 +40,8 @@ HELD_OUT_PARTS, HELD_OUT = 7, 2
 FREQUENCY_BUCKETS = 48
 END = xxh64_intdigest(b"", 1)
 START = 0x5D
+#: Bytes of a context's hash. Of a word's contexts, a million at most, two are confused once in 500 such words.
+CONTEXT_BYTES = 6
 
 #: Columns of packed numbers.
 PACKED = ("words", "word_counts", "pairs_of_word", "contexts", "pair_counts", "lengths", "tokens")
@@ -49,13 +51,13 @@ NEVER = -9999
 
 def pack(numbers: np.ndarray, width: int = 4) -> bytes:
     """Whole numbers in so many bytes each. All first bytes come first, as the last ones are mostly zero."""
-    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return zstandard.compress(planes.tobytes(), 1)
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(planes[:width].tobytes(), 1)
 
 
 def unpack(packed: list[bytes], width: int = 4) -> list[np.ndarray]:
     planes = (np.frombuffer(zstandard.decompress(raw), dtype=np.uint8).reshape(width, -1) for raw in packed)
-    return [np.ascontiguousarray(p.T).view(f"<u{width}").ravel().astype(np.uint64) for p in planes]
+    return [np.pad(p, ((0, 8 - width), (0, 0))).T.copy().view("<u8").ravel() for p in planes]
 
 
 def is_held_out(column: str = "doc_id"):
@@ -75,7 +77,7 @@ def distinct_pairs(word: np.ndarray, context: np.ndarray, counts: np.ndarray) ->
 def count_part(texts_: list[bytes], counted: bool, buckets: int) -> tuple[list[dict], dict]:
     """Distinct words and pairs of a part for each bucket, and each token's pair in that order.
 
-    Pairs are told apart by the 64-bit hashes of the word and of its context.
+    Pairs are told apart by the hashes of the word, 64 bits, and of its context.
     """
     hashes, lengths = [], []
     for text in texts_:
@@ -84,7 +86,7 @@ def count_part(texts_: list[bytes], counted: bool, buckets: int) -> tuple[list[d
         hashes.append(END)
         lengths.append(len(words) + 1)
     tokens = np.array(hashes, dtype=np.uint64)
-    before = np.r_[np.uint64(START), tokens[:-1]]
+    before = np.r_[np.uint64(START), tokens[:-1] & np.uint64((1 << 8 * CONTEXT_BYTES) - 1)]
     before[np.cumsum(lengths)[:-1]] = START
     words, word = np.unique(tokens, return_inverse=True)
     owner, contexts, pair, pair_counts = distinct_pairs(word, before, np.ones(len(word), np.int64))
@@ -101,7 +103,7 @@ def count_part(texts_: list[bytes], counted: bool, buckets: int) -> tuple[list[d
         w, p = slice(ends[k], ends[k + 1]), slice(pair_ends[ends[k]], pair_ends[ends[k + 1]])
         asked.append({
             "bucket": int(b), "words": pack(np.diff(words[w], prepend=np.uint64(0)), 8), "word_counts": pack(word_counts[w]),
-            "pairs_of_word": pack(pairs_of_word[w]), "contexts": pack(contexts[p], 8),
+            "pairs_of_word": pack(pairs_of_word[w]), "contexts": pack(contexts[p], CONTEXT_BYTES),
             "pair_counts": pack(pair_counts[p]),
         })
     kept = {
@@ -116,7 +118,7 @@ def total_counts(rows: list[dict]) -> tuple[list[dict], int]:
     column = lambda name, width=4: unpack([row[name] for row in rows], width)
     # Sorted words are sent as the steps between them.
     asked = [np.cumsum(steps) for steps in column("words", 8)]
-    contexts = column("contexts", 8)
+    contexts = column("contexts", CONTEXT_BYTES)
     word_ends, pair_ends = (np.cumsum([len(part) for part in parts])[:-1] for parts in (asked, contexts))
     asked, contexts, word_counts, pairs_of_word, pair_counts = map(
         np.concatenate, (asked, contexts, column("word_counts"), column("pairs_of_word"), column("pair_counts"))

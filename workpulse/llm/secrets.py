@@ -62,6 +62,17 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def apart_from(spans: list[tuple[int, int, int]], text: str) -> Iterator[re.Match]:
+    """Identifiers of a text that touch none of the sorted pattern matches, in one walk over both."""
+    at, covered_to = 0, 0
+    for match in IDENTIFIER.finditer(text):
+        while at < len(spans) and spans[at][0] < match.end():
+            covered_to = max(covered_to, spans[at][2])
+            at += 1
+        if covered_to <= match.start():
+            yield match
+
+
 @dataclass(frozen=True)
 class CharacterModels:
     """Log-likelihood ratio of each character pair, random over ordinary, and the mean that makes a finding."""
@@ -143,9 +154,7 @@ def labelled_strings(documents: DataFrame) -> list[tuple[str, bool]]:
                 for start, kind, end in spans:
                     value = ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]
                     found["secret", value[:64]] += 1
-                for m in IDENTIFIER.finditer(text):
-                    if not any(s < m.end() and m.start() < e for s, _, e in spans):
-                        found["identifier", m[0][:64]] += 1
+                found.update(("identifier", m[0][:64]) for m in apart_from(spans, text))
             yield pa.RecordBatch.from_pylist(
                 [{"kind": kind, "value": value, "documents": n} for (kind, value), n in found.items()],
                 schema=pa.schema([("kind", pa.string()), ("value", pa.string()), ("documents", pa.int64())]),
@@ -172,11 +181,7 @@ def labelled_strings(documents: DataFrame) -> list[tuple[str, bool]]:
 def all_spans(text: str, models: CharacterModels) -> list[tuple[int, int, int]]:
     """Pattern matches plus the random strings that do not touch one."""
     base = base_spans(text)
-    more = [
-        (m.start(), 3, m.end())
-        for m in IDENTIFIER.finditer(text)
-        if models.score(m[0]) > models.threshold and not any(s < m.end() and m.start() < e for s, _, e in base)
-    ]
+    more = [(m.start(), 3, m.end()) for m in apart_from(base, text) if models.score(m[0]) > models.threshold]
     return sorted(base + more) if more else base
 
 
