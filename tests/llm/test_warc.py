@@ -6,7 +6,7 @@ import gzip
 import hashlib
 
 from workpulse.llm import warc
-from workpulse.llm.shared import fresh_folder
+from workpulse.llm.shared import arrow_address, fresh_folder
 
 
 def test_round_trip_with_revisits(spark, monkeypatch):
@@ -52,3 +52,8 @@ def test_pages_that_share_an_id_or_have_none(spark):
     want = [(1, a, 2), (1, b, 3), (1, "c" * 1000, None), (2, a, None), (3, b, None), (None, a, None), (None, "", None)]
     assert {(r.page_id, r.payload_digest, r.refers_to) for r in got} == {(i, digest(t), to) for i, t, to in want}
     assert len(got) == len(rows)
+
+
+def test_addresses_for_pyarrow():
+    given = ["s3a://bucket/a b", "s3n://bucket", "s3://bucket/x", "hdfs://host/x", "file:///tmp/x", "/tmp/s3a"]
+    assert [arrow_address(g) for g in given] == ["s3://bucket/a b", "s3://bucket", *given[2:]]

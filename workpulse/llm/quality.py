@@ -219,7 +219,20 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     rule that rejected the document. With no usable label only the fixed limits
     apply. Repeated rows are judged alike; an empty table gives no rows.
     """
+    return judge_by_rules(documents, learn_rules(training_rows(documents, labels)))
+
+
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The whole rows that ``judge_documents`` keeps. Each is judged where it is read, without a join."""
     rules = learn_rules(training_rows(documents, labels))
+    judged = judge_by_rules(documents.select(F.struct("*").alias("doc_id"), "text"), rules)
+    # Packed, so that the filter stays behind the verdict and does not compute it again.
+    packed = judged.select(F.explode(F.array(F.struct("doc_id", "kept"))).alias("judged"))
+    return packed.where("judged.kept").select("judged.doc_id.*")
+
+
+def judge_by_rules(documents: DataFrame, rules: list[list[Condition]]) -> DataFrame:
+    """Statistics and verdict of every document, as in ``judge_documents``, by the given rules."""
     judged = with_features(text_statistics(documents)).withColumns(
         {"base_failed": fails_base(), "rule_no": rule_number(rules)}
     )

@@ -29,6 +29,12 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/workpulse-llm/{name}-{uuid.uuid4().hex}"
 
 
+def arrow_address(folder: str) -> str:
+    """A Spark folder address as pyarrow takes it, which knows S3 by the scheme ``s3`` only."""
+    scheme, mark, rest = folder.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else folder
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """The rows written to the shared folder and read back.
 

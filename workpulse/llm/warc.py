@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workpulse.llm.shared import fresh_folder, read_table, stored
+from workpulse.llm.shared import arrow_address, fresh_folder, read_table, stored
 
 #: Shorter payloads are always stored in full.
 REVISIT_BYTES = 1000
@@ -112,7 +112,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(arrow_address(folder))
         store.create_dir(root, recursive=True)
         out, name, at = None, "", 0
         for batch in batches:
@@ -210,7 +210,7 @@ def read_records(places: DataFrame, folder: str) -> DataFrame:
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = fs.FileSystem.from_uri(arrow_address(folder))
         name, file = None, None
         for batch in batches:
             found = []
