@@ -5,8 +5,10 @@ documents, the fourth takes the secrets out of those that stay, and the last
 returns the pieces of the training sequences. ``run`` writes every stage as
 Parquet in the session's shared folder, so lost work restarts from there.
 
-NULL and empty texts are handled as texts without words. Rows that repeat an id
-are judged together: if one is dropped, so are the others.
+NULL and empty texts are handled as texts without words. An empty table stays
+empty. Quality is judged row by row. Of rows that repeat an id, all are dropped as
+leaks if one is; rows without an id count as repeats of each other there, and
+none of them is dropped as a near duplicate.
 """
 
 from __future__ import annotations
@@ -20,14 +22,13 @@ from workpulse.llm.shared import read_table, stored
 
 def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose id is not in ``dropped(doc_id)``."""
-    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return documents.join(ids, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    ids = dropped.select("doc_id").distinct().alias("dropped")
+    return documents.alias("documents").join(ids, F.expr("documents.doc_id <=> dropped.doc_id"), "left_anti")
 
 
 def keep_good_texts(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the fixed limits or the learned quality rules reject."""
-    judged = stored(quality.judge_documents(documents, read_table(spark, data_dir, "labels")), "judged")
-    return _without(documents, judged.where("NOT kept"))
+    return quality.good_documents(documents, read_table(spark, data_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
