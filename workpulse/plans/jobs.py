@@ -27,6 +27,7 @@ from workpulse.operators.reports import (
     with_rank_position,
 )
 from workpulse.operators.rules import evaluate_rules
+from workpulse.operators.shifts import paired_clock_events, shift_staffing
 from workpulse.plans import suites as S
 from workpulse.schema import RESULT_SCHEMA
 from workpulse.sources.events import read_events, register_view
@@ -213,15 +214,35 @@ def compact_events(spark: SparkSession, source_path: str, table_path: str,
     source = spark.read.parquet(source_path)
     listing = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        .load(source_path).agg(F.sum("length"), F.count("length")).first()
+        .load(source_path).agg(F.sum("length")).first()
     )
     files = max(1, math.ceil((listing[0] or 0) * _ZSTD_SIZE_RATIO / target_file_bytes))
     table = VersionedTable(spark, table_path)
-    table.commit(source.coalesce(min(files, max(1, listing[1]))), compression="zstd",
+    table.commit(source.coalesce(files), compression="zstd",
                  max_records_per_file=max(1, math.ceil(source.count() / files)))
     return table.read(source.schema)
 
 
+def shift_staffing_job(spark: SparkSession, events_path: str, out_path: str) -> DataFrame:
+    """Write the tables ``shifts`` and ``unpaired`` under ``out_path`` and return the staffing of each location and day.
+
+    A rerun writes new versions, which replace the earlier ones for readers.
+    """
+    clock = VersionedTable(spark, f"{out_path}/clock_events")
+    found = paired_clock_events(read_events(spark, events_path))
+    clock.commit(found)
+    found = clock.read(found.schema)
+    shifts = VersionedTable(spark, f"{out_path}/shifts")
+    rows = found.where("clocked_out_at IS NOT NULL").select(
+        "user_id", "location_id", F.col("created_at").alias("clocked_in_at"), "clocked_out_at"
+    )
+    shifts.commit(rows)
+    VersionedTable(spark, f"{out_path}/unpaired").commit(
+        found.where("NOT paired").select("user_id", "location_id", "created_at", "event_action")
+    )
+    return shift_staffing(shifts.read(rows.schema))
+
+
 _COUNTS_BY_DAY = "received_date date, location_id int, device_os string, total_events bigint"
 
 

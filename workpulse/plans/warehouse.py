@@ -16,12 +16,12 @@ from pyspark.sql import types as T
 
 from workpulse.functions.dates import utc_month_start
 from workpulse.functions.values import parse_int_text
-from workpulse.operators import accounts
+from workpulse.operators import accounts, activity, delivery, dependencies
 from workpulse.operators import feed_health as health
 from workpulse.operators import relational as rel
 from workpulse.operators import reports as rep
 from workpulse.operators import rules as R
-from workpulse.operators import time_clock
+from workpulse.operators import shifts, time_clock
 from workpulse.operators.reports import (
     EVENTS_BY_LOCATION_DEVICE_SQL,
     FIRST_WEEK_ACTIVITY_SQL,
@@ -69,6 +69,13 @@ def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
     return job_folder(spark, job, table_path(data_dir, "usage_events"))
 
 
+def _written(spark: SparkSession, job: str, data_dir: str, rows: DataFrame) -> DataFrame:
+    """Rows that several rules read, written once so that each rule does not compute them again."""
+    table = VersionedTable(spark, _folder(spark, job, data_dir))
+    table.commit(rows)
+    return table.read(rows.schema)
+
+
 # Sources and SQL
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,10 +298,32 @@ def suite_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suite_location_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location-device suite on that report: columns, unique pair, positive counts."""
-    report = rep.events_by_location_device(_events(spark, data_dir))
+    report = _written(spark, "checked_location_device", data_dir, rep.events_by_location_device(_events(spark, data_dir)))
     return R.evaluate_rules(report, "events_by_location_device", S.location_device_suite())
 
 
+# Accounts and deliveries over time
+
+def account_lapse_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of each active account to stop within 30 days, and whether it did."""
+    return activity.account_lapse_risk(_events(spark, data_dir))
+
+
+def unusual_activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an account sent far fewer or more events than usual on that weekday."""
+    return activity.unusual_activity_days(_events(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's values and delays compared with the week before."""
+    return delivery.delivery_drift(_events(spark, data_dir))
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the feed that determine others in at least 95 of 100 rows."""
+    return dependencies.column_dependencies(_events(spark, data_dir))
+
+
 # Stored suites
 
 def load_stored_suites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,7 +337,7 @@ def suite_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the current stored suites into this job's suite store, then load them back.
 
     Each save appends a new version per suite, so the loaded rules are those
-    just saved. Extra arguments of rule types that no check supports are not kept.
+    just saved, also those of types that no check supports.
     """
     suites = _suites(spark, data_dir)
     rules, _ = _load(suites)
@@ -347,8 +376,8 @@ def validate_stored_result_suites(spark: SparkSession, data_dir: str) -> DataFra
     suites = stored_rules(_suites(spark, data_dir), ["top_locations", "events_by_location_device"])
     top = R.evaluate_rules(rep.with_rank_position(rep.top_locations(events, TOP_N)),
                            "top_locations", suites["top_locations"], S.TOP_LOCATIONS_ORDER)
-    pairs = R.evaluate_rules(rep.events_by_location_device(events), "events_by_location_device",
-                             suites["events_by_location_device"])
+    report = _written(spark, "checked_location_device", data_dir, rep.events_by_location_device(events))
+    pairs = R.evaluate_rules(report, "events_by_location_device", suites["events_by_location_device"])
     return functools.reduce(lambda a, b: a.unionByName(b), [top, pairs])
 
 
@@ -381,6 +410,11 @@ def partitioned_event_write(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _folder(spark, "events_by_date", data_dir))
 
 
+def shift_staffing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the shifts, and the clock events without a partner; return hours and peak staff per location and day."""
+    return jobs.shift_staffing_job(spark, table_path(data_dir, "usage_events"), _folder(spark, "shifts", data_dir))
+
+
 def compact_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the feed as fewer, larger Zstandard files in a versioned table."""
     return jobs.compact_events(spark, table_path(data_dir, "usage_events"),
@@ -433,6 +467,14 @@ def top_locations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.latest_snapshot(spark, sink, schema).select("location_id", "total_count")
 
 
+def live_unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct event of the feed's files, each appended when it first arrives."""
+    source, files = _feed_files(spark, data_dir)
+    sink, checkpoint = _stream_output(spark, "live_unique_events", data_dir)
+    live.live_unique_events(spark, source, sink, checkpoint, file_glob=files)
+    return read_ingested(spark, sink)
+
+
 def event_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the feed's files that are new since the last run; return all rows taken in so far."""
     source, files = _feed_files(spark, data_dir)

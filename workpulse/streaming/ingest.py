@@ -15,6 +15,7 @@ overwritten.
 from __future__ import annotations
 
 import logging
+import re
 import sys
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -104,6 +105,19 @@ def _open_parquet(path: str):
     return pq.ParquetFile(inner, filesystem=fs)
 
 
+# What pyarrow and Spark say of a file whose content is no whole Parquet file.
+_DAMAGE = re.compile("not a parquet file|magic bytes|footer length|file size is|deserialize thrift|TProtocol|FileMetaData|corrupt", re.IGNORECASE)
+
+
+def is_damage(error: Exception) -> bool:
+    """Whether an error lies in the file's content and not in reaching it, so that trying again is no use."""
+    return bool(_DAMAGE.search(str(error)))
+
+
+def _unreadable(error: Exception) -> str:
+    return f"unreadable: {type(error).__name__}"
+
+
 def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per file: its problems as text (empty when it fits), or unchecked when
     the file system cannot be opened from this task."""
@@ -118,9 +132,10 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                          for f in footer.schema_arrow}
                 problems.append("; ".join(type_problems(types)))
                 checked.append(True)
-            except Exception:
-                problems.append(None)
-                checked.append(False)
+            except Exception as error:
+                damaged = is_damage(error)
+                problems.append(_unreadable(error) if damaged else None)
+                checked.append(damaged)
         yield pd.DataFrame({"path": batch["path"], "problems": problems, "checked": checked})
 
 
@@ -135,8 +150,11 @@ def _batch_writer(spark: SparkSession, sink_path: str, rejects_path: str):
     def footer_problems(path: str) -> list[str]:
         try:
             return schema_problems(spark.read.parquet(path).schema)
-        except Exception as error:  # whatever a damaged file raises is the reason it is rejected for
-            return [f"unreadable: {type(error).__name__}"]
+        except Exception as error:
+            # Only a damaged file is rejected. Any other error stops the batch, which is tried again.
+            if not is_damage(error):
+                raise
+            return [_unreadable(error)]
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
         # Footers of the batch's files are read by the executors in one job; the

@@ -131,6 +131,20 @@ def live_top_locations(spark: SparkSession, source_path: str, sink_path: str,
     return _run(ranked, "complete", sink_path, checkpoint_path, available_now)
 
 
+def live_unique_events(spark: SparkSession, source_path: str, sink_path: str,
+                       checkpoint_path: str, available_now: bool = True,
+                       max_files_per_trigger: int | None = None,
+                       file_glob: str | None = None):
+    """Append each event the first time it arrives; deliveries equal in all columns are dropped.
+
+    A repeat may come in any later batch and after a restart, and late events
+    count, so the state keeps every distinct event. ``ingest.read_ingested`` reads
+    the table.
+    """
+    events = read_event_stream(spark, source_path, max_files_per_trigger, file_glob)
+    return _run(events.dropDuplicates(), "append", sink_path, checkpoint_path, available_now)
+
+
 def latest_by_key(spark: SparkSession, sink_path: str, keys: Sequence[str],
                   values: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
     """Current rows of an update-mode output: per key, the values of its latest batch,
