@@ -25,7 +25,7 @@ MIN_COVERED = 0.8
 
 # Placeholders are single control characters, which sort before all words.
 NAME, NUMBER, UNIT, WORDS_FROM = "\x02", "\x03", "\x04", "\x05"
-#: Marks a capitalised word that opens a sentence, which may be a name or not.
+#: Marks a capitalised word that opens a sentence, which may be a name.
 OPENER = "\x06"
 UNITS = "km|m|cm|mm|kg|g|mg|l|ml|s|ms|min|h|hours?|minutes?|seconds?|days?|weeks?|years?|miles?|feet|ft|lbs?|dollars?|euros?|percent"
 
@@ -34,39 +34,33 @@ def template_windows(documents: DataFrame) -> DataFrame:
     """``doc_id, n_words, at, window, slots``: hash and placeholder values of each window of a text.
 
     Each place has a window of its plain words, without values, and one of its
-    template if that holds placeholders and enough literal words. Where a sentence
-    begins there, its first word is read both ways, as a word and as a name.
+    template if that holds placeholders and enough literal words. The capitalised
+    word that opens a sentence counts as a name in texts with any other placeholder.
     """
     # A capital after a lower-case word or a comma starts a name.
     marked = F.regexp_replace("text", r"([\p{Ll},;] )(\p{Lu})", f"$1{NAME}$2")
     opened = F.regexp_replace(marked, r"(^|[\x20\x09-\x0D])\p{Punct}*(\p{Lu})", f"$1{OPENER}$2")
     plain = F.regexp_replace(opened, r"\p{Punct}+", "")
-    named = F.regexp_replace(F.col("plain"), NAME + r"[^\x20\x09-\x0D]+", NAME)
+    named = F.regexp_replace(F.col("plain"), f"[{NAME}{OPENER}]" + r"[^\x20\x09-\x0D]+", NAME)
     counted = F.regexp_replace(named, r"[0-9][^\x20\x09-\x0D]*", NUMBER)
     template = F.lower(F.regexp_replace(counted, f"(?i){NUMBER} (?:{UNITS})(?=[\\x20\\x09-\\x0D]|$)", f"{NUMBER} {UNIT}"))
     rows = texts(documents).select("doc_id", plain.alias("plain")).select("doc_id", "plain", template.alias("template"))
     words = rows.select(
         "doc_id", _words(F.lower(F.translate("plain", NAME + OPENER, ""))).alias("words"),
-        _words(F.translate("template", OPENER, "")).alias("template"),
-        _words(F.regexp_replace("template", OPENER + r"[^\x20\x09-\x0D]+", NAME)).alias("with_openers"),
-        F.col("template").rlike(f"[{NAME}{NUMBER}{UNIT}{OPENER}]").alias("has_slots"),
+        _words(F.col("template")).alias("template"), F.col("plain").rlike(f"[{NAME}0-9]").alias("has_slots"),
     )
     hashed = lambda array: f"xxhash64({', '.join(f'get({array}, i + {k})' for k in range(WINDOW))})"
-
-    def reading(array: str, condition: str = "true") -> str:
-        at = [f"get({array}, i + {k})" for k in range(WINDOW)]
-        values = ", ".join(f"if({t} < '{WORDS_FROM}', get(words, i + {k}), null)" for k, t in enumerate(at))
-        literals = " + ".join(f"int({t} >= '{WORDS_FROM}')" for t in at)
-        return (
-            f"filter(transform({starts}, (t, i) -> struct(i as at, if({literals} between {LITERALS} and {WINDOW - 1} and {condition},"
-            f" {hashed(array)}, null) as window, concat_ws(' ', {values}) as slots)), w -> w.window is not null)"
-        )
-
+    at = [f"get(template, i + {k})" for k in range(WINDOW)]
+    values = ", ".join(f"if({t} < '{WORDS_FROM}', get(words, i + {k}), null)" for k, t in enumerate(at))
+    literals = " + ".join(f"int({t} >= '{WORDS_FROM}')" for t in at)
     # A text of fewer words is one window.
     starts = f"slice(template, 1, greatest(size(template) - {WINDOW - 1}, least(size(template), 1)))"
     unchanged = f"transform({starts}, (t, i) -> struct(i as at, {hashed('words')} as window, '' as slots))"
-    opens = " or ".join(f"get(template, i + {k}) != get(with_openers, i + {k})" for k in range(WINDOW))
-    windows = F.expr(f"if(has_slots, concat({unchanged}, {reading('template')}, {reading('with_openers', f'({opens})')}), {unchanged})")
+    changeable = (
+        f"filter(transform({starts}, (t, i) -> struct(i as at, if({literals} between {LITERALS} and {WINDOW - 1},"
+        f" {hashed('template')}, null) as window, concat_ws(' ', {values}) as slots)), w -> w.window is not null)"
+    )
+    windows = F.expr(f"if(has_slots, concat({unchanged}, {changeable}), {unchanged})")
     exploded = words.select("doc_id", F.size("template").alias("n_words"), F.explode(windows).alias("w"))
     return exploded.select("doc_id", "n_words", "w.at", "w.window", "w.slots")
 
