@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Optional sign and digits, optionally followed by '.' and zeros only.
 _WHOLE_NUMBER_TEXT = r"^([+-]?\d+)(\.0*)?\z"
@@ -37,3 +40,13 @@ def parse_int_text(text: Column | str, signed: bool = True) -> Column:
     trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     # No match extracts '', which try_cast also turns into NULL.
     return F.regexp_extract(trimmed, _WHOLE_NUMBER_TEXT if signed else _UNSIGNED_NUMBER_TEXT, 1).try_cast("int")
+
+
+@F.pandas_udf(StringType())
+def plain_text(values: pd.Series) -> pd.Series:
+    """Lower case, composed accents and single plain spaces inside; blank text is NULL.
+
+    Spark has no function that composes accents, so this runs in Python. Group
+    rows first, as there are far fewer spellings than rows.
+    """
+    return values.map(lambda text: None if text is None else " ".join(unicodedata.normalize("NFC", text.lower()).split()) or None)

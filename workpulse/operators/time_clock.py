@@ -42,6 +42,15 @@ def open_clock_ins(events: DataFrame) -> DataFrame:
     )
 
 
+def with_session(instants: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Add ``_session``, which numbers each user's sessions, to rows with one ``created_at`` each."""
+    in_order = Window.partitionBy("user_id").orderBy("created_at")
+    micros = F.unix_micros("created_at")
+    pause = micros - F.lag(micros).over(in_order)
+    starts = F.coalesce(pause > F.lit(gap_minutes * 60_000_000), F.lit(True)).cast("int")
+    return instants.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(in_order))
+
+
 def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each user's events in sessions: a longer pause than ``gap_minutes`` starts the next.
 
@@ -54,12 +63,7 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
         .groupBy("user_id", "created_at")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    in_order = Window.partitionBy("user_id").orderBy("created_at")
-    micros = F.unix_micros("created_at")
-    pause = micros - F.lag(micros).over(in_order)
-    starts = F.coalesce(pause > F.lit(gap_minutes * 60_000_000), F.lit(True)).cast("int")
-    numbered = instants.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(in_order))
-    return numbered.groupBy("user_id", "_session").agg(
+    return with_session(instants, gap_minutes).groupBy("user_id", "_session").agg(
         F.min("created_at").alias("session_start"),
         F.max("created_at").alias("session_end"),
         F.sum("n").alias("event_count"),

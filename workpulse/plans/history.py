@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workpulse.functions.dates import utc_month_start
-from workpulse.plans.legacy import conform_legacy, quarantined_legacy
+from workpulse.functions.dates import MICROS_PER_DAY, utc_month_start
+from workpulse.functions.values import plain_text
+from workpulse.plans.legacy import LEGACY_CONFORM_SQL, conform_legacy, quarantined_legacy
 from workpulse.schema import EVENT_SCHEMA
 from workpulse.session import job_folder, table_path
 from workpulse.sources.events import read_events
@@ -45,3 +46,100 @@ def event_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table.commit(laid_out, partition_by=["event_month"])
     VersionedTable(spark, f"{folder}/quarantine").commit(quarantined_legacy(legacy))
     return table.read(rows.schema)
+
+
+def usage_summary(history: DataFrame) -> DataFrame:
+    """Events, accounts and users for every combination of month, product area and device, and all subtotals.
+
+    ``breakdown`` names the columns that a row is for; the others are NULL in it.
+    Case, accent form and blanks of areas and devices do not matter. Rows are
+    counted per account and user first, so subtotals are made from those counts.
+    """
+    parts = ["event_month", "product_area", "device_os"]
+    counts = history.groupBy(*parts, "company_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    clean = counts.select(
+        F.col("event_month").alias("month"), plain_text("product_area").alias("product_area"),
+        plain_text("device_os").alias("device_os"), "company_id", "user_id", "n",
+    )
+    names = ["month", "product_area", "device_os"]
+    totals = clean.cube(*names).agg(
+        F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in names)).alias("breakdown"),
+        F.sum("n").alias("event_count"),
+        F.count_distinct("company_id").alias("account_count"),
+        F.count_distinct("user_id").alias("user_count"),
+    )
+    return totals.select("breakdown", *names, "event_count", "account_count", "user_count")
+
+
+def usage_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the usage summary of the whole event history; a rerun replaces it for readers."""
+    path = table_path(data_dir, "usage_events")
+    rows = usage_summary(distinct_events(read_events(spark, path), spark.read.parquet(table_path(data_dir, "legacy_events"))))
+    table = VersionedTable(spark, job_folder(spark, "usage_summary", path))
+    table.commit(rows)
+    return table.read(rows.schema)
+
+
+def active_users(events: DataFrame, days: int = 90) -> DataFrame:
+    """``active_id`` of each user with an event received at most ``days`` before the feed's last."""
+    last = events.agg(F.max(F.unix_micros("received_at")).alias("last"))
+    users = events.groupBy("user_id").agg(F.max(F.unix_micros("received_at")).alias("seen")).where(F.col("user_id").isNotNull())
+    # One row holds the feed's end.
+    return users.join(F.broadcast(last), F.col("seen") >= F.col("last") - days * MICROS_PER_DAY).select(F.col("user_id").alias("active_id"))
+
+
+def without_inactive(rows: DataFrame, active: DataFrame, column: str = "user_id") -> DataFrame:
+    """The same rows, with the user's id only where it is in ``active(active_id)``."""
+    known = rows.join(active, F.col(column) == F.col("active_id"), "left")
+    return known.select(*(F.col("active_id").cast(rows.schema[name].dataType).alias(name) if name == column else name for name in rows.columns))
+
+
+def forget_inactive_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the event history, and the unreadable exported rows, without the ids of long inactive users.
+
+    No row is dropped or merged. Nothing with an inactive user's id is written on
+    the way. Versions of earlier runs stay until an operator removes them; they
+    can hold ids of users who were active at the time.
+    """
+    path = table_path(data_dir, "usage_events")
+    folder = job_folder(spark, "forget_inactive_users", path)
+    events, legacy = read_events(spark, path), spark.read.parquet(table_path(data_dir, "legacy_events"))
+    active = active_users(events)
+    rows = without_inactive(distinct_events(events, legacy), active)
+    table = VersionedTable(spark, f"{folder}/events")
+    table.commit(rows.repartitionByRange("event_month", *EVENT_SCHEMA.names), partition_by=["event_month"])
+    VersionedTable(spark, f"{folder}/quarantine").commit(without_inactive(quarantined_legacy(legacy), active, "USER_ID"))
+    return table.read(rows.schema)
+
+
+# DuckDB statements over the stored feed and export that state what the jobs return.
+_HISTORY_SQL = f"""
+history AS (
+  SELECT *, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS event_month FROM (
+    SELECT company_id, location_id, user_id, created_at, product_area, event_action, device_os, received_at FROM usage_events
+    UNION
+    SELECT company_id, location_id, user_id, created_at, product_area, event_action, device_os, NULL FROM ({LEGACY_CONFORM_SQL}))
+)"""
+
+USAGE_SUMMARY_SQL = rf"""
+WITH {_HISTORY_SQL}, clean AS (
+  SELECT event_month AS month, company_id, user_id,
+         nullif(trim(regexp_replace(nfc_normalize(lower(product_area)), '[\s\x{{00A0}}]+', ' ', 'g')), '') AS product_area,
+         nullif(trim(regexp_replace(nfc_normalize(lower(device_os)), '[\s\x{{00A0}}]+', ' ', 'g')), '') AS device_os
+  FROM history
+)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(product_area) = 0 THEN 'product_area' END,
+                 CASE WHEN grouping(device_os) = 0 THEN 'device_os' END) AS breakdown,
+       month, product_area, device_os, count(*) AS event_count, count(DISTINCT company_id) AS account_count,
+       count(DISTINCT user_id) AS user_count
+FROM clean GROUP BY CUBE (month, product_area, device_os)
+"""
+
+FORGET_INACTIVE_USERS_SQL = f"""
+WITH {_HISTORY_SQL}, active AS (
+  SELECT DISTINCT user_id FROM usage_events
+  WHERE received_at >= (SELECT max(received_at) FROM usage_events) - INTERVAL 2160 HOUR
+)
+SELECT h.company_id, h.location_id, a.user_id, h.created_at, h.product_area, h.event_action, h.device_os, h.received_at, h.event_month
+FROM history h LEFT JOIN active a ON h.user_id = a.user_id
+"""

@@ -16,12 +16,12 @@ from pyspark.sql import types as T
 
 from workpulse.functions.dates import utc_month_start
 from workpulse.functions.values import parse_int_text
-from workpulse.operators import accounts, activity, delivery, dependencies
+from workpulse.operators import accounts, action_paths, activity, close_events, delivery, dependencies
 from workpulse.operators import feed_health as health
 from workpulse.operators import relational as rel
 from workpulse.operators import reports as rep
 from workpulse.operators import rules as R
-from workpulse.operators import shifts, time_clock
+from workpulse.operators import segments, shifts, time_clock
 from workpulse.operators.reports import (
     EVENTS_BY_LOCATION_DEVICE_SQL,
     FIRST_WEEK_ACTIVITY_SQL,
@@ -314,6 +314,26 @@ def unusual_activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.unusual_activity_days(_events(spark, data_dir))
 
 
+def near_repeat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that a client probably sent again, with a new time or a missing field."""
+    return close_events.near_repeat_events(_events(spark, data_dir))
+
+
+def shared_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active on different devices at two locations at nearly the same time."""
+    return close_events.shared_logins(_events(spark, data_dir))
+
+
+def frequent_action_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of two to four actions that at least one session in a hundred contains."""
+    return action_paths.frequent_action_paths(_events(spark, data_dir))
+
+
+def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts in six groups by the parts of the product that they use."""
+    return segments.account_segments(_events(spark, data_dir))
+
+
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's values and delays compared with the week before."""
     return delivery.delivery_drift(_events(spark, data_dir))
