@@ -10,6 +10,7 @@ rerun replaces or resumes its own earlier output.
 from __future__ import annotations
 
 import functools
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -48,6 +49,7 @@ from workpulse.sources.suite_store import suite_drift as _drift
 from workpulse.sources.suite_store import save_suites, stored_rules
 from workpulse.sources.tables import VersionedTable
 from workpulse.streaming import live_reports as live
+from workpulse.streaming import open_shifts
 from workpulse.streaming.ingest import ingest_event_files, read_ingested
 
 TOP_N = 20
@@ -495,6 +497,18 @@ def live_unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ingested(spark, sink)
 
 
+def live_open_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clock-ins without a clock-out after 12 hours, with the feed replayed month by month as it arrived.
+
+    Each call replays into a folder of its own.
+    """
+    folder = f"{_folder(spark, 'live_open_shifts', data_dir)}/{uuid.uuid4().hex}"
+    for arrived in open_shifts.months_in_order(_events(spark, data_dir)):
+        arrived.write.mode("append").parquet(f"{folder}/arrivals")
+        open_shifts.live_open_shifts(spark, f"{folder}/arrivals", f"{folder}/out", f"{folder}/progress")
+    return open_shifts.reported_shifts(spark, f"{folder}/out")
+
+
 def event_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the feed's files that are new since the last run; return all rows taken in so far."""
     source, files = _feed_files(spark, data_dir)
