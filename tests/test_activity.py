@@ -109,6 +109,14 @@ def test_shifts_split_at_midnight_and_set_aside_what_has_no_partner(spark, tmp_p
         clock(2, "02 13:00", "clock_in"), clock(2, "02 13:00", "clock_in", None), clock(2, "02 15:00", "clock_out"), clock(2, "02 16:00", "clock_out"),
         clock(3, "03 00:00", "clock_in", None), clock(3, "03 12:01", "clock_out"), clock(4, "02 15:00", "clock_in"), clock(4, "03 00:00", "clock_out"),
         clock(5, "04 08:00", "clock_in"), clock(5, "04 09:00", "clock_in", None), clock(5, "04 10:00", "clock_out"), clock(None, "04 10:00", "clock_out"),
+def test_hopeless_dependencies_are_left_out_before_they_are_counted(spark):
+    rows = [(i % 5, i % 10, i % 50, "2024-01-01 00:00:00", str(i % 7), str(i % 3), None) for i in range(300)]
+    columns = ("company_id", "location_id", "user_id", "product_area", "event_action")
+    combined = events_frame(spark, rows).groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    candidates = [(("location_id",), "company_id"), (("company_id",), "location_id"), (("user_id",), "location_id"), (("user_id",), "product_area")]
+    assert dependencies._possible(combined, columns, candidates, 0.05) == [candidates[0], candidates[2]]
+
+
     ]
     path, out = str(tmp_path / "feed"), str(tmp_path / "out")
     events_frame(spark, rows).write.parquet(path)
