@@ -90,6 +90,15 @@ def test_lapse_risk_is_higher_for_quiet_accounts_and_ignores_later_events(spark)
     assert activity.account_lapse_risk(feed.limit(0)).count() == 0
 
 
+def test_lapse_risk_is_scored_without_the_fitted_model(spark):
+    from tests.test_plans import formatted
+
+    # Made-up accounts, every third of which stops early; a model in the plan would take its session along to the tasks.
+    rows = [(c, f"{dt.date(2024, 1, 1) + dt.timedelta(days=day)} 09:00:00") for c in range(30) for day in range(0, 60 if c % 3 else 40 + c, 2 + c % 5)]
+    rows += [(c, f"2024-03-{day:02} 09:00:00") for c in range(10) for day in range(1, 29)]
+    assert "UDF" not in formatted(activity.account_lapse_risk(received(spark, rows)))
+
+
 def test_dependencies_with_planted_exceptions(spark):
     rows = [(i % 5, i % 10, i, "2024-01-01 00:00:00", str(i % 7), "x" if i else "y", None) for i in range(100)]
     rows += [(9, 3, 200, "2024-01-01 00:00:00", None, "x", None)] * 3

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,9 +80,12 @@ def account_lapse_risk(events: DataFrame, days: int = 30) -> DataFrame:
     if not lapsed or not kept:
         return scored.select("company_id", (1 / (1 + F.col("events"))).alias("lapse_risk"), "lapsed")
     model = LogisticRegression(regParam=0.01, maxIter=50).fit(fitted)
-    risks = model.transform(VectorAssembler(inputCols=names, outputCol="features").transform(scored))
+    # The fitted formula as an expression: the model itself holds its session, which cannot always be sent to tasks.
+    score = F.lit(float(model.intercept))
+    for name, weight in zip(names, model.coefficients.toArray()):
+        score += F.lit(float(weight)) * F.col(name)
     # Sums of doubles depend on their order in the last digits.
-    return risks.select("company_id", F.round(vector_to_array("probability")[1], 9).alias("lapse_risk"), "lapsed")
+    return scored.select("company_id", F.round(1 / (1 + F.exp(-score)), 9).alias("lapse_risk"), "lapsed")
 
 
 # DuckDB statement over the stored feed that states what the report returns.
