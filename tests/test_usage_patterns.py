@@ -9,6 +9,7 @@ from itertools import product
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +138,13 @@ def test_forgetting_users_changes_no_report_and_no_second_time(spark):
         assert spark_rows(report(once)) == spark_rows(report(feed))
     exported = feed.select(F.col("user_id").cast("long").alias("USER_ID"), "created_at")
     assert history.without_inactive(exported, history.active_users(feed), "USER_ID").schema["USER_ID"].dataType.simpleString() == "bigint"
+def test_an_id_in_several_batches_counts_once(monkeypatch):
+    monkeypatch.setattr(history, "PART_ROWS", 2)
+    rows = [("company_id", True, 1, 0, 5, "a", "ios")] * 3 + [("user_id", False, 4, 2, 5, "a", "")] + [("user_id", True, 3, 1, 5, "a", "ios"), ("user_id", True, 3, 1, 6, "a", "ios")] * 2
+    frame = pd.DataFrame(rows, columns=["kind", "known", "id", "n", "month", "product_area", "device_os"])
+    parts = pd.concat(history._breakdown_counts(frame[i:i + 1] for i in range(len(frame))))
+    sums = parts.groupby(["breakdown", "month", "product_area", "device_os"])[["event_count", "account_count", "user_count"]].sum()
+    assert tuple(sums.loc[("", history.NO_MONTH, "", "")]) == (6, 1, 1)
+    assert tuple(sums.loc[("month", 5, "", "")]) == (4, 1, 1) and tuple(sums.loc[("month,device_os", 6, "", "ios")]) == (2, 0, 1)
+
+

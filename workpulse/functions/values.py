@@ -49,4 +49,5 @@ def plain_text(values: pd.Series) -> pd.Series:
     Spark has no function that composes accents, so this runs in Python. Group
     rows first, as there are far fewer spellings than rows.
     """
-    return values.map(lambda text: None if text is None else " ".join(unicodedata.normalize("NFC", text.lower()).split()) or None)
+    plain = {text: " ".join(unicodedata.normalize("NFC", text.lower()).split()) or None for text in values.unique() if text is not None}
+    return pd.Series([plain.get(text) for text in values], dtype=object)

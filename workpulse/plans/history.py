@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, combinations
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +18,13 @@ from workpulse.session import job_folder, table_path
 from workpulse.sources.events import read_events
 from workpulse.sources.tables import VersionedTable
 
+#: Columns by which usage is summarised.
+BREAKDOWN = ("month", "product_area", "device_os")
+#: Stands for a missing month while rows are counted.
+NO_MONTH = -(2**31)
+#: Rows that are counted together.
+PART_ROWS = 100_000
+
 
 def distinct_events(events: DataFrame, legacy: DataFrame) -> DataFrame:
     """Every distinct event of the feed and of the conformed export, with its UTC month.
@@ -61,14 +73,56 @@ def usage_summary(history: DataFrame) -> DataFrame:
         F.col("event_month").alias("month"), plain_text("product_area").alias("product_area"),
         plain_text("device_os").alias("device_os"), "company_id", "user_id", "n",
     )
-    names = ["month", "product_area", "device_os"]
-    totals = clean.cube(*names).agg(
-        F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in names)).alias("breakdown"),
-        F.sum("n").alias("event_count"),
-        F.count_distinct("company_id").alias("account_count"),
-        F.count_distinct("user_id").alias("user_count"),
+    # Each id's rows meet in one task; rows without an id are only counted and go anywhere.
+    anywhere = F.pmod(F.hash(*clean.columns), F.lit(1000))
+    owner = lambda name, n: F.struct(
+        F.lit(name).alias("kind"), F.col(name).isNotNull().alias("known"), F.coalesce(name, anywhere).alias("id"), n.cast("long").alias("n")
+    )
+    places = [F.coalesce(F.unix_date("month"), F.lit(NO_MONTH)).alias("month"), *(F.coalesce(name, F.lit("")).alias(name) for name in BREAKDOWN[1:])]
+    owned = clean.select(*places, F.inline(F.array(owner("company_id", F.lit(0)), owner("user_id", F.col("n")))))
+    ids = ["kind", "known", "id"]
+    parts = owned.repartition(*ids).sortWithinPartitions(*ids).mapInPandas(
+        _breakdown_counts, "breakdown string, month int, product_area string, device_os string, event_count bigint, account_count bigint, user_count bigint"
     )
-    return totals.select("breakdown", *names, "event_count", "account_count", "user_count")
+    totals = parts.groupBy("breakdown", *BREAKDOWN).agg(*(F.sum(name).alias(name) for name in ("event_count", "account_count", "user_count")))
+    month = F.when(F.col("month") != NO_MONTH, F.date_from_unix_date("month")).alias("month")
+    return totals.select("breakdown", month, *(F.nullif(F.col(name), F.lit("")).alias(name) for name in BREAKDOWN[1:]), "event_count", "account_count", "user_count")
+
+
+def _breakdown_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Events and different ids for every breakdown, from rows in order of their id; partial sums."""
+    held: list[pd.DataFrame] = []
+    for batch in chain(batches, [None]):
+        held += [] if batch is None else [batch]
+        if not held or (batch is not None and sum(map(len, held)) < PART_ROWS):
+            continue
+        rows = pd.concat(held, ignore_index=True)
+        changes = np.logical_or.reduce([(rows[name] != rows[name].shift()).to_numpy() for name in ("kind", "known", "id")])
+        # The last id may go on in the next batch.
+        whole = len(rows) if batch is None else int(np.flatnonzero(changes)[-1])
+        held = [rows[whole:].groupby(["kind", "known", "id", *BREAKDOWN], as_index=False)["n"].sum()] if whole < len(rows) else []
+        if whole:
+            yield _count_places(rows[:whole], np.cumsum(changes[:whole]))
+
+
+def _count_places(rows: pd.DataFrame, owner: np.ndarray) -> pd.DataFrame:
+    coded = {name: pd.factorize(rows[name]) for name in BREAKDOWN}
+    known, users, n = rows["known"].to_numpy(), (rows["kind"] == "user_id").to_numpy(), rows["n"].to_numpy()
+    found = []
+    for names in (names for size in range(len(BREAKDOWN) + 1) for names in combinations(BREAKDOWN, size)):
+        place = np.zeros(len(rows), "int64")
+        for name in names:
+            place = place * len(coded[name][1]) + coded[name][0]
+        _, first, place = np.unique(place, return_index=True, return_inverse=True)
+        once = np.unique(owner * len(first) + place, return_index=True)[1]
+        once = once[known[once]]
+        count = lambda at, weights=None: np.bincount(place[at], weights, len(first)).astype("int64")
+        found.append(pd.DataFrame({
+            "breakdown": ",".join(names),
+            **{name: rows[name].to_numpy()[first] if name in names else (NO_MONTH if name == "month" else "") for name in BREAKDOWN},
+            "event_count": count(slice(None), n), "account_count": count(once[~users[once]]), "user_count": count(once[users[once]]),
+        }))
+    return pd.concat(found)
 
 
 def usage_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
