@@ -58,6 +58,15 @@ def test_close_events_at_their_limit(spark):
         close_events.shared_logins(feed, minutes=7)
 
 
+def test_lone_events_take_no_part_in_the_search_for_repeats(spark):
+    times = ("2024-01-01 10:00:00", "2024-01-01 10:05:00", "2024-01-01 12:00:00", "2024-01-01 23:58:00", "2024-01-02 00:01:00")
+    feed = events_frame(spark, [(1, 1, 7, at, "a", "view", "ios") for at in times])
+    left = close_events._with_neighbour(feed, 300_000_000)
+    assert left.columns == feed.columns
+    assert sorted((r.created_at.hour, r.created_at.minute) for r in left.collect()) == [(0, 1), (10, 0), (10, 5), (23, 58)]
+    assert close_events.near_repeat_events(feed).count() == 2
+
+
 def test_action_paths_match_a_direct_count(spark):
     draw, rows, sessions = random.Random(8), [], 0
     want = Counter()

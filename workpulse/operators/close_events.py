@@ -7,10 +7,10 @@ and an ordinary join on user and span finds them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workpulse.functions.dates import MICROS_PER_DAY
+from workpulse.functions.dates import MICROS_PER_DAY, utc_date
 
 #: All that describes an event but for its time of receipt.
 _SENT = ["company_id", "location_id", "user_id", "created_at", "product_area", "event_action", "device_os"]
@@ -23,6 +23,23 @@ def _span(micros: int) -> Column:
     return F.expr(f"(unix_micros(created_at) - pmod(unix_micros(created_at), {micros}L)) div {micros}L")
 
 
+def _with_neighbour(known: DataFrame, micros: int) -> DataFrame:
+    """Rows that may have another row of the same user and action at most ``micros`` away.
+
+    Rows are put in order day by day, so that no user's whole history meets in one
+    task; those close to midnight are kept, as their neighbour may be in the other day.
+    """
+    at = F.unix_micros("created_at")
+    in_order = Window.partitionBy("user_id", "event_action", "_day").orderBy("created_at")
+    clock = F.pmod(at, F.lit(MICROS_PER_DAY))
+    near = (
+        (at - F.unix_micros(F.lag("created_at").over(in_order)) <= micros)
+        | (F.unix_micros(F.lead("created_at").over(in_order)) - at <= micros)
+        | (clock <= micros) | (clock >= MICROS_PER_DAY - micros)
+    )
+    return known.withColumn("_day", utc_date("created_at")).withColumn("_near", near).where("_near").drop("_day", "_near")
+
+
 def near_repeat_events(events: DataFrame, minutes: int = 5) -> DataFrame:
     """Events that repeat one received earlier, with another time or a missing field.
 
@@ -32,12 +49,14 @@ def near_repeat_events(events: DataFrame, minutes: int = 5) -> DataFrame:
     the earliest receipt among the events that it repeats. Rows equal in all
     columns are one event; events without user, action or time are left out.
 
-    Events that differ only in their receipt are first reduced to the earliest,
+    Events without a neighbour in time are left out before the join, as they repeat
+    nothing. Events that differ only in their receipt are reduced to the earliest,
     so that a client that sends the same event all day costs one row in the join.
     """
     micros = minutes * 60_000_000
     known = events.where(F.col("user_id").isNotNull() & F.col("event_action").isNotNull() & F.col("created_at").isNotNull())
-    sent = known.groupBy(*_SENT).agg(F.min("received_at").alias("first")).withColumn("span", _span(micros))
+    known = _with_neighbour(known.select(*_SENT, "received_at"), micros)
+    sent = known.groupBy(*_SENT).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).withColumn("span", _span(micros))
     around = sent.withColumn("span", F.explode(F.array(*(F.col("span") + step for step in (-1, 0, 1)))))
     same = F.lit(True)
     for name in ("user_id", "event_action", "span"):
@@ -49,12 +68,13 @@ def near_repeat_events(events: DataFrame, minutes: int = 5) -> DataFrame:
     firsts = (
         sent.alias("own").join(around.alias("other"), same & (apart <= micros))
         .groupBy(*(F.col(f"own.{name}").alias(name) for name in _SENT))
-        .agg(F.min("other.first").alias("first_received_at"))
+        .agg(F.min("other.first").alias("first_received_at"), F.max("own.last").alias("last"))
+        .where("first_received_at < last").drop("last")
     )
     whole = F.lit(True)
     for name in _SENT:
         whole &= F.col(f"event.{name}").eqNullSafe(F.col(f"known.{name}"))
-    found = known.select(*_SENT, "received_at").distinct().alias("event").join(firsts.alias("known"), whole)
+    found = known.distinct().alias("event").join(firsts.alias("known"), whole)
     return found.where("known.first_received_at < event.received_at").select("event.*", "known.first_received_at")
 
 
