@@ -157,6 +157,19 @@ def test_sessions_and_dormant_locations_at_their_limits(spark):
     ]
 
 
+def test_sessions_over_midnight_are_put_in_order_day_by_day(spark):
+    import re
+
+    from tests.test_plans import formatted
+
+    # One busy user from before one midnight to after the next, and a pause.
+    start = utc("2024-01-01 23:00:00")
+    times = [start + dt.timedelta(minutes=20 * n) for n in range(80)] + [start + dt.timedelta(minutes=20 * 79 + 31)]
+    found = time_clock.user_sessions(events_frame(spark, [(1, 1, 7, at.strftime("%Y-%m-%d %H:%M:%S"), "a", "view", "ios") for at in times]))
+    assert sorted(r.event_count for r in found.collect()) == [1, 80]
+    assert re.search(r"windowspecdefinition\(user_id#\d+, day#\d+", formatted(found))
+
+
 def test_unique_events_after_a_restart(spark, tmp_path):
     from workpulse.streaming import live_reports as live
     from workpulse.streaming.ingest import read_ingested

@@ -51,23 +51,34 @@ def with_session(instants: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return instants.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(in_order))
 
 
+def _joined(spans: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Spans ``start, end, n`` of the same keys joined where the pause between them is at most the gap."""
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    pause = F.unix_micros("start") - F.unix_micros(F.lag("end").over(in_order))
+    starts = F.coalesce(pause > F.lit(gap_minutes * 60_000_000), F.lit(True)).cast("int")
+    numbered = spans.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(in_order))
+    return numbered.groupBy(*keys, "_run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n")).drop("_run")
+
+
 def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each user's events in sessions: a longer pause than ``gap_minutes`` starts the next.
 
     Returns ``user_id, session_start, session_end, event_count``. Events without a
     user or a time are left out. Events are reduced to one row per user and
-    instant before they are put in order, so repeated deliveries stay cheap.
+    instant before they are put in order, so repeated deliveries stay cheap. They
+    are joined within each day first: what is left of a day is at most one span per
+    pause, however busy the user is.
     """
     instants = (
         events.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
         .groupBy("user_id", "created_at")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return with_session(instants, gap_minutes).groupBy("user_id", "_session").agg(
-        F.min("created_at").alias("session_start"),
-        F.max("created_at").alias("session_end"),
-        F.sum("n").alias("event_count"),
-    ).drop("_session")
+    spans = instants.select("user_id", F.col("created_at").alias("start"), F.col("created_at").alias("end"), "n")
+    days = spans.withColumn("day", utc_date("start"))
+    return _joined(_joined(days, ["user_id", "day"], gap_minutes), ["user_id"], gap_minutes).select(
+        "user_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"), F.col("n").alias("event_count")
+    )
 
 
 # DuckDB statements over the stored feed that state what the reports return.
