@@ -81,6 +81,16 @@ def test_drafted_suite_holds_for_its_table(spark, small_dir, odd_dir):
     assert [r.kind for r in empty] == [R.COLUMN_EXISTS, R.COLUMN_TYPE, R.NOT_NULL, R.UNIQUE] * 2
 
 
+def test_only_columns_without_early_repeats_are_counted_whole(spark, monkeypatch):
+    asked, evaluate = [], R.evaluate_rules
+    monkeypatch.setattr(saved, "FIRST_ROWS", 3)
+    monkeypatch.setattr(R, "evaluate_rules", lambda table, suite, rules: asked.append((table, rules)) or evaluate(table, suite, rules))
+    table = spark.createDataFrame([(i, 1, min(i, 8)) for i in range(10)], "a int, b int, c int").coalesce(1)
+    drafted = saved.draft_rules(table)
+    assert [r.target for r in drafted if r.kind == R.UNIQUE] == ["a"]
+    assert [r.target for part, rules in asked for r in rules if part is table and r.kind == R.UNIQUE] == ["a", "c"]
+
+
 def test_event_history_has_each_event_once(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         for _ in range(2):

@@ -30,6 +30,8 @@ COMPUTED = {
     "history_first_week_activity": W.history_first_week_activity,
     "history_events_by_location_device": W.history_events_by_location_device,
 }
+# Rows in which a drafted suite looks for repeated values before it counts a whole column.
+FIRST_ROWS = 10_000
 # Reports whose rows are in rank order.
 RANKED = ("top_locations", "history_top_locations")
 
@@ -91,8 +93,11 @@ def draft_rules(table: DataFrame) -> list[R.Rule]:
     Each column must exist with its type. It must have no NULL and no repeated
     value if it has none now, and integers and times stay within today's range.
     """
-    tests = [rule for name in table.columns for rule in (R.not_null(name), R.unique(name))]
-    holds = {(r["rule"], r["target"]): r["success"] for r in R.evaluate_rules(table, "draft", tests).collect()}
+    # A value that repeats among the first rows repeats in the table; only the other columns are counted whole, one at a time.
+    first = R.evaluate_rules(table.limit(FIRST_ROWS), "draft", [R.unique(name) for name in table.columns]).collect()
+    tests = [[R.not_null(name) for name in table.columns], *([R.unique(r["target"])] for r in first if r["success"])]
+    holds = {(r["rule"], r["target"]): r["success"] for r in first}
+    holds |= {(r["rule"], r["target"]): r["success"] for rules in tests for r in R.evaluate_rules(table, "draft", rules).collect()}
     ranged = [f for f in table.schema.fields if isinstance(f.dataType, (T.IntegralType, T.TimestampType))]
     limits = []
     for field in ranged:
