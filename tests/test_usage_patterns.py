@@ -121,6 +121,19 @@ def test_segments_are_close_to_the_best_k_means(spark, mid_dir):
     assert cost <= 1.1 * lowest_cost(np.array(list(profiles.values())), 6)
 
 
+def test_random_starts_take_their_steps_together(spark, small_dir):
+    events = spark.read.parquet(f"{small_dir}/usage_events.parquet")
+    context = spark.sparkContext
+    context.setJobGroup("segments", "k-means")
+    try:
+        assert segments.account_segments(events).count() == events.where("company_id IS NOT NULL").select("company_id").distinct().count()
+        jobs = context.statusTracker().getJobIdsForGroup("segments")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # One start alone takes a dozen jobs or more.
+    assert len(jobs) < 10 * segments.STARTS
+
+
 def test_segments_of_few_accounts(spark):
     rows = [(c, 1, 1, None, area, "view", "ios") for c, area in ((1, "Café"), (2, " CAFÉ "), (3, "b"), (4, " "), (None, "b"))]
     feed = events_frame(spark, rows)
