@@ -339,9 +339,11 @@ def repeated_passages(documents: DataFrame, paragraphs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "at", "start")
     apart = lambda other: (F.col(f"{other}.doc_id") != F.col("kept.doc_id")) | (F.col(f"{other}.at") >= F.col("kept.at") + PASSAGE)
     copies = found.groupBy("window").agg(F.min(F.when(F.col("stays"), place)).alias("kept"), F.max(place).alias("last"))
-    copies = copies.where((F.col("last") > F.col("kept")) & apart("last")).select("window", "kept")
+    # There may be a row per word from here on: each step is written, so that only one step's shuffle is on disk.
+    copies = stored(copies.where((F.col("last") > F.col("kept")) & apart("last")).select("window", "kept"), "kept-windows")
     matched = found.withColumn("own", place).join(copies, "window").withColumn("removed", F.col("own") != F.col("kept"))
     matched = matched.where(~F.col("removed") | (F.col("own") > F.col("kept")) & apart("own"))
+    matched = stored(matched.select("doc_id", "at", "start", "end", "kept", "removed"), "matched-windows")
     order = Window.partitionBy("doc_id", "removed").orderBy("at")
     before = lambda column: F.lag(column).over(order)
     shift = F.col("at") - F.col("kept.at")

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from workpulse.session import shared_folder, table_path
 
+#: Spark's setting for dropping a query's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -39,10 +42,17 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     """The rows written to the shared folder and read back.
 
     This cuts the lineage: a lost executor costs a reread, not a recomputation.
+    The shuffle files behind the rows are of no more use then, and Spark drops
+    them at once instead of when the driver next collects its garbage.
     """
     spark = frame.sparkSession
     folder = fresh_folder(spark, name)
-    frame.write.parquet(folder)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
