@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -23,6 +24,28 @@ def test_word_by_word_ids_equal_those_of_the_whole_text():
     assert got == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_plain_words_have_the_ids_of_the_whole_way():
+    with open(packing.tokenizer_file(), encoding="utf-8") as file:
+        definition = file.read()
+    whole, encoder, draw = Tokenizer.from_str(definition), packing.WordEncoder(definition), random.Random(9)
+    signs = [chr(c) for c in range(1, 0x180)]
+    words = signs + ["".join(draw.choices(signs, k=draw.randint(2, 9))) for _ in range(5000)]
+    words += ["".join(draw.choices("abestéÜ.,-'<|>07", k=draw.randint(2, 9))) for _ in range(5000)]
+    got = [np.frombuffer(b, dtype="<u4").tolist() for b in encoder.encode(words)]
+    assert got == [e.ids for e in whole.encode_batch(words, add_special_tokens=False)]
+
+
+def test_spellings_of_a_word_are_not_each_normalised_again():
+    with open(packing.tokenizer_file(), encoding="utf-8") as file:
+        definition = file.read()
+    text = 'Überlieferung überlieferung, ÜBERLIEFERUNG. ("Überlieferung") überlieferung-2024'
+    encoder = packing.WordEncoder(definition)
+    encoder.tokenizer = Mock(wraps=encoder.tokenizer)
+    (got,) = encoder.encode([text])
+    assert np.frombuffer(got, dtype="<u4").tolist() == Tokenizer.from_str(definition).encode(text).ids
+    assert "lieferung" not in str(encoder.tokenizer.mock_calls).lower()
+
+
 def test_patterns_cover_demand_close_to_the_volume_bound():
     draw = np.random.default_rng(7)
     demand = draw.integers(0, 400, 256)

@@ -11,12 +11,16 @@ has to compare documents with each other.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,59 +32,67 @@ SEQUENCE = 2048
 STEP = 8
 #: Id that ends each document.
 END = 1
-#: A control character that is one token of its own.
-SEPARATOR = "\x01"
-#: New words after which a Python worker sorts out what it remembers.
+#: Bytes of text encoded at once.
+TEXT_BYTES = 8_000_000
+#: Words after which a Python worker sorts out what it remembers.
 KEPT_WORDS = 300_000
+#: Words of Western letters, digits and marks. Apostrophes, "<" and "|" can open contractions and special tokens.
+PLAIN = re.compile(r"[!-&(-;=-{}~À-ÖØ-öø-ÿ]+")
+#: What the vocabulary takes apart in a lower-cased plain word.
+PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
 
 def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Token ids of texts as little-endian 32-bit bytes, remembered word by word.
 
     The vocabulary drops white space and never joins characters across it, so a
-    text's ids are those of its words in a row. When ``KEPT_WORDS`` new words have
-    come together, those not met since the last time are forgotten.
+    text's ids are those of its words in a row. It also lower-cases, and takes
+    runs of letters, single digits and runs of marks apart. ``PLAIN`` words need no
+    other rule, so only their parts are remembered, which go straight to the merge
+    table; all other words take the whole way. When ``KEPT_WORDS`` words have come
+    together, those not met since the last time are forgotten.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        super().__init__()
         self.older: dict[str, bytes] = {}
-        (self.separator,) = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.merges = self.tokenizer.model
+        # The merge table spells each byte as one character: itself if printable, else the next from 256 on.
+        printable = set(pre_tokenizers.ByteLevel.alphabet())
+        self.spelling = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if chr(b) not in printable)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known, self.older = {}, self.known
-        missing = set().union(*split).difference(self.known)
-        met = missing & self.older.keys()
-        self.known.update((word, self.older[word]) for word in met)
-        self.learn([word for word in missing - met if SEPARATOR not in word])
-        for word in missing - self.known.keys():
-            self.known[word] = self.ids(word)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def learn(self, words: list[str]) -> None:
-        """Encode many words at once, told apart by a separator that none of them holds."""
-        groups = [words[i : i + 500] for i in range(0, len(words), 500)]
-        joined = [f" {SEPARATOR} ".join(group) for group in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.array(found.ids, dtype="<u4")
-            ends = np.r_[np.flatnonzero(ids == self.separator), len(ids)] * 4
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(group, ends.tolist()):
-                self.known[word] = raw[start:end]
-                start = end + 4
+        """The ids of each text; every distinct word is looked up once a call."""
+        if len(self) > KEPT_WORDS:
+            self.older = dict(self)
+            self.clear()
+        words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        known = pa.array([self[word] for word in coded.dictionary.to_pylist()], pa.large_binary())
+        ids = pa.ListArray.from_arrays(words.offsets, known.take(coded.indices))
+        return pc.binary_join(ids, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            if not PLAIN.fullmatch(word):
+                found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            else:
+                parts = PARTS.findall(word.lower())
+                if parts != [word]:
+                    return b"".join([self[part] for part in parts])
+                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.spelling)
+                found = [token.id for token in self.merges.tokenize(spelled)]
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -96,8 +108,10 @@ def token_pieces(documents: DataFrame, definition: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy())
+            starts = np.unique(sizes // TEXT_BYTES, return_index=True)[1].tolist()
+            for first, end in pairwise([*starts, batch.num_rows]):
+                part = batch.slice(first, end - first)
                 rows, numbers = [], []
                 for row, ids in enumerate(encoder.encode(part.column(1).to_pylist())):
                     ids += np.array([END], dtype="<u4").tobytes()
