@@ -70,9 +70,6 @@ class WordEncoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; every distinct word is looked up once a call."""
-        if len(self) > KEPT_WORDS:
-            self.older = dict(self)
-            self.clear()
         words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
         known = pa.array([self[word] for word in coded.dictionary.to_pylist()], pa.large_binary())
@@ -91,6 +88,9 @@ class WordEncoder(dict):
                 spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.spelling)
                 found = [token.id for token in self.merges.tokenize(spelled)]
             ids = struct.pack(f"<{len(found)}I", *found)
+        if len(self) >= KEPT_WORDS:
+            self.older = dict(self)
+            self.clear()
         self[word] = ids
         return ids
 
@@ -122,6 +122,8 @@ def token_pieces(documents: DataFrame, definition: str) -> DataFrame:
                 columns = [part.column(0).take(pa.array(rows, pa.int64()))]
                 columns += [pa.array(c, pa.int64()) for c in zip(*numbers)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                # Workers live on after their task, and Arrow would keep the memory of the largest chunk.
+                pa.default_memory_pool().release_unused()
 
     rows = texts(documents)
     kind = rows.schema["doc_id"].dataType.simpleString()
